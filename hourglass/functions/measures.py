@@ -15,11 +15,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ZERO = F.lit(0)
-
 
 def when_else_zero(condition: Column, value: Column) -> Column:
-    return F.when(condition, value).otherwise(ZERO)
+    return F.when(condition, value).otherwise(F.lit(0))
 
 
 def star_measures(hours: str = "hours", rate: str = "hourly_rate_usd", billable: str = "is_billable") -> list[Column]:
@@ -51,4 +49,4 @@ def snapshot_measures(hours: str = "hours", rate: str = "hourly_rate", billable:
 
 def monthly_budget(budget: Column) -> Column:
     """A flat twelfth of the budget, NULL read as 0, as decimal(23,6) rounded half up."""
-    return F.coalesce(budget, ZERO) / F.lit(Decimal("12.0"))
+    return F.coalesce(budget, F.lit(0)) / F.lit(Decimal("12.0"))

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from hourglass.functions.months import CALENDAR_END, CALENDAR_START, month_bounds, month_of
 from hourglass.functions.validity import close_open_interval
 
-ZERO = F.lit(0)
-
-
 def _sums(*columns: str) -> list[Column]:
     return [F.sum(c).alias(c) for c in columns]
 
@@ -97,14 +94,14 @@ def project_budget_burn(fact: DataFrame, projects: DataFrame) -> DataFrame:
     the project, so even the busiest project's partition stays small.
     """
     monthly = fact.groupBy("project_key", "report_month").agg(
-        F.sum(F.coalesce(F.col("revenue_usd"), ZERO)).alias("revenue_usd")
+        F.sum(F.coalesce(F.col("revenue_usd"), F.lit(0))).alias("revenue_usd")
     )
     running = Window.partitionBy("project_key").orderBy("report_month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     budgets = latest_extract(projects, "budget_usd").select(
         F.col("project_id").alias("project_key"),
-        F.coalesce(F.col("budget_usd"), ZERO).cast("decimal(18,2)").alias("budget_usd"),
+        F.coalesce(F.col("budget_usd"), F.lit(0)).cast("decimal(18,2)").alias("budget_usd"),
     )
     return (
         monthly.withColumn("cumulative_revenue_usd", F.sum("revenue_usd").over(running))
@@ -130,7 +127,7 @@ def budget_spread_by_duration(projects: DataFrame) -> DataFrame:
     end = F.coalesce(F.col("actual_end_date"), F.col("planned_end_date"))
     start = F.col("start_date")
     months = ((F.year(end) * 12 + F.month(end)) - (F.year(start) * 12 + F.month(start)) + 1).cast("int")
-    budget = F.coalesce(F.col("budget_usd"), ZERO).cast("decimal(18,2)")
+    budget = F.coalesce(F.col("budget_usd"), F.lit(0)).cast("decimal(18,2)")
     return latest.select(
         "project_id",
         end.alias("end_date"),
@@ -153,8 +150,8 @@ def top_projects_by_month(fact: DataFrame, k: int = 10) -> DataFrame:
     shuffle, so each month moves at most `k` rows per task instead of all its projects.
     """
     per_project = fact.groupBy("report_month", "project_key").agg(
-        F.sum(F.coalesce(F.col("revenue_usd"), ZERO)).alias("revenue_usd"),
-        F.sum(F.coalesce(F.col("total_hours"), ZERO)).alias("total_hours"),
+        F.sum(F.coalesce(F.col("revenue_usd"), F.lit(0))).alias("revenue_usd"),
+        F.sum(F.coalesce(F.col("total_hours"), F.lit(0))).alias("total_hours"),
     )
     order = Window.partitionBy("report_month").orderBy(F.col("revenue_usd").desc(), F.col("project_key").asc())
     return (
@@ -188,10 +185,10 @@ def role_attribution_shift(fact: DataFrame, employees: DataFrame) -> DataFrame:
         ).alias("side"),
     )
     return sides.groupBy(F.col("side.role").alias("role")).agg(
-        F.coalesce(F.sum(F.when(F.col("side.at_work"), F.col("total_hours"))), ZERO)
+        F.coalesce(F.sum(F.when(F.col("side.at_work"), F.col("total_hours"))), F.lit(0))
         .cast("decimal(29,2)")
         .alias("hours_at_work_role"),
-        F.coalesce(F.sum(F.when(~F.col("side.at_work"), F.col("total_hours"))), ZERO)
+        F.coalesce(F.sum(F.when(~F.col("side.at_work"), F.col("total_hours"))), F.lit(0))
         .cast("decimal(29,2)")
         .alias("hours_latest_role"),
     )
@@ -206,8 +203,8 @@ def hours_conservation(approved_entries: DataFrame, fact: DataFrame) -> DataFram
     )
     attributed = fact.select("report_month", F.col("total_hours").alias("hours"), F.lit(True).alias("in_fact"))
     sums = entered.unionByName(attributed).groupBy("report_month").agg(
-        F.coalesce(F.sum(F.when(~F.col("in_fact"), F.col("hours"))), ZERO).cast("decimal(29,2)").alias("approved_hours"),
-        F.coalesce(F.sum(F.when(F.col("in_fact"), F.col("hours"))), ZERO).cast("decimal(29,2)").alias("fact_hours"),
+        F.coalesce(F.sum(F.when(~F.col("in_fact"), F.col("hours"))), F.lit(0)).cast("decimal(29,2)").alias("approved_hours"),
+        F.coalesce(F.sum(F.when(F.col("in_fact"), F.col("hours"))), F.lit(0)).cast("decimal(29,2)").alias("fact_hours"),
     )
     return sums.withColumn(
         "difference_hours", (F.col("fact_hours") - F.col("approved_hours")).cast("decimal(29,2)")
@@ -277,7 +274,7 @@ def snapshot_star_reconciliation(snapshot: DataFrame, fact: DataFrame, employees
     )
 
     def side(flag: Column, column: str, dtype: str) -> Column:
-        return F.coalesce(F.sum(F.when(flag, F.col(column))), ZERO).cast(dtype)
+        return F.coalesce(F.sum(F.when(flag, F.col(column))), F.lit(0)).cast(dtype)
 
     is_star = F.col("is_star")
     signed = F.when(is_star, F.col("revenue_usd")).otherwise(-F.col("revenue_usd"))
@@ -289,6 +286,6 @@ def snapshot_star_reconciliation(snapshot: DataFrame, fact: DataFrame, employees
             side(is_star, "billable_hours", "decimal(32,2)").alias("star_billable_hours"),
             side(~is_star, "revenue_usd", "decimal(38,4)").alias("snapshot_revenue_usd"),
             side(is_star, "revenue_usd", "decimal(38,4)").alias("star_revenue_usd"),
-            F.coalesce(F.sum(signed), ZERO).cast("decimal(38,4)").alias("revenue_difference_usd"),
+            F.coalesce(F.sum(signed), F.lit(0)).cast("decimal(38,4)").alias("revenue_difference_usd"),
         )
     )

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.validity import close_open_interval
 
-ZERO = F.lit(0)
-
-
 # Legacy snapshot sources ---------------------------------------------------------------------
 
 
@@ -26,7 +23,7 @@ def stg_projects(projects: DataFrame) -> DataFrame:
         F.col("clientid").alias("client_id"),
         F.col("pmuserid").alias("pm_user_id"),
         F.col("officeid").alias("office_id"),
-        F.coalesce(F.col("budgetusd"), ZERO).cast("decimal(18,2)").alias("budget_usd"),
+        F.coalesce(F.col("budgetusd"), F.lit(0)).cast("decimal(18,2)").alias("budget_usd"),
         F.col("status"),
         F.col("closeddate").alias("closed_date"),
     )
@@ -63,7 +60,7 @@ def stg_employees(employees: DataFrame) -> DataFrame:
 def stg_src_projects(src_projects: DataFrame) -> DataFrame:
     """All twelve project columns unchanged, except that a missing budget becomes 0."""
     return src_projects.withColumn(
-        "budget_usd", F.coalesce(F.col("budget_usd"), ZERO).cast("decimal(18,2)")
+        "budget_usd", F.coalesce(F.col("budget_usd"), F.lit(0)).cast("decimal(18,2)")
     )
 
 

@@ -112,50 +112,61 @@ class VersionedTable:
         )
         return {row.part_value: row.load_path for row in latest.collect()}
 
-    def _next_seq(self, spark: SparkSession) -> int:
+    def next_seq(self, spark: SparkSession) -> int:
         manifest = self._manifest(spark)
         if manifest is None:
             return 1
         top = manifest.agg(F.max("seq")).first()[0]
         return (top or 0) + 1
 
-    def replace(self, df: DataFrame, parts: Iterable[object] | None = None) -> None:
-        """Write `df` as a new load and make it current for its partitions.
+    def write_load(self, df: DataFrame, parts: Iterable[object] | None = None) -> list[tuple[str, str | None]]:
+        """Write `df` as a new, not yet visible load; return the manifest entries that publish it.
 
-        `parts` lists the partition values this load replaces; a value without rows in `df`
-        becomes empty. Without `parts`, the partitions present in `df` are replaced (for a
-        whole table: everything). Rows of `df` outside `parts` are an error.
+        `parts` lists the partition values the load replaces; a value without rows in `df`
+        becomes empty once committed. Without `parts`, the partitions present in `df` are
+        replaced (for a whole table: everything). Rows of `df` outside `parts` are an error.
         """
-        spark = df.sparkSession
         load_path = f"{self.root}/load-{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         if self.part_column is None:
             _write_parquet(df, load_path)
-            entries = [(WHOLE_TABLE, load_path)]
-        else:
-            key = F.col(self.part_column).cast("string")
-            if parts is None:
-                parts = [r[0] for r in df.select(key).distinct().collect()]
-            wanted = sorted({None if p is None else str(p) for p in parts}, key=lambda v: (v is None, v))
-            if any(v is None for v in wanted):
-                raise ValueError(f"{self.part_column} must not be NULL in a partitioned load")
-            staged = df.withColumn("_part", key)
-            _write_parquet(staged, load_path, ["_part"])
-            present = {r[0] for r in spark.read.parquet(load_path).select("_part").distinct().collect()}
-            unexpected = present - set(wanted)
-            if unexpected:
-                raise ValueError(f"load holds rows outside the partitions it replaces: {sorted(unexpected)[:5]}")
-            entries = [(v, f"{load_path}/_part={v}" if v in present else None) for v in wanted]
-        self._commit(spark, entries)
-
-    def _commit(self, spark: SparkSession, entries: list[tuple[str, str | None]]) -> None:
-        seq = self._next_seq(spark)
+            return [(WHOLE_TABLE, load_path)]
+        key = F.col(self.part_column).cast("string")
+        staged = df.withColumn("_part", key)
+        _write_parquet(staged, load_path, ["_part"])
+        written = df.sparkSession.read.schema(staged.schema).parquet(load_path)
+        present = {r[0] for r in written.select("_part").distinct().collect()}
+        if None in present:
+            raise ValueError(f"{self.part_column} must not be NULL in a partitioned load")
+        wanted = present if parts is None else {str(p) for p in parts}
+        unexpected = present - wanted
+        if unexpected:
+            raise ValueError(f"load holds rows outside the partitions it replaces: {sorted(unexpected)[:5]}")
+        return [(v, f"{load_path}/_part={v}" if v in present else None) for v in sorted(wanted)]
+
+    def replace(self, df: DataFrame, parts: Iterable[object] | None = None) -> None:
+        """Write `df` as a new load and make it current for its partitions in one commit."""
+        self.commit(df.sparkSession, self.write_load(df, parts))
+
+    def commit(self, spark: SparkSession, entries: list[tuple[str, str | None]], seq: int | None = None) -> None:
+        """Make loads current for their partitions: one appended manifest file.
+
+        `seq` orders commits; by default it follows the latest one in the manifest.
+        """
+        if not entries:
+            return
+        seq = seq if seq is not None else self.next_seq(spark)
         now = dt.datetime.now().replace(microsecond=0)
         rows = [(value, path, seq, now) for value, path in entries]
         spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
-    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        """The table's current content."""
+    def read(
+        self, spark: SparkSession, schema: T.StructType | None = None, parts: Iterable[object] | None = None
+    ) -> DataFrame:
+        """The table's current content, or only that of the partitions in `parts`."""
         loads = self.current_loads(spark)
+        if parts is not None:
+            wanted = {str(p) for p in parts}
+            loads = {k: v for k, v in loads.items() if k in wanted}
         paths = sorted(p for p in loads.values() if p)
         if not paths:
             if schema is None:
@@ -164,13 +175,17 @@ class VersionedTable:
         df = spark.read.parquet(*paths)
         if "_part" in df.columns:
             df = df.drop("_part")
+        if schema is not None:
+            df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         return df
 
     def exists(self, spark: SparkSession) -> bool:
         return bool(self.current_loads(spark))
 
 
-def publish_table(df: DataFrame, root: str, view_name: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_table(
+    df: DataFrame, root: str, view_name: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace a whole table atomically and return its new content, read back.
 
     The new version is written under its own name, then the manifest switches readers to it in
@@ -181,11 +196,11 @@ def publish_table(df: DataFrame, root: str, view_name: str | None = None, partit
     table = VersionedTable(root)
     if partition_by:
         load_path = f"{root}/load-{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        _write_parquet(df, load_path, partition_by)
-        table._commit(spark, [(WHOLE_TABLE, load_path)])
+        _write_parquet(df.repartition(*partition_by), load_path, partition_by)
+        table.commit(spark, [(WHOLE_TABLE, load_path)])
     else:
         table.replace(df)
-    published = table.read(spark)
+    published = table.read(spark).select(*df.columns)
     if view_name:
         publish_view(published, view_name)
     return published
