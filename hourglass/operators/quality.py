@@ -118,35 +118,92 @@ def check_failures(check: Check, relations: Mapping[str, DataFrame]) -> DataFram
     raise ValueError(f"unknown test {check.test!r}")
 
 
-def _not_null_counts(relation: str, checks: Sequence[Check], df: DataFrame) -> DataFrame:
-    """All not-NULL counts of one relation in a single scan, one row per check."""
-    counts = df.agg(
-        *[F.coalesce(F.sum(F.when(F.col(c.column).isNull(), 1).otherwise(0)), F.lit(0)).alias(f"c{i}") for i, c in enumerate(checks)]
-    )
+def _stack(relation: str, counts: DataFrame, labels: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Turn a one-row DataFrame of counts into one row per (test, column), in `labels` order."""
     rows = F.explode(
         F.array(
             *[
-                F.struct(F.lit(c.column).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("failures"))
-                for i, c in enumerate(checks)
+                F.struct(
+                    F.lit(test).alias("test"),
+                    F.lit(column).alias("column_name"),
+                    F.coalesce(F.col(alias), F.lit(0)).cast("bigint").alias("failures"),
+                )
+                for test, column, alias in labels
             ]
         )
     ).alias("r")
-    return counts.select(rows).select(
-        F.lit(relation).alias("relation"), F.lit("not_null").alias("test"), "r.column_name", "r.failures"
-    )
+    return counts.select(rows).select(F.lit(relation).alias("relation"), "r.test", "r.column_name", "r.failures")
+
+
+def _relation_counts(relation: str, checks: Sequence[Check], df: DataFrame) -> DataFrame:
+    """Unique and not-NULL failures of one relation from a single scan.
+
+    With a unique column, rows are grouped on it once: groups of two or more non-NULL rows
+    are the duplicates, the NULL group's size is that column's NULL count, and the other
+    columns' NULL counts are summed per group along the way.
+    """
+    key = next((c.column for c in checks if c.test == "unique"), None)
+    nulls = [c.column for c in checks if c.test == "not_null" and c.column != key]
+    labels = []
+    if key is None:
+        counts = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(f"n{i}") for i, c in enumerate(nulls)])
+    else:
+        groups = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.sum(F.col(c).isNull().cast("long")).alias(f"n{i}") for i, c in enumerate(nulls)],
+        )
+        is_null = F.col(key).isNull()
+        counts = groups.agg(
+            F.sum((~is_null & (F.col("_rows") > 1)).cast("long")).alias("dup"),
+            F.sum(F.when(is_null, F.col("_rows")).otherwise(0)).alias("key_nulls"),
+            *[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(nulls))],
+        )
+    for c in checks:
+        if c.test == "unique":
+            labels.append(("unique", c.column, "dup"))
+        elif c.column == key:
+            labels.append(("not_null", c.column, "key_nulls"))
+        else:
+            labels.append(("not_null", c.column, f"n{nulls.index(c.column)}"))
+    return _stack(relation, counts, labels)
+
+
+def _relationship_counts(relation: str, checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
+    """All foreign-key checks of one child relation in a single pass over it.
+
+    The child is left-joined to each parent's distinct keys (so no row multiplies); a row
+    fails a check when its key is set and the parent key came back NULL.
+    """
+    child = relations[relation].select(*[c.column for c in checks])
+    flags = []
+    for i, c in enumerate(checks):
+        parent = relations[c.parent].select(F.col(c.field).alias(f"_p{i}")).where(F.col(f"_p{i}").isNotNull()).distinct()
+        child = child.join(parent, F.col(c.column) == F.col(f"_p{i}"), "left")
+        flags.append((F.col(c.column).isNotNull() & F.col(f"_p{i}").isNull()).cast("long"))
+    counts = child.agg(*[F.sum(flag).alias(f"r{i}") for i, flag in enumerate(flags)])
+    return _stack(relation, counts, [("relationships", c.column, f"r{i}") for i, c in enumerate(checks)])
 
 
 def quality_report(relations: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """One row per check with its failure count, zeros included."""
+    """One row per check with its failure count, zeros included.
+
+    Each relation is scanned once for its unique and not-NULL checks and once for its
+    foreign keys; the daily limit is one aggregation of the approved entries.
+    """
     parts: list[DataFrame] = []
     by_relation: dict[str, list[Check]] = {}
+    foreign: dict[str, list[Check]] = {}
     for check in checks:
-        if check.test == "not_null":
+        if check.test in ("unique", "not_null"):
             by_relation.setdefault(check.relation, []).append(check)
+        elif check.test == "relationships":
+            foreign.setdefault(check.relation, []).append(check)
         else:
             parts.append(check_failures(check, relations))
     for relation, group in by_relation.items():
-        parts.append(_not_null_counts(relation, group, relations[relation]))
+        parts.append(_relation_counts(relation, group, relations[relation]))
+    for relation, group in foreign.items():
+        parts.append(_relationship_counts(relation, group, relations))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -14,6 +14,7 @@ from hourglass.functions.months import DEFAULT_SNAPSHOT_MONTH
 from hourglass.operators import checks, quality
 from hourglass.plans.relations import all_relations
 from hourglass.plans.star_queries import FCT_TIMESHEET_MONTHLY_SQL, _approved, _employees, _fact, _projects
+from hourglass.sources.sinks import materialize
 from hourglass.sources.tables import read_source
 
 # Day used by the role lookup when none is given.
@@ -105,7 +106,11 @@ def project_source_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str, month: int = DEFAULT_SNAPSHOT_MONTH) -> DataFrame:
-    return quality.quality_report(all_relations(spark, tables_dir, month))
+    """All 39 checks; both facts are computed once and read by every check on them."""
+    relations = all_relations(spark, tables_dir, month)
+    for fact in ("fct_timesheet_monthly", "fct_project_monthly"):
+        relations[fact] = materialize(relations[fact])
+    return quality.quality_report(relations)
 
 
 # Reference SQL ------------------------------------------------------------------------------------

@@ -57,6 +57,16 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder and cut its lineage.
+
+    For a relation that several later queries read: they scan the written copy instead of
+    recomputing it, and a lost executor re-reads the copy instead of replaying the whole plan.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the work folder for one run."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -214,6 +224,7 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [
     "VersionedTable",
     "fresh_dir",
+    "materialize",
     "publish_table",
     "publish_view",
     "read_table",
