@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.functions.months import DEFAULT_SNAPSHOT_MONTH
 from hourglass.operators import checks, quality
+from hourglass.plans import snapshot_queries
 from hourglass.plans.relations import all_relations
 from hourglass.plans.star_queries import FCT_TIMESHEET_MONTHLY_SQL, _approved, _employees, _fact, _projects
 from hourglass.sources.sinks import materialize
@@ -291,7 +292,99 @@ pairs AS (
 SELECT * FROM r WHERE NOT in_legacy OR NOT in_star OR client_differs OR office_differs OR budget_differs
 """
 
+UNIQUE_VIOLATIONS_SQL = """
+WITH cols AS (
+    SELECT 'stg_projects' AS relation, 'project_id' AS column_name, CAST(projectid AS VARCHAR) AS value FROM projects
+    UNION ALL SELECT 'stg_employees', 'employee_id', CAST(employeeid AS VARCHAR) FROM employees
+    UNION ALL SELECT 'stg_src_projects', 'project_id', CAST(project_id AS VARCHAR) FROM src_projects
+    UNION ALL SELECT 'stg_src_employees', 'employee_version_id', CAST(employee_version_id AS VARCHAR) FROM src_employees
+    UNION ALL SELECT 'stg_src_timesheet_entries', 'entry_id', entry_id FROM src_timesheet_entries WHERE is_approved
+    UNION ALL SELECT 'dim_project', 'project_key', CAST(project_id AS VARCHAR) FROM src_projects
+    UNION ALL SELECT 'dim_employee', 'employee_key', CAST(employee_version_id AS VARCHAR) FROM src_employees
+)
+SELECT relation, column_name, value, COUNT(*) AS occurrences
+FROM cols WHERE value IS NOT NULL
+GROUP BY 1, 2, 3 HAVING COUNT(*) > 1
+"""
+
+# Snapshot month 202410 for the legacy fact; the calendar has one row per month and no repeats.
+QUALITY_REPORT_SQL = f"""
+WITH approved AS (SELECT * FROM src_timesheet_entries WHERE is_approved),
+fct AS ({FCT_TIMESHEET_MONTHLY_SQL}),
+snap AS ({snapshot_queries.FCT_PROJECT_MONTHLY_SQL}),
+dup AS (
+    SELECT 'stg_projects' AS relation, projectid AS k FROM projects
+    UNION ALL SELECT 'stg_employees', employeeid FROM employees
+    UNION ALL SELECT 'stg_src_projects', project_id FROM src_projects
+    UNION ALL SELECT 'stg_src_employees', employee_version_id FROM src_employees
+    UNION ALL SELECT 'dim_project', project_id FROM src_projects
+    UNION ALL SELECT 'dim_employee', employee_version_id FROM src_employees
+),
+dup_counts AS (
+    SELECT relation, COUNT(*) AS n FROM (
+        SELECT relation, k FROM dup WHERE k IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) > 1) GROUP BY 1
+),
+unique_rows AS (
+    SELECT r.relation, 'unique' AS test, r.column_name, COALESCE(d.n, 0) AS failures
+    FROM (VALUES ('stg_projects', 'project_id'), ('stg_employees', 'employee_id'),
+                 ('stg_src_projects', 'project_id'), ('stg_src_employees', 'employee_version_id'),
+                 ('dim_project', 'project_key'), ('dim_employee', 'employee_key')) r(relation, column_name)
+    LEFT JOIN dup_counts d ON d.relation = r.relation
+    UNION ALL
+    SELECT 'stg_src_timesheet_entries', 'unique', 'entry_id', COUNT(*) FROM (
+        SELECT entry_id FROM approved WHERE entry_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'dim_client', 'unique', 'client_key', 0
+    UNION ALL SELECT 'dim_office', 'unique', 'office_key', 0
+    UNION ALL SELECT 'dim_date', 'unique', 'date_key', 0
+),
+null_rows AS (
+    SELECT 'stg_projects' AS relation, 'not_null' AS test, 'project_id' AS column_name, COUNT(*) - COUNT(projectid) AS failures FROM projects
+    UNION ALL SELECT 'stg_employees', 'not_null', 'employee_id', COUNT(*) - COUNT(employeeid) FROM employees
+    UNION ALL SELECT 'stg_src_projects', 'not_null', 'project_id', COUNT(*) - COUNT(project_id) FROM src_projects
+    UNION ALL SELECT 'stg_src_employees', 'not_null', 'employee_version_id', COUNT(*) - COUNT(employee_version_id) FROM src_employees
+    UNION ALL SELECT 'stg_src_employees', 'not_null', 'employee_id', COUNT(*) - COUNT(employee_id) FROM src_employees
+    UNION ALL SELECT 'stg_src_timesheet_entries', 'not_null', 'entry_id', COUNT(*) - COUNT(entry_id) FROM approved
+    UNION ALL SELECT 'stg_src_timesheet_entries', 'not_null', 'project_id', COUNT(*) - COUNT(project_id) FROM approved
+    UNION ALL SELECT 'stg_src_timesheet_entries', 'not_null', 'employee_id', COUNT(*) - COUNT(employee_id) FROM approved
+    UNION ALL SELECT 'stg_src_timesheet_entries', 'not_null', 'entry_date', COUNT(*) - COUNT(entry_date) FROM approved
+    UNION ALL SELECT 'stg_timesheet_entries', 'not_null', 'project_id', COUNT(*) - COUNT(projectid) FROM timesheet_entries
+    UNION ALL SELECT 'stg_timesheet_entries', 'not_null', 'employee_id', COUNT(*) - COUNT(employeeid) FROM timesheet_entries
+    UNION ALL SELECT 'fct_project_monthly', 'not_null', 'snapshot_month', COUNT(*) - COUNT(snapshot_month) FROM snap
+    UNION ALL SELECT 'fct_project_monthly', 'not_null', 'project_id', COUNT(*) - COUNT(project_id) FROM snap
+    UNION ALL SELECT 'fct_project_monthly', 'not_null', 'employee_id', COUNT(*) - COUNT(employee_id) FROM snap
+    UNION ALL SELECT 'dim_project', 'not_null', 'project_key', COUNT(*) - COUNT(project_id) FROM src_projects
+    UNION ALL SELECT 'dim_employee', 'not_null', 'employee_key', COUNT(*) - COUNT(employee_version_id) FROM src_employees
+    UNION ALL SELECT 'dim_employee', 'not_null', 'employee_id', COUNT(*) - COUNT(employee_id) FROM src_employees
+    UNION ALL SELECT 'dim_employee', 'not_null', 'valid_from', COUNT(*) - COUNT(valid_from) FROM src_employees
+    UNION ALL SELECT 'dim_client', 'not_null', 'client_key', 0
+    UNION ALL SELECT 'dim_office', 'not_null', 'office_key', 0
+    UNION ALL SELECT 'dim_date', 'not_null', 'date_key', 0
+    UNION ALL SELECT 'fct_timesheet_monthly', 'not_null', 'project_key', COUNT(*) - COUNT(project_key) FROM fct
+    UNION ALL SELECT 'fct_timesheet_monthly', 'not_null', 'employee_key', COUNT(*) - COUNT(employee_key) FROM fct
+    UNION ALL SELECT 'fct_timesheet_monthly', 'not_null', 'report_month', COUNT(*) - COUNT(report_month) FROM fct
+),
+fk_rows AS (
+    SELECT 'fct_timesheet_monthly' AS relation, 'relationships' AS test, 'project_key' AS column_name,
+           COUNT(*) FILTER (WHERE project_key IS NOT NULL AND project_key NOT IN (SELECT project_id FROM src_projects)) AS failures FROM fct
+    UNION ALL SELECT 'fct_timesheet_monthly', 'relationships', 'employee_key',
+           COUNT(*) FILTER (WHERE employee_key IS NOT NULL AND employee_key NOT IN (SELECT employee_version_id FROM src_employees)) FROM fct
+    UNION ALL SELECT 'fct_timesheet_monthly', 'relationships', 'client_key',
+           COUNT(*) FILTER (WHERE client_key IS NOT NULL AND client_key NOT IN (SELECT client_id FROM src_projects WHERE client_id IS NOT NULL)) FROM fct
+    UNION ALL SELECT 'fct_timesheet_monthly', 'relationships', 'office_key',
+           COUNT(*) FILTER (WHERE office_key IS NOT NULL AND office_key NOT IN (SELECT office_id FROM src_projects WHERE office_id IS NOT NULL)) FROM fct
+),
+daily_rows AS (
+    SELECT 'stg_src_timesheet_entries' AS relation, 'daily_hours_lte_24' AS test, 'hours' AS column_name, COUNT(*) AS failures
+    FROM (SELECT employee_id, entry_date FROM approved GROUP BY 1, 2 HAVING SUM(hours) > 24)
+)
+SELECT relation, test, column_name, CAST(failures AS BIGINT) AS failures FROM (
+    SELECT * FROM unique_rows UNION ALL SELECT * FROM null_rows
+    UNION ALL SELECT * FROM fk_rows UNION ALL SELECT * FROM daily_rows)
+"""
+
 SQL: dict[str, str] = {
+    "unique_violations": UNIQUE_VIOLATIONS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
     "entries_missing_required": ENTRIES_MISSING_REQUIRED_SQL,
     "orphan_references": ORPHAN_REFERENCES_SQL,
     "daily_hours_over_24": DAILY_HOURS_OVER_24_SQL,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.functions.months import DEFAULT_SNAPSHOT_MONTH, validate_month
 from hourglass.operators import reports, snapshot, staging, star
+from hourglass.plans.star_queries import FCT_TIMESHEET_MONTHLY_SQL
 from hourglass.sources.tables import legacy_sources, read_source, star_sources
 
 # Run time used when a query compares the month-anchored and the run-time-anchored lookback.
@@ -149,6 +150,48 @@ WITH f AS (
 SELECT * FROM f WHERE in_month_scope <> in_as_of_scope
 """
 
+SNAPSHOT_STAR_RECONCILIATION_SQL = f"""
+WITH star AS ({FCT_TIMESHEET_MONTHLY_SQL}),
+sides AS (
+    SELECT project_id, employee_id, FALSE AS is_star, billable_hours, revenue_usd
+    FROM ({FCT_PROJECT_MONTHLY_SQL})
+    UNION ALL
+    SELECT s.project_key, o.employee_id, TRUE, s.billable_hours, s.revenue_usd
+    FROM star s JOIN (SELECT DISTINCT employee_version_id, employee_id FROM src_employees) o
+      ON o.employee_version_id = s.employee_key
+    WHERE s.report_month = DATE '2024-10-01'
+)
+SELECT project_id, employee_id,
+       COALESCE(SUM(billable_hours) FILTER (WHERE NOT is_star), 0) AS snapshot_billable_hours,
+       COALESCE(SUM(billable_hours) FILTER (WHERE is_star), 0) AS star_billable_hours,
+       COALESCE(SUM(revenue_usd) FILTER (WHERE NOT is_star), 0) AS snapshot_revenue_usd,
+       COALESCE(SUM(revenue_usd) FILTER (WHERE is_star), 0) AS star_revenue_usd,
+       COALESCE(SUM(revenue_usd) FILTER (WHERE is_star), 0) - COALESCE(SUM(revenue_usd) FILTER (WHERE NOT is_star), 0)
+           AS revenue_difference_usd
+FROM sides GROUP BY 1, 2
+"""
+
+# Every month from 201901 to 202512, each with its own month-anchored lookback.
+SNAPSHOT_BACKFILL_SQL = """
+WITH h AS (
+    SELECT CAST(date_trunc('month', entrydate) AS DATE) AS m, projectid AS project_id, employeeid AS employee_id,
+           SUM(CASE WHEN isbillable = 1 THEN hours ELSE 0 END) AS billable_hours,
+           SUM(CASE WHEN isbillable = 0 THEN hours ELSE 0 END) AS non_billable_hours,
+           SUM(hours * hourlyrate) AS revenue_usd
+    FROM timesheet_entries
+    WHERE isapproved = 1 AND entrydate BETWEEN DATE '2019-01-01' AND DATE '2025-12-31'
+    GROUP BY 1, 2, 3
+)
+SELECT CAST(year(h.m) * 100 + month(h.m) AS INTEGER) AS snapshot_month, h.project_id, h.employee_id,
+       p.clientid AS client_id, p.officeid AS office_id, e.department, e.role,
+       h.billable_hours, h.non_billable_hours, h.revenue_usd,
+       CAST(round(CAST(COALESCE(p.budgetusd, 0) AS DECIMAL(38,10)) / 12, 6) AS DECIMAL(23,6)) AS monthly_budget_usd
+FROM h
+JOIN projects p ON p.projectid = h.project_id
+ AND (p.status IN ('Active', 'OnHold') OR (p.status = 'Closed' AND p.closeddate >= h.m - INTERVAL 3 MONTH))
+LEFT JOIN (SELECT * FROM employees WHERE isactive = 1) e ON e.employeeid = h.employee_id
+"""
+
 SQL: dict[str, str] = {
     "stg_projects": STG_PROJECTS_SQL,
     "stg_timesheet_entries": STG_TIMESHEET_ENTRIES_SQL,
@@ -159,4 +202,5 @@ SQL: dict[str, str] = {
     "fct_project_monthly": FCT_PROJECT_MONTHLY_SQL,
     "snapshot_department_totals": SNAPSHOT_DEPARTMENT_TOTALS_SQL,
     "lookback_anchor_differences": LOOKBACK_ANCHOR_DIFFERENCES_SQL,
+    "snapshot_star_reconciliation": SNAPSHOT_STAR_RECONCILIATION_SQL,
 }

@@ -22,6 +22,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,17 @@ def _write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     writer.parquet(path)
 
 
+def _written_parts(spark: SparkSession, load_path: str, schema: T.StructType) -> set[str]:
+    """Partition values of a load, from its file listing; no data is read."""
+    files = spark.read.schema(schema).parquet(load_path).inputFiles()
+    parts = set()
+    for path in files:
+        for segment in path.split("/"):
+            if segment.startswith("_part="):
+                parts.add(unquote(segment[len("_part="):]))
+    return parts
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table at `root` whose partitions (or whole content) are replaced by versioned loads.
@@ -143,8 +155,7 @@ class VersionedTable:
         key = F.col(self.part_column).cast("string")
         staged = df.withColumn("_part", key)
         _write_parquet(staged, load_path, ["_part"])
-        written = df.sparkSession.read.schema(staged.schema).parquet(load_path)
-        present = {r[0] for r in written.select("_part").distinct().collect()}
+        present = _written_parts(df.sparkSession, load_path, staged.schema)
         if None in present:
             raise ValueError(f"{self.part_column} must not be NULL in a partitioned load")
         wanted = present if parts is None else {str(p) for p in parts}
