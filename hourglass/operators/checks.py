@@ -207,20 +207,18 @@ def roles_on_date(employees: DataFrame, day: dt.date) -> DataFrame:
 def current_version_conflicts(employees: DataFrame) -> DataFrame:
     """Employees whose is_current flags disagree with which of their versions are open-ended.
 
-    The two sets of version ids are equal exactly when both have the size of their intersection,
-    so the sets are compared by three distinct counts rather than collected.
+    A version id is in the current set when any of its rows is flagged current and in the open
+    set when any has no end. The two sets are equal exactly when both have the size of their
+    intersection, so they are compared by three counts instead of being collected.
     """
-    versions = employees.select(
-        "employee_id",
-        "employee_version_id",
-        F.coalesce(F.col("is_current"), F.lit(False)).alias("flagged"),
-        F.col("valid_to").isNull().alias("open"),
-    ).distinct()
-    vid = F.col("employee_version_id")
-    counts = versions.groupBy("employee_id").agg(
-        F.countDistinct(F.when(F.col("flagged"), vid)).alias("current_versions"),
-        F.countDistinct(F.when(F.col("open"), vid)).alias("open_versions"),
-        F.countDistinct(F.when(F.col("flagged") & F.col("open"), vid)).alias("_both"),
+    per_version = employees.groupBy("employee_id", "employee_version_id").agg(
+        F.max(F.coalesce(F.col("is_current"), F.lit(False)).cast("int")).alias("flagged"),
+        F.max(F.col("valid_to").isNull().cast("int")).alias("open"),
+    )
+    counts = per_version.groupBy("employee_id").agg(
+        F.sum("flagged").cast("bigint").alias("current_versions"),
+        F.sum("open").cast("bigint").alias("open_versions"),
+        F.sum(F.col("flagged") * F.col("open")).cast("bigint").alias("_both"),
     )
     agree = (F.col("current_versions") == F.col("_both")) & (F.col("open_versions") == F.col("_both"))
     return counts.where(~agree).drop("_both")
@@ -310,10 +308,11 @@ def pending_approval_hours(entries: DataFrame) -> DataFrame:
 def project_source_mismatch(legacy_projects: DataFrame, star_projects: DataFrame) -> DataFrame:
     """Projects present in one master only, or whose client, office or budget disagree.
 
-    Every legacy row of an id is compared with every star row of it; some pair differs unless
-    both sides hold one single value (NULL counting as a value) and the two are equal. That
-    test needs only per-side distinct counts, so rows of both sides are tagged, unioned and
-    aggregated once per id rather than paired.
+    Every legacy row of an id is compared with every star row of it. No pair differs exactly
+    when each side holds a single value (all NULL, or no NULL and minimum equal to maximum) and
+    the two are equal; that needs only each side's minimum, maximum and NULL and non-NULL
+    counts, so rows of both sides are tagged, unioned and aggregated once per id rather than
+    paired.
     """
     attrs = ("client", "office", "budget")
     legacy = legacy_projects.select(
@@ -330,28 +329,29 @@ def project_source_mismatch(legacy_projects: DataFrame, star_projects: DataFrame
         F.col("office_id").alias("office"),
         F.col("budget_usd").alias("budget"),
     )
-    aggs: list[Column] = [
-        F.max(F.col("legacy").cast("int")).alias("in_legacy_i"),
-        F.max((~F.col("legacy")).cast("int")).alias("in_star_i"),
-    ]
+    sides = (("l", F.col("legacy")), ("s", ~F.col("legacy")))
+    aggs: list[Column] = [F.sum(flag.cast("long")).alias(f"{side}_rows") for side, flag in sides]
     for attr in attrs:
-        for side, flag in (("l", F.col("legacy")), ("s", ~F.col("legacy"))):
+        for side, flag in sides:
             value = F.when(flag, F.col(attr))
             aggs += [
-                F.countDistinct(value).alias(f"{attr}_{side}_n"),
-                F.max(F.when(flag & F.col(attr).isNull(), 1).otherwise(0)).alias(f"{attr}_{side}_null"),
-                F.max(value).alias(f"{attr}_{side}_v"),
+                F.min(value).alias(f"{attr}_{side}_min"),
+                F.max(value).alias(f"{attr}_{side}_max"),
+                F.count(value).alias(f"{attr}_{side}_set"),
+                F.sum((flag & F.col(attr).isNull()).cast("long")).alias(f"{attr}_{side}_null"),
             ]
     per_id = legacy.unionByName(star).groupBy("project_id").agg(*aggs)
-    in_legacy = F.col("in_legacy_i") == 1
-    in_star = F.col("in_star_i") == 1
-    both = in_legacy & in_star
+    in_legacy = F.col("l_rows") > 0
+    in_star = F.col("s_rows") > 0
+
+    def single(attr: str, side: str) -> Column:
+        all_null = F.col(f"{attr}_{side}_set") == 0
+        one_value = (F.col(f"{attr}_{side}_null") == 0) & (F.col(f"{attr}_{side}_min") == F.col(f"{attr}_{side}_max"))
+        return all_null | one_value
 
     def differs(attr: str) -> Column:
-        n_l = F.col(f"{attr}_l_n") + F.col(f"{attr}_l_null")
-        n_s = F.col(f"{attr}_s_n") + F.col(f"{attr}_s_null")
-        same = (n_l == 1) & (n_s == 1) & F.col(f"{attr}_l_v").eqNullSafe(F.col(f"{attr}_s_v"))
-        return both & ~same
+        equal = F.col(f"{attr}_l_min").eqNullSafe(F.col(f"{attr}_s_min"))
+        return in_legacy & in_star & ~(single(attr, "l") & single(attr, "s") & equal)
 
     out = per_id.select(
         "project_id",
