@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.months import CALENDAR_END, CALENDAR_START, month_bounds, month_of
 from hourglass.functions.validity import close_open_interval
+from hourglass.operators.joins import point_in_time_join
 
 def _sums(*columns: str) -> list[Column]:
     return [F.sum(c).alias(c) for c in columns]
@@ -211,6 +212,49 @@ def hours_conservation(approved_entries: DataFrame, fact: DataFrame) -> DataFram
     )
 
 
+def conservation_breakdown(approved_entries: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:
+    """Why the star fact's hours differ from the approved hours entered, per work month.
+
+    An entry reaches the fact once per matching version row times once per project row with its
+    id. Per month: `no_version_hours` is dropped for lack of a version, `unknown_project_hours`
+    matched a version but names no project, and `extra_hours` is counted more than once
+    (hours x (matches x project rows - 1)). The fact minus the entries is exactly
+    ``extra_hours - no_version_hours - unknown_project_hours``.
+
+    Matches are counted once per distinct employee-day and project rows once per project id,
+    then joined back to the entries, so nothing is paired row by row.
+    """
+    entries = approved_entries.where(F.col("entry_date").isNotNull()).select(
+        "project_id", "employee_id", "entry_date", "hours"
+    )
+    days = entries.select("employee_id", "entry_date").where(F.col("employee_id").isNotNull()).distinct()
+    matches = point_in_time_join(days, employees).groupBy("employee_id", "entry_date").agg(
+        F.count(F.lit(1)).alias("matches")
+    )
+    copies = projects.groupBy("project_id").agg(F.count(F.lit(1)).alias("project_rows"))
+    joined = (
+        entries.join(matches, ["employee_id", "entry_date"], "left")
+        .join(copies, "project_id", "left")
+        .select(
+            month_of(F.col("entry_date")).alias("report_month"),
+            "hours",
+            F.coalesce(F.col("matches"), F.lit(0)).alias("m"),
+            F.coalesce(F.col("project_rows"), F.lit(0)).alias("p"),
+        )
+    )
+    m, p, h = F.col("m"), F.col("p"), F.col("hours")
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast("decimal(29,2)")
+
+    return joined.groupBy("report_month").agg(
+        total(F.lit(True), h).alias("approved_hours"),
+        total(m == 0, h).alias("no_version_hours"),
+        total((m > 0) & (p == 0), h).alias("unknown_project_hours"),
+        total(m * p > 1, h * (m * p - 1)).alias("extra_hours"),
+    )
+
+
 def headcount_by_month(
     employees: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> DataFrame:

@@ -124,6 +124,12 @@ def hours_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hours_conservation(_approved(spark, tables_dir), _fact(spark, tables_dir))
 
 
+def conservation_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.conservation_breakdown(
+        _approved(spark, tables_dir), _employees(spark, tables_dir), _projects(spark, tables_dir)
+    )
+
+
 def headcount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.headcount_by_month(_employees(spark, tables_dir))
 
@@ -353,6 +359,32 @@ SELECT COALESCE(a.report_month, b.report_month) AS report_month,
 FROM a FULL OUTER JOIN b ON a.report_month = b.report_month
 """
 
+CONSERVATION_BREAKDOWN_SQL = """
+WITH e AS (
+    SELECT project_id, employee_id, entry_date, hours FROM src_timesheet_entries
+    WHERE is_approved AND entry_date IS NOT NULL
+), m AS (
+    SELECT d.employee_id, d.entry_date, COUNT(*) AS matches
+    FROM (SELECT DISTINCT employee_id, entry_date FROM e) d
+    JOIN src_employees v
+      ON v.employee_id = d.employee_id AND d.entry_date >= CAST(v.valid_from AS DATE)
+     AND d.entry_date < CAST(COALESCE(v.valid_to, TIMESTAMP '9999-12-31 00:00:00') AS DATE)
+    GROUP BY 1, 2
+), p AS (SELECT project_id, COUNT(*) AS project_rows FROM src_projects GROUP BY 1),
+j AS (
+    SELECT CAST(date_trunc('month', e.entry_date) AS DATE) AS report_month, e.hours,
+           COALESCE(m.matches, 0) AS mm, COALESCE(p.project_rows, 0) AS pp
+    FROM e LEFT JOIN m ON m.employee_id = e.employee_id AND m.entry_date = e.entry_date
+    LEFT JOIN p ON p.project_id = e.project_id
+)
+SELECT report_month,
+       COALESCE(SUM(hours), 0) AS approved_hours,
+       COALESCE(SUM(hours) FILTER (WHERE mm = 0), 0) AS no_version_hours,
+       COALESCE(SUM(hours) FILTER (WHERE mm > 0 AND pp = 0), 0) AS unknown_project_hours,
+       COALESCE(SUM(hours * (mm * pp - 1)) FILTER (WHERE mm * pp > 1), 0) AS extra_hours
+FROM j GROUP BY 1
+"""
+
 HEADCOUNT_BY_MONTH_SQL = f"""
 WITH cal AS ({DIM_DATE_SQL}),
 v AS (
@@ -394,4 +426,5 @@ SQL: dict[str, str] = {
     "role_attribution_shift": ROLE_ATTRIBUTION_SHIFT_SQL,
     "hours_conservation": HOURS_CONSERVATION_SQL,
     "headcount_by_month": HEADCOUNT_BY_MONTH_SQL,
+    "conservation_breakdown": CONSERVATION_BREAKDOWN_SQL,
 }

@@ -102,3 +102,16 @@ def test_legacy_flags_outside_zero_and_one(spark):
         ("isapproved", -1): 1,
         ("isapproved", None): 1,
     }
+
+
+def test_conservation_breakdown_explains_the_difference(spark, data_root):
+    from hourglass.plans import star_queries
+
+    tables = os.path.join(data_root, "odd")
+    breakdown = {r.report_month: r for r in star_queries.conservation_breakdown(spark, tables).collect()}
+    conservation = star_queries.hours_conservation(spark, tables).collect()
+    assert conservation
+    for row in conservation:
+        b = breakdown.get(row.report_month)
+        explained = Decimal(0) if b is None else b.extra_hours - b.no_version_hours - b.unknown_project_hours
+        assert row.difference_hours == explained, row.report_month
