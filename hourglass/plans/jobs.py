@@ -8,7 +8,7 @@ tables. Month parameters are validated before any table is read or written.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -294,13 +294,28 @@ def latest_per_entry(rows: DataFrame) -> DataFrame:
     return picked.select("r.*")
 
 
+def _table_buckets(spark: SparkSession, table_root: str, requested: int) -> int:
+    """The bucket count a merge table was created with; `requested` applies to a new table only.
+
+    An entry id must always hash to the same bucket, so the count is stored with the table.
+    """
+    layout = VersionedTable(f"{table_root}/_layout")
+    if layout.exists(spark):
+        return int(layout.read(spark).first()["buckets"])
+    layout.replace(spark.createDataFrame([(requested,)], "buckets int").coalesce(1))
+    return requested
+
+
 def upsert_entries(batch: DataFrame, table_root: str, buckets: int = ENTRY_BUCKETS) -> None:
     """Merge a batch of delivered entries into the table holding one current row per entry id.
 
     The table is partitioned by a hash bucket of entry_id; only buckets the batch touches are
-    read and replaced. Merging the same batch again gives the same table.
+    read and replaced. Merging the same batch again gives the same table. Size `buckets` for the
+    table's expected volume when it is created (a few hundred MB per bucket); it cannot change
+    afterwards.
     """
     spark = batch.sparkSession
+    buckets = _table_buckets(spark, table_root, buckets)
     table = VersionedTable(table_root, "bucket")
     keyed = batch.withColumn("bucket", entry_bucket(buckets=buckets))
     touched = sorted(r[0] for r in keyed.select("bucket").distinct().collect())
@@ -399,7 +414,7 @@ def run_build_and_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_and_test(spark, tables_dir, fresh_dir(spark, "build-and-test")).checks
 
 
-__all__: Iterable[str] = [
+__all__ = [
     "BuildReport",
     "atomic_publish",
     "build_and_test",

@@ -130,3 +130,15 @@ def test_build_and_test_skips_relations_downstream_of_failures(spark, scratch, d
     assert {"dim_project", "dim_client", "dim_office", "fct_timesheet_monthly"} <= set(report.skipped)
     assert rows[("dim_project", "unique", "project_key")] is None
     assert not os.path.exists(f"{scratch}/bt/dim_project")
+
+
+def test_upsert_keeps_the_bucket_count_it_was_created_with(spark, scratch, data_root):
+    entries = read_source(spark, os.path.join(data_root, "sf0.001"), "src_timesheet_entries")
+    root = f"{scratch}/merge"
+    jobs.upsert_entries(entries.where("created_at < '2022-01-01'"), root, buckets=8)
+    jobs.upsert_entries(entries.where("created_at >= '2022-01-01'"), root, buckets=32)
+    parts = VersionedTable(root, "bucket").current_loads(spark)
+    assert set(parts) <= {str(b) for b in range(8)}
+    assert sorted(map(tuple, jobs.read_entries(spark, root).collect())) == sorted(
+        map(tuple, jobs.latest_per_entry(entries).collect())
+    )
