@@ -151,14 +151,19 @@ def version_chain_breaks(employees: DataFrame) -> DataFrame:
 
 
 def entries_without_version(approved_entries: DataFrame, employees: DataFrame) -> DataFrame:
-    """Approved entries that no employee version covers on their work day."""
+    """Approved entries that no employee version covers on their work day.
+
+    Entries with a NULL employee or day can match nothing, so they bypass the anti join rather
+    than all hashing to one partition of it.
+    """
+    entries = approved_entries.select("entry_id", "employee_id", "entry_date", "hours")
+    keyed = F.col("employee_id").isNotNull() & F.col("entry_date").isNotNull()
     windows = version_windows(employees).withColumnRenamed("employee_id", "_v_employee_id")
     condition = (F.col("employee_id") == F.col("_v_employee_id")) & valid_on(
         F.col("entry_date"), F.col("from_date"), F.col("to_date")
     )
-    return approved_entries.select("entry_id", "employee_id", "entry_date", "hours").join(
-        windows, condition, "left_anti"
-    )
+    uncovered = entries.where(keyed).join(windows, condition, "left_anti")
+    return uncovered.unionByName(entries.where(~keyed))
 
 
 def entries_with_multiple_versions(approved_entries: DataFrame, employees: DataFrame) -> DataFrame:
