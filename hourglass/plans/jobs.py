@@ -294,6 +294,9 @@ def latest_per_entry(rows: DataFrame) -> DataFrame:
     return picked.select("r.*")
 
 
+COMPACT_EVERY = 8
+
+
 def _table_buckets(spark: SparkSession, table_root: str, requested: int) -> int:
     """The bucket count a merge table was created with; `requested` applies to a new table only.
 
@@ -306,31 +309,104 @@ def _table_buckets(spark: SparkSession, table_root: str, requested: int) -> int:
     return requested
 
 
-def upsert_entries(batch: DataFrame, table_root: str, buckets: int = ENTRY_BUCKETS) -> None:
+@dataclass(frozen=True)
+class EntryTable:
+    """One current row per entry_id, kept merge-on-read.
+
+    A merged batch is appended as a delta keyed by its batch id, so merging costs the batch's
+    size and merging the same batch again replaces the same delta. Readers resolve the latest
+    delivery per entry id over the base and the live deltas. `compact` folds the live deltas into
+    the base, which is partitioned by a hash bucket of entry_id, rewriting only the buckets they
+    touch. A compaction that stops after rewriting the base but before retiring its deltas leaves
+    them live; resolving the latest row makes the repeat harmless.
+    """
+
+    root: str
+
+    @property
+    def base(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/base", "bucket")
+
+    @property
+    def deltas(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/deltas", "batch")
+
+    @property
+    def retired(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/retired", "batch")
+
+    def live_batches(self, spark: SparkSession) -> list[str]:
+        appended = {k for k, path in self.deltas.current_loads(spark).items() if path}
+        return sorted(appended - set(self.retired.current_loads(spark)))
+
+    def append(self, batch: DataFrame, batch_id: str, buckets: int) -> None:
+        rows = batch.select(*[f.name for f in SRC_TIMESHEET_ENTRIES.fields])
+        keyed = rows.withColumn("bucket", entry_bucket(buckets=buckets)).withColumn("batch", F.lit(batch_id))
+        self.deltas.replace(keyed, parts=[batch_id])
+
+    def _rows(self, spark: SparkSession, live: list[str], buckets: list[int] | None = None) -> DataFrame:
+        schema = T.StructType(SRC_TIMESHEET_ENTRIES.fields + [T.StructField("bucket", T.IntegerType())])
+        parts = None if buckets is None else [str(b) for b in buckets]
+        base = self.base.read(spark, schema, parts=parts) if self.base.exists(spark) else spark.createDataFrame([], schema)
+        if not live:
+            return base
+        deltas = self.deltas.read(spark, schema, parts=live)
+        return base.unionByName(deltas)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        live = self.live_batches(spark)
+        rows = self._rows(spark, live).drop("bucket")
+        return latest_per_entry(rows) if live else rows
+
+    def compact(self, spark: SparkSession) -> None:
+        live = self.live_batches(spark)
+        if not live:
+            return
+        deltas = self.deltas.read(spark, parts=live)
+        touched = sorted(r[0] for r in deltas.select("bucket").distinct().collect())
+        merged = latest_per_entry(self._rows(spark, live, touched).drop("bucket"))
+        buckets = _table_buckets(spark, self.root, ENTRY_BUCKETS)
+        self.base.replace(merged.withColumn("bucket", entry_bucket(buckets=buckets)), parts=touched)
+        self.retired.replace(spark.createDataFrame([(b,) for b in live], "batch string"), parts=live)
+
+
+def batch_fingerprint(batch: DataFrame) -> str:
+    """A content-derived id for a batch: the same rows give the same id, in any order."""
+    columns = [f.name for f in SRC_TIMESHEET_ENTRIES.fields]
+    row = batch.agg(
+        F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("h"), F.count(F.lit(1)).alias("n")
+    ).first()
+    return f"{int(row['h'] or 0) % (2**61):019d}-{row['n']}"
+
+
+def upsert_entries(
+    batch: DataFrame,
+    table_root: str,
+    batch_id: str | None = None,
+    buckets: int = ENTRY_BUCKETS,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
     """Merge a batch of delivered entries into the table holding one current row per entry id.
 
-    The table is partitioned by a hash bucket of entry_id; only buckets the batch touches are
-    read and replaced. Merging the same batch again gives the same table. Size `buckets` for the
-    table's expected volume when it is created (a few hundred MB per bucket); it cannot change
-    afterwards.
+    Later deliveries (greater created_at) replace earlier ones; the result does not depend on
+    how deliveries are batched or ordered. `batch_id` defaults to a fingerprint of the batch's
+    content, so rerunning or restarting a batch changes nothing. After `compact_every` live
+    deltas the table is compacted. Size `buckets` for the table's expected volume when it is
+    created (a few hundred MB per bucket); it cannot change afterwards.
     """
     spark = batch.sparkSession
     buckets = _table_buckets(spark, table_root, buckets)
-    table = VersionedTable(table_root, "bucket")
-    keyed = batch.withColumn("bucket", entry_bucket(buckets=buckets))
-    touched = sorted(r[0] for r in keyed.select("bucket").distinct().collect())
-    if not touched:
-        return
-    current = table.read(spark, parts=touched) if table.exists(spark) else None
-    merged_in = keyed if current is None else current.unionByName(keyed)
-    merged = latest_per_entry(merged_in.drop("bucket")).withColumn("bucket", entry_bucket(buckets=buckets))
-    table.replace(merged, parts=touched)
+    table = EntryTable(table_root)
+    table.append(batch, batch_id or batch_fingerprint(batch), buckets)
+    if len(table.live_batches(spark)) >= compact_every:
+        table.compact(spark)
 
 
 def read_entries(spark: SparkSession, table_root: str) -> DataFrame:
     """Current entries of a table maintained by `upsert_entries`."""
-    table = VersionedTable(table_root, "bucket")
-    return table.read(spark, SRC_TIMESHEET_ENTRIES)
+    return EntryTable(table_root).read(spark).select(
+        *[F.col(f.name).cast(f.dataType) for f in SRC_TIMESHEET_ENTRIES.fields]
+    )
 
 
 def _dims_fingerprint(employees: DataFrame, projects: DataFrame) -> tuple[int, int, int, int]:

@@ -125,7 +125,7 @@ def ingest_entries(stream: DataFrame, clean_root: str, quarantine_root: str, che
         missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_ENTRY_COLUMNS]))
         bad = batch.where(invalid).withColumn("missing_columns", missing).withColumn("batch_id", F.lit(batch_id))
         quarantine.replace(bad, parts=[batch_id])
-        upsert_entries(batch.where(~invalid), clean_root)
+        upsert_entries(batch.where(~invalid), clean_root, batch_id=f"stream-{batch_id}")
 
     return _run(stream, handle, checkpoint, "append", available_now)
 

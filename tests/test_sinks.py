@@ -91,12 +91,17 @@ def test_upsert_is_idempotent_and_independent_of_batching(spark, scratch, data_r
     expected = sorted(map(tuple, jobs.latest_per_entry(entries).collect()))
     one = f"{scratch}/one"
     jobs.upsert_entries(entries, one)
-    jobs.upsert_entries(entries.limit(500), one)
+    jobs.upsert_entries(entries, one)
+    assert jobs.EntryTable(one).live_batches(spark) and len(jobs.EntryTable(one).live_batches(spark)) == 1
+    jobs.upsert_entries(entries.where("created_at < '2021-01-01'"), one)
+    assert sorted(map(tuple, jobs.read_entries(spark, one).collect())) == expected
+    jobs.EntryTable(one).compact(spark)
+    assert jobs.EntryTable(one).live_batches(spark) == []
     assert sorted(map(tuple, jobs.read_entries(spark, one).collect())) == expected
     halves = f"{scratch}/halves"
     late, early = entries.where("created_at >= '2023-01-01'"), entries.where("created_at < '2023-01-01'")
-    jobs.upsert_entries(late, halves)
-    jobs.upsert_entries(early, halves)
+    jobs.upsert_entries(late, halves, compact_every=1)
+    jobs.upsert_entries(early, halves, compact_every=1)
     assert sorted(map(tuple, jobs.read_entries(spark, halves).collect())) == expected
 
 
@@ -137,8 +142,9 @@ def test_upsert_keeps_the_bucket_count_it_was_created_with(spark, scratch, data_
     root = f"{scratch}/merge"
     jobs.upsert_entries(entries.where("created_at < '2022-01-01'"), root, buckets=8)
     jobs.upsert_entries(entries.where("created_at >= '2022-01-01'"), root, buckets=32)
-    parts = VersionedTable(root, "bucket").current_loads(spark)
-    assert set(parts) <= {str(b) for b in range(8)}
+    jobs.EntryTable(root).compact(spark)
+    parts = VersionedTable(f"{root}/base", "bucket").current_loads(spark)
+    assert parts and set(parts) <= {str(b) for b in range(8)}
     assert sorted(map(tuple, jobs.read_entries(spark, root).collect())) == sorted(
         map(tuple, jobs.latest_per_entry(entries).collect())
     )
