@@ -1,4 +1,4 @@
-"""Jobs that publish tables: full builds, monthly loads, backfills, merges and refreshes.
+"""Jobs that publish tables: full builds, monthly loads and backfills.
 
 Every job computes with DataFrames and writes through `sources.sinks.VersionedTable`, so a job
 that fails or is stopped leaves every published table as it was, and rerunning it gives the same
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.functions.measures import monthly_budget, snapshot_measures
-from hourglass.functions.months import DEFAULT_SNAPSHOT_MONTH, month_bounds, month_of, shift_months, validate_month, yyyymm
+from hourglass.functions.months import DEFAULT_SNAPSHOT_MONTH, month_bounds, shift_months, validate_month, yyyymm
 from hourglass.operators import quality, snapshot, staging, star
 from hourglass.plans.relations import legacy_relations, star_relations
-from hourglass.sources.schemas import SRC_TIMESHEET_ENTRIES
 from hourglass.sources.sinks import VersionedTable, fresh_dir, publish_table, publish_view, work_dir
-from hourglass.sources.tables import LegacySources, StarSources, legacy_sources, star_sources
+from hourglass.sources.tables import LegacySources, legacy_sources, star_sources
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -274,202 +273,6 @@ def build_and_test(
     return BuildReport(checks, built, skipped)
 
 
-# Entry merge and incremental star refresh ------------------------------------------------------------
-
-ENTRY_BUCKETS = 64
-
-
-def entry_bucket(entry_id_column: str = "entry_id", buckets: int = ENTRY_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(entry_id_column)), F.lit(buckets)).cast("int")
-
-
-def latest_per_entry(rows: DataFrame) -> DataFrame:
-    """One row per entry_id: the delivered row with the greatest created_at.
-
-    Rows equal in entry_id and created_at are identical, so the pick is deterministic. It is a
-    plain aggregation, combined map-side before its shuffle.
-    """
-    columns = [f.name for f in SRC_TIMESHEET_ENTRIES.fields]
-    picked = rows.groupBy("entry_id").agg(F.max_by(F.struct(*columns), F.col("created_at")).alias("r"))
-    return picked.select("r.*")
-
-
-COMPACT_EVERY = 8
-
-
-def _table_buckets(spark: SparkSession, table_root: str, requested: int) -> int:
-    """The bucket count a merge table was created with; `requested` applies to a new table only.
-
-    An entry id must always hash to the same bucket, so the count is stored with the table.
-    """
-    layout = VersionedTable(f"{table_root}/_layout")
-    if layout.exists(spark):
-        return int(layout.read(spark).first()["buckets"])
-    layout.replace(spark.createDataFrame([(requested,)], "buckets int").coalesce(1))
-    return requested
-
-
-@dataclass(frozen=True)
-class EntryTable:
-    """One current row per entry_id, kept merge-on-read.
-
-    A merged batch is appended as a delta keyed by its batch id, so merging costs the batch's
-    size and merging the same batch again replaces the same delta. Readers resolve the latest
-    delivery per entry id over the base and the live deltas. `compact` folds the live deltas into
-    the base, which is partitioned by a hash bucket of entry_id, rewriting only the buckets they
-    touch. A compaction that stops after rewriting the base but before retiring its deltas leaves
-    them live; resolving the latest row makes the repeat harmless.
-    """
-
-    root: str
-
-    @property
-    def base(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/base", "bucket")
-
-    @property
-    def deltas(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/deltas", "batch")
-
-    @property
-    def retired(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/retired", "batch")
-
-    def live_batches(self, spark: SparkSession) -> list[str]:
-        appended = {k for k, path in self.deltas.current_loads(spark).items() if path}
-        return sorted(appended - set(self.retired.current_loads(spark)))
-
-    def append(self, batch: DataFrame, batch_id: str, buckets: int) -> None:
-        rows = batch.select(*[f.name for f in SRC_TIMESHEET_ENTRIES.fields])
-        keyed = rows.withColumn("bucket", entry_bucket(buckets=buckets)).withColumn("batch", F.lit(batch_id))
-        self.deltas.replace(keyed, parts=[batch_id])
-
-    def _rows(self, spark: SparkSession, live: list[str], buckets: list[int] | None = None) -> DataFrame:
-        schema = T.StructType(SRC_TIMESHEET_ENTRIES.fields + [T.StructField("bucket", T.IntegerType())])
-        parts = None if buckets is None else [str(b) for b in buckets]
-        base = self.base.read(spark, schema, parts=parts) if self.base.exists(spark) else spark.createDataFrame([], schema)
-        if not live:
-            return base
-        deltas = self.deltas.read(spark, schema, parts=live)
-        return base.unionByName(deltas)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        live = self.live_batches(spark)
-        rows = self._rows(spark, live).drop("bucket")
-        return latest_per_entry(rows) if live else rows
-
-    def compact(self, spark: SparkSession) -> None:
-        live = self.live_batches(spark)
-        if not live:
-            return
-        deltas = self.deltas.read(spark, parts=live)
-        touched = sorted(r[0] for r in deltas.select("bucket").distinct().collect())
-        merged = latest_per_entry(self._rows(spark, live, touched).drop("bucket"))
-        buckets = _table_buckets(spark, self.root, ENTRY_BUCKETS)
-        self.base.replace(merged.withColumn("bucket", entry_bucket(buckets=buckets)), parts=touched)
-        self.retired.replace(spark.createDataFrame([(b,) for b in live], "batch string"), parts=live)
-
-
-def batch_fingerprint(batch: DataFrame) -> str:
-    """A content-derived id for a batch: the same rows give the same id, in any order."""
-    columns = [f.name for f in SRC_TIMESHEET_ENTRIES.fields]
-    row = batch.agg(
-        F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("h"), F.count(F.lit(1)).alias("n")
-    ).first()
-    return f"{int(row['h'] or 0) % (2**61):019d}-{row['n']}"
-
-
-def upsert_entries(
-    batch: DataFrame,
-    table_root: str,
-    batch_id: str | None = None,
-    buckets: int = ENTRY_BUCKETS,
-    compact_every: int = COMPACT_EVERY,
-) -> None:
-    """Merge a batch of delivered entries into the table holding one current row per entry id.
-
-    Later deliveries (greater created_at) replace earlier ones; the result does not depend on
-    how deliveries are batched or ordered. `batch_id` defaults to a fingerprint of the batch's
-    content, so rerunning or restarting a batch changes nothing. After `compact_every` live
-    deltas the table is compacted. Size `buckets` for the table's expected volume when it is
-    created (a few hundred MB per bucket); it cannot change afterwards.
-    """
-    spark = batch.sparkSession
-    buckets = _table_buckets(spark, table_root, buckets)
-    table = EntryTable(table_root)
-    table.append(batch, batch_id or batch_fingerprint(batch), buckets)
-    if len(table.live_batches(spark)) >= compact_every:
-        table.compact(spark)
-
-
-def read_entries(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current entries of a table maintained by `upsert_entries`."""
-    return EntryTable(table_root).read(spark).select(
-        *[F.col(f.name).cast(f.dataType) for f in SRC_TIMESHEET_ENTRIES.fields]
-    )
-
-
-def _dims_fingerprint(employees: DataFrame, projects: DataFrame) -> tuple[int, int, int, int]:
-    """Order-independent content hash and row counts of the two dimension sources."""
-    def digest(df: DataFrame) -> tuple[int, int]:
-        row = df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.count(F.lit(1))).first()
-        return int(row[0] or 0) % (2**61), int(row[1])
-
-    e, ne = digest(employees)
-    p, np_ = digest(projects)
-    return e, ne, p, np_
-
-
-def refresh_star_fact(batch: DataFrame, batch_id: int, sources: StarSources, root: str) -> None:
-    """Apply one batch of delivered entries to the published star fact, rewriting touched months.
-
-    Received entries are kept, every delivery counted, under ``root/received`` partitioned by
-    entry month and batch; the fact under ``root/fact`` is partitioned by report_month. Months
-    the batch's approved entries fall in are recomputed from all entries received for them.
-    When the employee or project sources changed since the last refresh, every month is
-    rebuilt. A batch already applied is skipped, and a stopped batch is redone on restart
-    without doubling, since every write is keyed by month and batch.
-    """
-    spark = batch.sparkSession
-    received = VersionedTable(f"{root}/received", "part")
-    fact = VersionedTable(f"{root}/fact", "report_month")
-    done = VersionedTable(f"{root}/batches", "batch_id")
-    dims = VersionedTable(f"{root}/dims")
-    if str(batch_id) in done.current_loads(spark):
-        return
-
-    month_key = F.coalesce(month_of(F.col("entry_date")).cast("string"), F.lit("none"))
-    keyed = batch.select(*[f.name for f in SRC_TIMESHEET_ENTRIES.fields]).withColumn(
-        "part", F.concat(month_key, F.lit("@"), F.lit(str(batch_id)))
-    )
-    received.replace(keyed, parts=sorted(r[0] for r in keyed.select("part").distinct().collect()))
-
-    fingerprint = _dims_fingerprint(sources.src_employees, sources.src_projects)
-    previous = dims.read(spark).first() if dims.exists(spark) else None
-    if previous is None or tuple(previous) != fingerprint:
-        months = sorted({k.split("@")[0] for k in received.current_loads(spark)} - {"none"})
-    else:
-        approved = staging.stg_src_timesheet_entries(batch).where(F.col("entry_date").isNotNull())
-        months = sorted(r[0] for r in approved.select(month_of(F.col("entry_date")).cast("string")).distinct().collect())
-    if months:
-        parts = [k for k in received.current_loads(spark) if k.split("@")[0] in set(months)]
-        entries = received.read(spark, parts=parts).drop("part")
-        recomputed = star.star_fact(
-            star.monthly_rollup(
-                staging.stg_src_timesheet_entries(entries), staging.stg_src_employees(sources.src_employees)
-            ),
-            staging.stg_src_projects(sources.src_projects),
-        )
-        fact.replace(recomputed, parts=months)
-    dims.replace(spark.createDataFrame([fingerprint], "e bigint, ne bigint, p bigint, np bigint").coalesce(1))
-    done.replace(spark.createDataFrame([(batch_id,)], "batch_id bigint"), parts=[batch_id])
-
-
-def read_star_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Current fact of a star maintained by `refresh_star_fact`."""
-    return VersionedTable(f"{root}/fact", "report_month").read(spark, STAR_FACT_SCHEMA)
-
-
 def run_snapshot_backfill(spark: SparkSession, tables_dir: str, first: int = 201901, last: int = 202512) -> DataFrame:
     """Backfill every month from `first` to `last` into a fresh accumulating table."""
     run = fresh_dir(spark, "snapshot-backfill")
@@ -495,9 +298,6 @@ __all__ = [
     "atomic_publish",
     "build_and_test",
     "month_range",
-    "read_entries",
-    "read_star_fact",
-    "refresh_star_fact",
     "run_build_and_test",
     "run_snapshot_backfill",
     "run_snapshot_load",
@@ -506,5 +306,4 @@ __all__ = [
     "snapshot_load",
     "snapshot_months",
     "star_build",
-    "upsert_entries",
 ]

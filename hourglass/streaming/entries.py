@@ -22,7 +22,8 @@ from hourglass.functions.months import month_of
 from hourglass.operators import staging
 from hourglass.operators.checks import REQUIRED_ENTRY_COLUMNS, entries_missing_required
 from hourglass.operators.joins import point_in_time_join
-from hourglass.plans.jobs import STAR_FACT_SCHEMA, upsert_entries
+from hourglass.plans.incremental import upsert_entries
+from hourglass.plans.jobs import STAR_FACT_SCHEMA
 from hourglass.sources.schemas import SRC_TIMESHEET_ENTRIES
 from hourglass.sources.sinks import VersionedTable
 from hourglass.sources.tables import StarSources

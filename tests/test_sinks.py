@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hourglass.plans import jobs
+from hourglass.plans import incremental, jobs
 from hourglass.sources.sinks import VersionedTable, publish_table, read_table
 from hourglass.sources.tables import read_source
 from tests import fixtures
@@ -88,21 +88,21 @@ def test_backfill_equals_single_month_loads_and_resumes(spark, scratch, data_roo
 
 def test_upsert_is_idempotent_and_independent_of_batching(spark, scratch, data_root):
     entries = read_source(spark, os.path.join(data_root, "odd"), "src_timesheet_entries")
-    expected = sorted(map(tuple, jobs.latest_per_entry(entries).collect()))
+    expected = sorted(map(tuple, incremental.latest_per_entry(entries).collect()))
     one = f"{scratch}/one"
-    jobs.upsert_entries(entries, one)
-    jobs.upsert_entries(entries, one)
-    assert jobs.EntryTable(one).live_batches(spark) and len(jobs.EntryTable(one).live_batches(spark)) == 1
-    jobs.upsert_entries(entries.where("created_at < '2021-01-01'"), one)
-    assert sorted(map(tuple, jobs.read_entries(spark, one).collect())) == expected
-    jobs.EntryTable(one).compact(spark)
-    assert jobs.EntryTable(one).live_batches(spark) == []
-    assert sorted(map(tuple, jobs.read_entries(spark, one).collect())) == expected
+    incremental.upsert_entries(entries, one)
+    incremental.upsert_entries(entries, one)
+    assert incremental.EntryTable(one).live_batches(spark) and len(incremental.EntryTable(one).live_batches(spark)) == 1
+    incremental.upsert_entries(entries.where("created_at < '2021-01-01'"), one)
+    assert sorted(map(tuple, incremental.read_entries(spark, one).collect())) == expected
+    incremental.EntryTable(one).compact(spark)
+    assert incremental.EntryTable(one).live_batches(spark) == []
+    assert sorted(map(tuple, incremental.read_entries(spark, one).collect())) == expected
     halves = f"{scratch}/halves"
     late, early = entries.where("created_at >= '2023-01-01'"), entries.where("created_at < '2023-01-01'")
-    jobs.upsert_entries(late, halves, compact_every=1)
-    jobs.upsert_entries(early, halves, compact_every=1)
-    assert sorted(map(tuple, jobs.read_entries(spark, halves).collect())) == expected
+    incremental.upsert_entries(late, halves, compact_every=1)
+    incremental.upsert_entries(early, halves, compact_every=1)
+    assert sorted(map(tuple, incremental.read_entries(spark, halves).collect())) == expected
 
 
 def test_incremental_refresh_matches_a_full_build(spark, scratch):
@@ -110,13 +110,13 @@ def test_incremental_refresh_matches_a_full_build(spark, scratch):
     root = f"{scratch}/star"
     entries = sources.src_timesheet_entries
     first, second = entries.where("entry_id IN ('1', '2', '7')"), entries.where("entry_id NOT IN ('1', '2', '7')")
-    jobs.refresh_star_fact(first, 0, sources, root)
-    jobs.refresh_star_fact(second, 1, sources, root)
-    jobs.refresh_star_fact(second, 1, sources, root)
+    incremental.refresh_star_fact(first, 0, sources, root)
+    incremental.refresh_star_fact(second, 1, sources, root)
+    incremental.refresh_star_fact(second, 1, sources, root)
     from hourglass.operators.star import fct_timesheet_monthly
 
     full = sorted(map(tuple, fct_timesheet_monthly(sources).collect()))
-    assert sorted(map(tuple, jobs.read_star_fact(spark, root).collect())) == full
+    assert sorted(map(tuple, incremental.read_star_fact(spark, root).collect())) == full
 
 
 def test_star_build_publishes_dimensions_and_fact(spark, scratch, data_root):
@@ -140,11 +140,11 @@ def test_build_and_test_skips_relations_downstream_of_failures(spark, scratch, d
 def test_upsert_keeps_the_bucket_count_it_was_created_with(spark, scratch, data_root):
     entries = read_source(spark, os.path.join(data_root, "sf0.001"), "src_timesheet_entries")
     root = f"{scratch}/merge"
-    jobs.upsert_entries(entries.where("created_at < '2022-01-01'"), root, buckets=8)
-    jobs.upsert_entries(entries.where("created_at >= '2022-01-01'"), root, buckets=32)
-    jobs.EntryTable(root).compact(spark)
+    incremental.upsert_entries(entries.where("created_at < '2022-01-01'"), root, buckets=8)
+    incremental.upsert_entries(entries.where("created_at >= '2022-01-01'"), root, buckets=32)
+    incremental.EntryTable(root).compact(spark)
     parts = VersionedTable(f"{root}/base", "bucket").current_loads(spark)
     assert parts and set(parts) <= {str(b) for b in range(8)}
-    assert sorted(map(tuple, jobs.read_entries(spark, root).collect())) == sorted(
-        map(tuple, jobs.latest_per_entry(entries).collect())
+    assert sorted(map(tuple, incremental.read_entries(spark, root).collect())) == sorted(
+        map(tuple, incremental.latest_per_entry(entries).collect())
     )

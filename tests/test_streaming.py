@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from hourglass.operators import checks, staging, star
-from hourglass.plans import jobs
+from hourglass.plans import incremental
 from hourglass.streaming import entries as streams
 from tests import fixtures
 
@@ -66,7 +66,7 @@ def test_ingest_quarantines_and_keeps_latest_valid_row(spark, scratch):
         streams.read_entry_stream(spark, f"{landing}/*", 1), f"{scratch}/clean", f"{scratch}/quarantine", f"{scratch}/cp"
     )
     query.awaitTermination()
-    clean = jobs.read_entries(spark, f"{scratch}/clean")
+    clean = incremental.read_entries(spark, f"{scratch}/clean")
     assert clean.count() == 10
     assert clean.where("entry_id = '1'").first().project_id == 1
     quarantined = streams.read_quarantine(spark, f"{scratch}/quarantine").collect()
