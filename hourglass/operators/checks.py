@@ -86,7 +86,9 @@ def unique_violations(checked: Sequence[tuple[str, str, DataFrame]]) -> DataFram
     return out
 
 
-def entries_missing_required(approved_entries: DataFrame, required: Sequence[str] = REQUIRED_ENTRY_COLUMNS) -> DataFrame:
+def entries_missing_required(
+    approved_entries: DataFrame, required: Sequence[str] = REQUIRED_ENTRY_COLUMNS
+) -> DataFrame:
     """Approved entries lacking a required value, listing the NULL columns in order."""
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
     any_null = F.lit(False)
@@ -367,5 +369,9 @@ def project_source_mismatch(legacy_projects: DataFrame, star_projects: DataFrame
         differs("budget").alias("budget_differs"),
     )
     return out.where(
-        ~F.col("in_legacy") | ~F.col("in_star") | F.col("client_differs") | F.col("office_differs") | F.col("budget_differs")
+        ~F.col("in_legacy")
+        | ~F.col("in_star")
+        | F.col("client_differs")
+        | F.col("office_differs")
+        | F.col("budget_differs")
     )

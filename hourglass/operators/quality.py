@@ -177,7 +177,8 @@ def _relationship_counts(relation: str, checks: Sequence[Check], relations: Mapp
     child = relations[relation].select(*[c.column for c in checks])
     flags = []
     for i, c in enumerate(checks):
-        parent = relations[c.parent].select(F.col(c.field).alias(f"_p{i}")).where(F.col(f"_p{i}").isNotNull()).distinct()
+        key = F.col(c.field).alias(f"_p{i}")
+        parent = relations[c.parent].select(key).where(F.col(f"_p{i}").isNotNull()).distinct()
         child = child.join(parent, F.col(c.column) == F.col(f"_p{i}"), "left")
         flags.append((F.col(c.column).isNotNull() & F.col(f"_p{i}").isNull()).cast("long"))
     counts = child.agg(*[F.sum(flag).alias(f"r{i}") for i, flag in enumerate(flags)])

@@ -23,6 +23,11 @@ def _sums(*columns: str) -> list[Column]:
     return [F.sum(c).alias(c) for c in columns]
 
 
+def _side_sum(flag: Column, column: str, dtype: str) -> Column:
+    """Sum of `column` over the rows where `flag` holds, 0 when there are none."""
+    return F.coalesce(F.sum(F.when(flag, F.col(column))), F.lit(0)).cast(dtype)
+
+
 def revenue_by_client_month(fact: DataFrame) -> DataFrame:
     return fact.groupBy("client_key", "report_month").agg(
         *_sums("billable_hours", "non_billable_hours", "total_hours", "revenue_usd"),
@@ -204,8 +209,8 @@ def hours_conservation(approved_entries: DataFrame, fact: DataFrame) -> DataFram
     )
     attributed = fact.select("report_month", F.col("total_hours").alias("hours"), F.lit(True).alias("in_fact"))
     sums = entered.unionByName(attributed).groupBy("report_month").agg(
-        F.coalesce(F.sum(F.when(~F.col("in_fact"), F.col("hours"))), F.lit(0)).cast("decimal(29,2)").alias("approved_hours"),
-        F.coalesce(F.sum(F.when(F.col("in_fact"), F.col("hours"))), F.lit(0)).cast("decimal(29,2)").alias("fact_hours"),
+        _side_sum(~F.col("in_fact"), "hours", "decimal(29,2)").alias("approved_hours"),
+        _side_sum(F.col("in_fact"), "hours", "decimal(29,2)").alias("fact_hours"),
     )
     return sums.withColumn(
         "difference_hours", (F.col("fact_hours") - F.col("approved_hours")).cast("decimal(29,2)")

@@ -46,7 +46,9 @@ def entries_missing_required(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.orphan_references(
-        read_source(spark, tables_dir, "src_timesheet_entries"), _projects(spark, tables_dir), _employees(spark, tables_dir)
+        read_source(spark, tables_dir, "src_timesheet_entries"),
+        _projects(spark, tables_dir),
+        _employees(spark, tables_dir),
     )
 
 

@@ -90,7 +90,10 @@ class EntryTable:
     def _rows(self, spark: SparkSession, live: list[str], buckets: list[int] | None = None) -> DataFrame:
         schema = T.StructType(SRC_TIMESHEET_ENTRIES.fields + [T.StructField("bucket", T.IntegerType())])
         parts = None if buckets is None else [str(b) for b in buckets]
-        base = self.base.read(spark, schema, parts=parts) if self.base.exists(spark) else spark.createDataFrame([], schema)
+        if self.base.exists(spark):
+            base = self.base.read(spark, schema, parts=parts)
+        else:
+            base = spark.createDataFrame([], schema)
         if not live:
             return base
         deltas = self.deltas.read(spark, schema, parts=live)
@@ -193,7 +196,8 @@ def refresh_star_fact(batch: DataFrame, batch_id: int, sources: StarSources, roo
         months = sorted({k.split("@")[0] for k in received.current_loads(spark)} - {"none"})
     else:
         approved = staging.stg_src_timesheet_entries(batch).where(F.col("entry_date").isNotNull())
-        months = sorted(r[0] for r in approved.select(month_of(F.col("entry_date")).cast("string")).distinct().collect())
+        touched = approved.select(month_of(F.col("entry_date")).cast("string")).distinct()
+        months = sorted(r[0] for r in touched.collect())
     if months:
         parts = [k for k in received.current_loads(spark) if k.split("@")[0] in set(months)]
         entries = received.read(spark, parts=parts).drop("part")

@@ -61,7 +61,9 @@ def published_root(spark: SparkSession) -> str:
 # Snapshot -------------------------------------------------------------------------------------------
 
 
-def snapshot_build(spark: SparkSession, tables_dir: str, month: int = DEFAULT_SNAPSHOT_MONTH, root: str | None = None) -> DataFrame:
+def snapshot_build(
+    spark: SparkSession, tables_dir: str, month: int = DEFAULT_SNAPSHOT_MONTH, root: str | None = None
+) -> DataFrame:
     """Stage the legacy sources as views and publish the snapshot for `month` as a whole table.
 
     The published table holds `month` only; the previous version stays readable until readers

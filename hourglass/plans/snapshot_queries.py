@@ -71,7 +71,9 @@ def lookback_anchor_differences(
     return snapshot.lookback_anchor_differences(read_source(spark, tables_dir, "projects"), month, as_of)
 
 
-def snapshot_star_reconciliation(spark: SparkSession, tables_dir: str, month: int = DEFAULT_SNAPSHOT_MONTH) -> DataFrame:
+def snapshot_star_reconciliation(
+    spark: SparkSession, tables_dir: str, month: int = DEFAULT_SNAPSHOT_MONTH
+) -> DataFrame:
     validate_month(month)
     star_in = star_sources(spark, tables_dir)
     return reports.snapshot_star_reconciliation(

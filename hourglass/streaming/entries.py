@@ -56,8 +56,18 @@ def read_entry_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_persisted(handler))
+def _run(
+    stream: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    mode: str,
+    available_now: bool,
+) -> StreamingQuery:
+    writer = (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_persisted(handler))
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -111,7 +121,9 @@ def _persisted(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame
 # Ingest -------------------------------------------------------------------------------------------
 
 
-def ingest_entries(stream: DataFrame, clean_root: str, quarantine_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def ingest_entries(
+    stream: DataFrame, clean_root: str, quarantine_root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Quarantine entries missing a required value and upsert the rest by entry_id.
 
     Quarantined rows keep all ten columns plus the list of missing columns, partitioned by
@@ -133,14 +145,17 @@ def ingest_entries(stream: DataFrame, clean_root: str, quarantine_root: str, che
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
     table = VersionedTable(quarantine_root, "batch_id")
-    schema = T.StructType(SRC_TIMESHEET_ENTRIES.fields + [T.StructField("missing_columns", T.ArrayType(T.StringType()))])
+    missing = T.StructField("missing_columns", T.ArrayType(T.StringType()))
+    schema = T.StructType(SRC_TIMESHEET_ENTRIES.fields + [missing])
     return table.read(spark, schema)
 
 
 # Star fact ----------------------------------------------------------------------------------------
 
 
-def maintain_star_fact(stream: DataFrame, sources: StarSources, fact_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def maintain_star_fact(
+    stream: DataFrame, sources: StarSources, fact_root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Keep the star fact current from the entry stream.
 
     Approved entries join the static employee versions (a stream-static join) and aggregate
@@ -150,7 +165,9 @@ def maintain_star_fact(stream: DataFrame, sources: StarSources, fact_root: str,
     """
     versions = staging.stg_src_employees(sources.src_employees)
     projects = staging.stg_src_projects(sources.src_projects).select(
-        F.col("project_id").alias("project_key"), F.col("client_id").alias("client_key"), F.col("office_id").alias("office_key")
+        F.col("project_id").alias("project_key"),
+        F.col("client_id").alias("client_key"),
+        F.col("office_id").alias("office_key"),
     )
     approved = staging.stg_src_timesheet_entries(stream).select(
         "project_id", "employee_id", "entry_date", "hours", "is_billable", "hourly_rate_usd"
@@ -203,7 +220,10 @@ def daily_hours_alerts(
         updated = updated.select("employee_id", "entry_date", F.col("total_daily_hours").cast("decimal(19,2)"))
         spark = updated.sparkSession
         parts = sorted(r[0] for r in updated.select(_month_part("entry_date")).distinct().collect())
-        before = over.read(spark, DAY_TOTALS_SCHEMA, parts=parts) if over.exists(spark) else spark.createDataFrame([], DAY_TOTALS_SCHEMA)
+        if over.exists(spark):
+            before = over.read(spark, DAY_TOTALS_SCHEMA, parts=parts)
+        else:
+            before = spark.createDataFrame([], DAY_TOTALS_SCHEMA)
         now_over = updated.where(F.col("total_daily_hours") > limit)
         first_time = now_over.join(before, _null_safe_match(now_over, before, keys), "left_anti")
         alerts.replace(first_time.withColumn("batch_id", F.lit(batch_id)), parts=[batch_id])
@@ -225,7 +245,9 @@ def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
 # Late entries ---------------------------------------------------------------------------------------
 
 
-def late_entry_months(stream: DataFrame, months_root: str, signals_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def late_entry_months(
+    stream: DataFrame, months_root: str, signals_root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Track, per work month, approved entries created after the month ended.
 
     The table holds one row per month with a late entry; a signal row is logged when a month
@@ -276,9 +298,10 @@ def entry_check_counts(
 ) -> list[StreamingQuery]:
     """Running data-quality counts over the entry stream; read them with `read_entry_checks`.
 
-    Three queries share the stream, each writing its own table: additive per-batch counts (rows, approved, missing
-    required values, unknown project or employee, via stream-static anti joins), new distinct
-    entry ids (deduplicated in the state store), and the employee-days over 24 hours.
+    Three queries share the stream, each writing its own table: additive counts per micro-batch
+    (rows, approved rows, approved rows missing a required value, rows naming an unknown project
+    or employee) in one aggregation, the number of new distinct entry ids (deduplicated in the
+    state store), and the employee-days over 24 hours.
     """
     additive_counts = VersionedTable(f"{root}/counts_additive", "part")
     distinct_counts = VersionedTable(f"{root}/counts_distinct", "part")
@@ -286,24 +309,34 @@ def entry_check_counts(
     employee_ids = sources.src_employees.select(F.col("employee_id").alias("_eid")).distinct()
 
     def additive(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        approved = staging.stg_src_timesheet_entries(batch)
-        unknown_project = batch.where(F.col("project_id").isNotNull()).join(
-            project_ids, F.col("project_id") == F.col("_pid"), "left_anti"
+        approved = F.coalesce(F.col("is_approved"), F.lit(False))
+        missing = F.lit(False)
+        for c in REQUIRED_ENTRY_COLUMNS:
+            missing = missing | F.col(c).isNull()
+        flagged = (
+            batch.join(project_ids, F.col("project_id") == F.col("_pid"), "left")
+            .join(employee_ids, F.col("employee_id") == F.col("_eid"), "left")
+            .select(
+                approved.alias("approved"),
+                (approved & missing).alias("missing_required"),
+                (F.col("project_id").isNotNull() & F.col("_pid").isNull()).alias("unknown_project"),
+                (F.col("employee_id").isNotNull() & F.col("_eid").isNull()).alias("unknown_employee"),
+            )
         )
-        unknown_employee = batch.where(F.col("employee_id").isNotNull()).join(
-            employee_ids, F.col("employee_id") == F.col("_eid"), "left_anti"
+        names = ("approved", "missing_required", "unknown_project", "unknown_employee")
+        counts = flagged.agg(
+            F.count(F.lit(1)).alias("rows"), *[F.sum(F.col(n).cast("long")).alias(n) for n in names]
         )
-        values = {
-            "rows": batch.count(),
-            "approved_rows": approved.count(),
-            "missing_required": entries_missing_required(approved).count(),
-            "unknown_project": unknown_project.count(),
-            "unknown_employee": unknown_employee.count(),
-        }
         part = f"additive-{batch_id}"
-        rows = [(name, n, part) for name, n in values.items()]
-        additive_counts.replace(spark.createDataFrame(rows, "check_name string, n bigint, part string"), parts=[part])
+        labels = {"rows": "rows", "approved": "approved_rows"} | {n: n for n in names[1:]}
+        cells = [
+            F.struct(F.lit(label).alias("check_name"), F.coalesce(F.col(c), F.lit(0)).alias("n"))
+            for c, label in labels.items()
+        ]
+        rows = counts.select(F.explode(F.array(*cells)).alias("c")).select(
+            "c.check_name", F.col("c.n").cast("bigint").alias("n"), F.lit(part).alias("part")
+        )
+        additive_counts.replace(rows, parts=[part])
 
     def distinct_ids(new_ids: DataFrame, batch_id: int) -> None:
         part = f"distinct-{batch_id}"
@@ -312,32 +345,31 @@ def entry_check_counts(
         )
         distinct_counts.replace(row, parts=[part])
 
-    queries = [
+    new_ids = stream.select("entry_id").dropDuplicates(["entry_id"])
+    return [
         _run(stream, additive, f"{root}/checkpoints/additive", "append", available_now),
-        _run(stream.select("entry_id").dropDuplicates(["entry_id"]), distinct_ids, f"{root}/checkpoints/distinct", "append", available_now),
-        daily_hours_alerts(stream, f"{root}/days_over", f"{root}/alerts", f"{root}/checkpoints/days", available_now=available_now),
+        _run(new_ids, distinct_ids, f"{root}/checkpoints/distinct", "append", available_now),
+        daily_hours_alerts(
+            stream, f"{root}/days_over", f"{root}/alerts", f"{root}/checkpoints/days", available_now=available_now
+        ),
     ]
-    return queries
 
 
 def read_entry_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Final counts, one row per check, zeros included."""
+    """Final counts, one row per check, zeros included.
+
+    The tables are summed with Spark; only the seven resulting numbers reach the driver.
+    """
     schema = T.StructType([T.StructField("check_name", T.StringType()), T.StructField("n", T.LongType())])
     counts = VersionedTable(f"{root}/counts_additive", "part").read(spark, schema).unionByName(
         VersionedTable(f"{root}/counts_distinct", "part").read(spark, schema)
     )
-    totals = counts.groupBy("check_name").agg(F.sum("n").alias("n"))
-    over = read_days_over(spark, f"{root}/days_over") if VersionedTable(f"{root}/days_over", "part").exists(spark) else None
-    over_count = over.agg(F.count(F.lit(1)).alias("n")).select(F.lit("days_over_24").alias("check_name"), "n") if over is not None else spark.createDataFrame([("days_over_24", 0)], "check_name string, n bigint")
-    pivot = totals.unionByName(over_count)
-    names = spark.createDataFrame([(n,) for n in CHECK_NAMES], "check_name string")
-    wide = pivot.groupBy().pivot("check_name").agg(F.first("n"))
-    failures = {
-        name: F.coalesce(F.col(name), F.lit(0)) if name in wide.columns else F.lit(0)
-        for name in ("rows", "approved_rows", "missing_required", "unknown_project", "unknown_employee", "days_over_24", "distinct_entry_ids")
-    }
-    failures["repeated_entry_id"] = failures["rows"] - failures["distinct_entry_ids"]
-    stacked = wide.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), failures[n].cast("bigint").alias("failures")) for n in CHECK_NAMES])).alias("c")
-    ).select("c.*")
-    return names.join(stacked, "check_name", "left").select("check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+    if VersionedTable(f"{root}/days_over", "part").exists(spark):
+        over = read_days_over(spark, f"{root}/days_over").select(
+            F.lit("days_over_24").alias("check_name"), F.lit(1).cast("long").alias("n")
+        )
+        counts = counts.unionByName(over)
+    totals = {r.check_name: r.n for r in counts.groupBy("check_name").agg(F.sum("n").alias("n")).collect()}
+    totals["repeated_entry_id"] = totals.get("rows", 0) - totals.get("distinct_entry_ids", 0)
+    rows = [(name, int(totals.get(name) or 0)) for name in CHECK_NAMES]
+    return spark.createDataFrame(rows, "check_name string, failures bigint")
