@@ -58,14 +58,16 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Compute `df` once into a Parquet table in the shared work folder and read it back.
 
     For a relation that several later queries read: they scan the written copy instead of
     recomputing it, and a lost executor re-reads the copy instead of replaying the whole plan.
+    Unlike an RDD checkpoint, the write runs the plan once and stores it columnar.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
