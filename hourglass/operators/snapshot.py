@@ -2,7 +2,7 @@
 
 The month is an integer ``YYYYMM`` validated before planning. Projects are in scope when active,
 on hold, or closed within a three-month lookback. The lookback is anchored either at the first day
-of the snapshot month (the rebuilt pipeline) or at the run time (the original loading procedure);
+of the snapshot month (the monthly build) or at the run time (the legacy loading job);
 `ProjectScope` captures both.
 """
 

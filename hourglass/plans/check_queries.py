@@ -116,7 +116,7 @@ def quality_report(spark: SparkSession, tables_dir: str, month: int = DEFAULT_SN
     return quality.quality_report(relations)
 
 
-# Reference SQL ------------------------------------------------------------------------------------
+# Expected results in SQL ------------------------------------------------------------------------------------
 
 _VERSIONS_SQL = """
 versions AS (

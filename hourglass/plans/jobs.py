@@ -82,7 +82,7 @@ def snapshot_load(
 ) -> DataFrame:
     """Replace month `month` of an accumulating snapshot table; other months stay.
 
-    The project lookback counts back from `as_of` (default: now), like the original procedure.
+    The project lookback counts back from `as_of` (default: now), as the legacy loading job does.
     The month is cleared even when no rows qualify. Returns the target's rows for the month.
     """
     validate_month(month)

@@ -42,7 +42,7 @@ def int_active_projects(spark: SparkSession, tables_dir: str, month: int = DEFAU
 
 
 def active_projects_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Project scope of the original procedure; `as_of` defaults to the moment the job runs."""
+    """Project scope of the legacy loading job; `as_of` defaults to the moment the job runs."""
     return snapshot.active_projects_as_of(_projects(spark, tables_dir), as_of)
 
 
@@ -84,7 +84,7 @@ def snapshot_star_reconciliation(
     )
 
 
-# Reference SQL (snapshot month 202410: 2024-10-01 to 2024-10-31, lookback from 2024-07-01) ------
+# Expected results in SQL (snapshot month 202410: 2024-10-01 to 2024-10-31, lookback from 2024-07-01) ------
 
 STG_PROJECTS_SQL = """
 SELECT projectid AS project_id, projectcode AS project_code, projectname AS project_name,

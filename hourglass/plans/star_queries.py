@@ -142,7 +142,7 @@ def approx_daily_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return sketches.approx_daily_hours_quantiles(_approved(spark, tables_dir))
 
 
-# Reference SQL --------------------------------------------------------------------------------------
+# Expected results in SQL --------------------------------------------------------------------------------------
 
 FCT_TIMESHEET_MONTHLY_SQL = """
 WITH versions AS (

@@ -1,4 +1,7 @@
-"""Each check fails on input built to break it, and the report agrees with the checks one by one."""
+"""Each check fails on input built to break it, and the report agrees with the checks one by one.
+
+The small tables built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same bag of rows as DuckDB over the same tables."""
+"""Every query with an SQL statement of its expected result matches DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -14,6 +14,6 @@ CASES = [(module, name) for module in (star_queries, snapshot_queries, check_que
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[name for _, name in CASES])
-def test_matches_reference_sql(spark, data_root, folder, module, name):
+def test_matches_expected_sql(spark, data_root, folder, module, name):
     tables = os.path.join(data_root, folder)
     assert_same_bag(getattr(module, name)(spark, tables), tables, module.SQL[name])

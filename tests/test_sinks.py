@@ -1,4 +1,7 @@
-"""Publishing semantics: atomic versions, month replacement, merges and resumable backfills."""
+"""Publishing semantics: atomic versions, month replacement, merges and resumable backfills.
+
+Small tables built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
