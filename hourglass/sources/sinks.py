@@ -44,18 +44,17 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and streaming checkpoints.
 
     Taken from the session's ``spark.checkpoint.dir``. Only a local-mode session without one
-    (tests, a laptop) gets a fresh temporary folder, which is then set as its checkpoint folder;
-    a cluster session without one is an error, since executors cannot share a local folder.
+    (tests, a laptop) gets a fresh temporary folder as its checkpoint folder, which later calls
+    then return; a cluster session without one is an error, since executors cannot share a
+    local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="hourglass-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hourglass-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
