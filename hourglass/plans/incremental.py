@@ -166,7 +166,42 @@ def _dims_fingerprint(employees: DataFrame, projects: DataFrame) -> tuple[int, i
     return e, ne, p, np_
 
 
-def refresh_star_fact(batch: DataFrame, batch_id: int, sources: StarSources, root: str) -> None:
+RECEIVED_COMPACT_AFTER = 16
+
+
+def _month_key() -> F.Column:
+    return F.coalesce(month_of(F.col("entry_date")).cast("string"), F.lit("none"))
+
+
+def compact_received(spark: SparkSession, root: str, min_batches: int = RECEIVED_COMPACT_AFTER) -> None:
+    """Fold each month's received batch partitions into one once it has `min_batches` of them.
+
+    The combined partition and the retirement of the ones it replaces are committed in one
+    manifest append, so readers and a restarted refresh see either the old partitions or the
+    new one, never both or neither.
+    """
+    received = VersionedTable(f"{root}/received", "part")
+    by_month: dict[str, list[str]] = {}
+    for key, path in received.current_loads(spark).items():
+        if path:
+            by_month.setdefault(key.split("@")[0], []).append(key)
+    targets = {month: keys for month, keys in by_month.items() if len(keys) >= min_batches}
+    if not targets:
+        return
+    old_keys = [k for keys in targets.values() for k in keys]
+    tag = f"@c{received.next_seq(spark)}"
+    rows = received.read(spark, parts=old_keys).withColumn("part", F.concat(_month_key(), F.lit(tag)))
+    entries = received.write_load(rows, parts=[f"{month}{tag}" for month in targets])
+    received.commit(spark, entries + [(k, None) for k in old_keys])
+
+
+def refresh_star_fact(
+    batch: DataFrame,
+    batch_id: int,
+    sources: StarSources,
+    root: str,
+    compact_after: int = RECEIVED_COMPACT_AFTER,
+) -> None:
     """Apply one batch of delivered entries to the published star fact, rewriting touched months.
 
     Received entries are kept, every delivery counted, under ``root/received`` partitioned by
@@ -174,7 +209,8 @@ def refresh_star_fact(batch: DataFrame, batch_id: int, sources: StarSources, roo
     the batch's approved entries fall in are recomputed from all entries received for them.
     When the employee or project sources changed since the last refresh, every month is
     rebuilt. A batch already applied is skipped, and a stopped batch is redone on restart
-    without doubling, since every write is keyed by month and batch.
+    without doubling, since every write is keyed by month and batch. A month's received
+    partitions are compacted once `compact_after` batches have added to it.
     """
     spark = batch.sparkSession
     received = VersionedTable(f"{root}/received", "part")
@@ -184,9 +220,8 @@ def refresh_star_fact(batch: DataFrame, batch_id: int, sources: StarSources, roo
     if str(batch_id) in done.current_loads(spark):
         return
 
-    month_key = F.coalesce(month_of(F.col("entry_date")).cast("string"), F.lit("none"))
     keyed = batch.select(*[f.name for f in SRC_TIMESHEET_ENTRIES.fields]).withColumn(
-        "part", F.concat(month_key, F.lit("@"), F.lit(str(batch_id)))
+        "part", F.concat(_month_key(), F.lit("@"), F.lit(str(batch_id)))
     )
     received.replace(keyed, parts=sorted(r[0] for r in keyed.select("part").distinct().collect()))
 
@@ -210,6 +245,7 @@ def refresh_star_fact(batch: DataFrame, batch_id: int, sources: StarSources, roo
         fact.replace(recomputed, parts=months)
     dims.replace(spark.createDataFrame([fingerprint], "e bigint, ne bigint, p bigint, np bigint").coalesce(1))
     done.replace(spark.createDataFrame([(batch_id,)], "batch_id bigint"), parts=[batch_id])
+    compact_received(spark, root, compact_after)
 
 
 def read_star_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -151,3 +151,18 @@ def test_upsert_keeps_the_bucket_count_it_was_created_with(spark, scratch, data_
     assert sorted(map(tuple, incremental.read_entries(spark, root).collect())) == sorted(
         map(tuple, incremental.latest_per_entry(entries).collect())
     )
+
+
+def test_refresh_with_compaction_matches_a_full_build(spark, scratch):
+    from hourglass.operators.star import fct_timesheet_monthly
+
+    sources = fixtures.star_sources(spark)
+    root = f"{scratch}/star"
+    for i, entry_id in enumerate(["1", "2", "3", "4", "5", "7", "8", "9", "10", "6"]):
+        batch = sources.src_timesheet_entries.where(f"entry_id = '{entry_id}'")
+        incremental.refresh_star_fact(batch, i, sources, root, compact_after=2)
+    received = VersionedTable(f"{root}/received", "part").current_loads(spark)
+    live = [k for k, path in received.items() if path]
+    assert all("@c" in k for k in live if k.startswith("2024-10"))
+    full = sorted(map(tuple, fct_timesheet_monthly(sources).collect()))
+    assert sorted(map(tuple, incremental.read_star_fact(spark, root).collect())) == full
