@@ -142,6 +142,45 @@ def budget_spread_by_duration(projects: DataFrame) -> DataFrame:
     )
 
 
+def budget_burn_against_plan(fact: DataFrame, projects: DataFrame) -> DataFrame:
+    """Cumulative billable revenue per project and month against the budget planned so far.
+
+    The plan spreads the latest extract's budget evenly over the project's duration (see
+    `budget_spread_by_duration`); by a given month it has released one monthly share per month
+    from the start month on, at most the whole budget. `ahead_of_plan` is true when revenue to
+    date exceeds the released budget; it is NULL when the project has no usable duration.
+    """
+    monthly = fact.groupBy("project_key", "report_month").agg(
+        F.sum(F.coalesce(F.col("revenue_usd"), F.lit(0))).alias("revenue_usd")
+    )
+    running = Window.partitionBy("project_key").orderBy("report_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    plan = budget_spread_by_duration(projects).join(
+        latest_extract(projects, "start_date"), "project_id"
+    ).select(
+        F.col("project_id").alias("project_key"), "start_date", "duration_months", "monthly_budget_usd"
+    )
+    elapsed = (
+        (F.year("report_month") * 12 + F.month("report_month"))
+        - (F.year("start_date") * 12 + F.month("start_date"))
+        + 1
+    )
+    released = F.least(F.greatest(elapsed, F.lit(0)), F.col("duration_months"))
+    planned = (F.col("monthly_budget_usd") * released).cast("decimal(38,6)")
+    return (
+        monthly.withColumn("cumulative_revenue_usd", F.sum("revenue_usd").over(running))
+        .join(plan, "project_key", "inner")
+        .select(
+            "project_key",
+            "report_month",
+            F.col("cumulative_revenue_usd").cast("decimal(38,4)").alias("cumulative_revenue_usd"),
+            planned.alias("planned_budget_usd"),
+            (F.col("cumulative_revenue_usd") > planned).alias("ahead_of_plan"),
+        )
+    )
+
+
 def project_month_totals(fact: DataFrame) -> DataFrame:
     return fact.groupBy("project_key", "report_month").agg(
         F.countDistinct("employee_key").alias("employee_versions"),

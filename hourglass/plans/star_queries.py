@@ -104,6 +104,10 @@ def project_budget_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.project_budget_burn(_fact(spark, tables_dir), _projects(spark, tables_dir))
 
 
+def budget_burn_against_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.budget_burn_against_plan(_fact(spark, tables_dir), _projects(spark, tables_dir))
+
+
 def budget_spread_by_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.budget_spread_by_duration(_projects(spark, tables_dir))
 
@@ -307,6 +311,24 @@ SELECT project_id, end_date, duration_months,
 FROM d
 """
 
+BUDGET_BURN_AGAINST_PLAN_SQL = _WITH_FACT + f""", spread AS ({BUDGET_SPREAD_BY_DURATION_SQL}),
+{_LATEST_PROJECT_SQL},
+monthly AS (
+    SELECT project_key, report_month, SUM(COALESCE(revenue_usd, 0)) AS revenue_usd FROM fact GROUP BY 1, 2
+), burn AS (
+    SELECT m.project_key, m.report_month,
+           SUM(m.revenue_usd) OVER (PARTITION BY m.project_key ORDER BY m.report_month
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue_usd,
+           CAST(s.monthly_budget_usd * least(greatest(
+               (year(m.report_month) * 12 + month(m.report_month)) - (year(l.start_date) * 12 + month(l.start_date)) + 1,
+               0), s.duration_months) AS DECIMAL(38,6)) AS planned_budget_usd
+    FROM monthly m JOIN spread s ON s.project_id = m.project_key JOIN latest l ON l.project_id = m.project_key
+)
+SELECT project_key, report_month, cumulative_revenue_usd, planned_budget_usd,
+       cumulative_revenue_usd > planned_budget_usd AS ahead_of_plan
+FROM burn
+"""
+
 PROJECT_MONTH_TOTALS_SQL = _WITH_FACT + """
 SELECT project_key, report_month, COUNT(DISTINCT employee_key) AS employee_versions,
        SUM(billable_hours) AS billable_hours, SUM(non_billable_hours) AS non_billable_hours,
@@ -427,4 +449,5 @@ SQL: dict[str, str] = {
     "hours_conservation": HOURS_CONSERVATION_SQL,
     "headcount_by_month": HEADCOUNT_BY_MONTH_SQL,
     "conservation_breakdown": CONSERVATION_BREAKDOWN_SQL,
+    "budget_burn_against_plan": BUDGET_BURN_AGAINST_PLAN_SQL,
 }
