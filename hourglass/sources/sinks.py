@@ -81,6 +81,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def _write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder; a partitioned write is first rebalanced on its partition
+    columns, so adaptive execution sizes the write tasks (splitting a large partition) instead of
+    every task writing a small file into every partition."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -155,7 +158,7 @@ class VersionedTable:
             return [(WHOLE_TABLE, load_path)]
         key = F.col(self.part_column).cast("string")
         staged = df.withColumn("_part", key)
-        _write_parquet(staged, load_path, ["_part"])
+        _write_parquet(staged.hint("rebalance", "_part"), load_path, ["_part"])
         present = _written_parts(df.sparkSession, load_path, staged.schema)
         if None in present:
             raise ValueError(f"{self.part_column} must not be NULL in a partitioned load")
@@ -218,7 +221,7 @@ def publish_table(
     table = VersionedTable(root)
     if partition_by:
         load_path = f"{root}/load-{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        _write_parquet(df.repartition(*partition_by), load_path, partition_by)
+        _write_parquet(df.hint("rebalance", *partition_by), load_path, partition_by)
         table.commit(spark, [(WHOLE_TABLE, load_path)])
     else:
         table.replace(df)
