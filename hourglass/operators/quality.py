@@ -27,7 +27,7 @@ class Check:
     field: str | None = None
 
 
-def _checks() -> tuple[Check, ...]:
+def _declared_checks() -> tuple[Check, ...]:
     unique_columns = [
         ("stg_projects", "project_id"),
         ("stg_employees", "employee_id"),
@@ -69,7 +69,7 @@ def _checks() -> tuple[Check, ...]:
     return tuple(checks)
 
 
-CHECKS: tuple[Check, ...] = _checks()
+CHECKS: tuple[Check, ...] = _declared_checks()
 
 # Relations each relation reads, directly or through ephemeral intermediates.
 UPSTREAM: dict[str, tuple[str, ...]] = {

@@ -14,7 +14,8 @@ from hourglass.functions.months import DEFAULT_SNAPSHOT_MONTH
 from hourglass.operators import checks, quality
 from hourglass.plans import snapshot_queries
 from hourglass.plans.relations import all_relations
-from hourglass.plans.star_queries import FCT_TIMESHEET_MONTHLY_SQL, _approved, _employees, _fact, _projects
+from hourglass.plans.inputs import approved_entries, employee_versions, star_fact, star_projects
+from hourglass.plans.star_queries import FCT_TIMESHEET_MONTHLY_SQL
 from hourglass.sources.sinks import materialize
 from hourglass.sources.tables import read_source
 
@@ -41,39 +42,39 @@ def unique_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entries_missing_required(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.entries_missing_required(_approved(spark, tables_dir))
+    return checks.entries_missing_required(approved_entries(spark, tables_dir))
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.orphan_references(
         read_source(spark, tables_dir, "src_timesheet_entries"),
-        _projects(spark, tables_dir),
-        _employees(spark, tables_dir),
+        star_projects(spark, tables_dir),
+        employee_versions(spark, tables_dir),
     )
 
 
 def daily_hours_over_24(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.daily_hours_over(_approved(spark, tables_dir))
+    return checks.daily_hours_over(approved_entries(spark, tables_dir))
 
 
 def fact_grain_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.fact_grain_duplicates(_fact(spark, tables_dir))
+    return checks.fact_grain_duplicates(star_fact(spark, tables_dir))
 
 
 def version_chain_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.version_chain_breaks(_employees(spark, tables_dir))
+    return checks.version_chain_breaks(employee_versions(spark, tables_dir))
 
 
 def entries_without_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.entries_without_version(_approved(spark, tables_dir), _employees(spark, tables_dir))
+    return checks.entries_without_version(approved_entries(spark, tables_dir), employee_versions(spark, tables_dir))
 
 
 def entries_with_multiple_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.entries_with_multiple_versions(_approved(spark, tables_dir), _employees(spark, tables_dir))
+    return checks.entries_with_multiple_versions(approved_entries(spark, tables_dir), employee_versions(spark, tables_dir))
 
 
 def entry_version_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.entry_version_matches(_approved(spark, tables_dir), _employees(spark, tables_dir))
+    return checks.entry_version_matches(approved_entries(spark, tables_dir), employee_versions(spark, tables_dir))
 
 
 def legacy_flag_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def entry_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_entries_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.late_entries_by_month(_approved(spark, tables_dir))
+    return checks.late_entries_by_month(approved_entries(spark, tables_dir))
 
 
 def pending_approval_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,19 +94,19 @@ def pending_approval_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roles_on_date(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_LOOKUP_DAY) -> DataFrame:
-    return checks.roles_on_date(_employees(spark, tables_dir), day)
+    return checks.roles_on_date(employee_versions(spark, tables_dir), day)
 
 
 def current_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.current_version_conflicts(_employees(spark, tables_dir))
+    return checks.current_version_conflicts(employee_versions(spark, tables_dir))
 
 
 def project_extract_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.project_extract_conflicts(_projects(spark, tables_dir))
+    return checks.project_extract_conflicts(star_projects(spark, tables_dir))
 
 
 def project_source_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.project_source_mismatch(read_source(spark, tables_dir, "projects"), _projects(spark, tables_dir))
+    return checks.project_source_mismatch(read_source(spark, tables_dir, "projects"), star_projects(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str, month: int = DEFAULT_SNAPSHOT_MONTH) -> DataFrame:

@@ -13,38 +13,23 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.months import calendar_columns, dim_date as calendar, month_of
 from hourglass.operators import reports, sketches, staging, star
-from hourglass.sources.tables import read_source, star_sources
-
-
-def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.fct_timesheet_monthly(star_sources(spark, tables_dir))
-
-
-def _approved(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.stg_src_timesheet_entries(read_source(spark, tables_dir, "src_timesheet_entries"))
-
-
-def _employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_source(spark, tables_dir, "src_employees")
-
-
-def _projects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_source(spark, tables_dir, "src_projects")
+from hourglass.plans.inputs import approved_entries, employee_versions, star_fact, star_projects
+from hourglass.sources.tables import read_source
 
 
 # Staging and dimensions -------------------------------------------------------------------------
 
 
 def stg_src_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.stg_src_projects(_projects(spark, tables_dir))
+    return staging.stg_src_projects(star_projects(spark, tables_dir))
 
 
 def stg_src_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.stg_src_employees(_employees(spark, tables_dir))
+    return staging.stg_src_employees(employee_versions(spark, tables_dir))
 
 
 def stg_src_timesheet_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _approved(spark, tables_dir)
+    return approved_entries(spark, tables_dir)
 
 
 def dim_project(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +49,7 @@ def dim_office(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fct_timesheet_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fact(spark, tables_dir)
+    return star_fact(spark, tables_dir)
 
 
 def data_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,69 +66,69 @@ def data_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_client_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_client_month(_fact(spark, tables_dir))
+    return reports.revenue_by_client_month(star_fact(spark, tables_dir))
 
 
 def hours_by_office_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hours_by_office_quarter(_fact(spark, tables_dir), calendar(spark))
+    return reports.hours_by_office_quarter(star_fact(spark, tables_dir), calendar(spark))
 
 
 def hours_by_role_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hours_by_role_month(_fact(spark, tables_dir), dim_employee(spark, tables_dir))
+    return reports.hours_by_role_month(star_fact(spark, tables_dir), dim_employee(spark, tables_dir))
 
 
 def manager_portfolio_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.manager_portfolio_month(_fact(spark, tables_dir), _projects(spark, tables_dir))
+    return reports.manager_portfolio_month(star_fact(spark, tables_dir), star_projects(spark, tables_dir))
 
 
 def billable_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.billable_utilization(_fact(spark, tables_dir), _employees(spark, tables_dir))
+    return reports.billable_utilization(star_fact(spark, tables_dir), employee_versions(spark, tables_dir))
 
 
 def project_budget_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.project_budget_burn(_fact(spark, tables_dir), _projects(spark, tables_dir))
+    return reports.project_budget_burn(star_fact(spark, tables_dir), star_projects(spark, tables_dir))
 
 
 def budget_burn_against_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.budget_burn_against_plan(_fact(spark, tables_dir), _projects(spark, tables_dir))
+    return reports.budget_burn_against_plan(star_fact(spark, tables_dir), star_projects(spark, tables_dir))
 
 
 def budget_spread_by_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.budget_spread_by_duration(_projects(spark, tables_dir))
+    return reports.budget_spread_by_duration(star_projects(spark, tables_dir))
 
 
 def project_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.project_month_totals(_fact(spark, tables_dir))
+    return reports.project_month_totals(star_fact(spark, tables_dir))
 
 
 def top_projects_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_projects_by_month(_fact(spark, tables_dir))
+    return reports.top_projects_by_month(star_fact(spark, tables_dir))
 
 
 def role_attribution_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.role_attribution_shift(_fact(spark, tables_dir), _employees(spark, tables_dir))
+    return reports.role_attribution_shift(star_fact(spark, tables_dir), employee_versions(spark, tables_dir))
 
 
 def hours_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hours_conservation(_approved(spark, tables_dir), _fact(spark, tables_dir))
+    return reports.hours_conservation(approved_entries(spark, tables_dir), star_fact(spark, tables_dir))
 
 
 def conservation_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.conservation_breakdown(
-        _approved(spark, tables_dir), _employees(spark, tables_dir), _projects(spark, tables_dir)
+        approved_entries(spark, tables_dir), employee_versions(spark, tables_dir), star_projects(spark, tables_dir)
     )
 
 
 def headcount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.headcount_by_month(_employees(spark, tables_dir))
+    return reports.headcount_by_month(employee_versions(spark, tables_dir))
 
 
 def approx_distinct_employees_by_project_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_employees_by_project_month(_approved(spark, tables_dir))
+    return sketches.approx_distinct_employees_by_project_month(approved_entries(spark, tables_dir))
 
 
 def approx_daily_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_daily_hours_quantiles(_approved(spark, tables_dir))
+    return sketches.approx_daily_hours_quantiles(approved_entries(spark, tables_dir))
 
 
 # Expected results in SQL --------------------------------------------------------------------------------------

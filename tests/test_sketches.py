@@ -7,14 +7,14 @@ import os
 from pyspark.sql import functions as F
 
 from hourglass.functions.months import month_of
-from hourglass.plans import star_queries
+from hourglass.plans import inputs, star_queries
 
 
 def test_distinct_employees_within_error(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     approx = star_queries.approx_distinct_employees_by_project_month(spark, tables)
     exact = (
-        star_queries._approved(spark, tables)
+        inputs.approved_entries(spark, tables)
         .where(F.col("entry_date").isNotNull())
         .groupBy("project_id", month_of(F.col("entry_date")).alias("entry_month"))
         .agg(F.countDistinct("employee_id").alias("exact"))
@@ -31,7 +31,7 @@ def test_daily_quantiles_within_rank_error(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     approx = {r.entry_month: r for r in star_queries.approx_daily_hours_quantiles(spark, tables).collect()}
     days = (
-        star_queries._approved(spark, tables)
+        inputs.approved_entries(spark, tables)
         .where(F.col("entry_date").isNotNull())
         .groupBy("employee_id", "entry_date")
         .agg(F.sum("hours").alias("h"))
