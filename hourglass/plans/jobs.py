@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,6 +143,10 @@ def snapshot_months(sources: LegacySources, months: Sequence[int]) -> DataFrame:
     )
 
 
+# Month commits of a backfill published at once; each is a one-row write.
+COMMIT_THREADS = 8
+
+
 def month_range(first: int, last: int) -> list[int]:
     """All ``YYYYMM`` months from `first` to `last`, both included."""
     start, _ = month_bounds(first)
@@ -157,9 +162,10 @@ def snapshot_backfill(sources: LegacySources, months: Sequence[int], target_root
     """Load every month of `months` into the accumulating table, month by month, resumably.
 
     All months are computed in one pass and written once as a staged load under `run_root`;
-    the months are then published one at a time, each replacing only its own rows. A restart
-    with the same `run_root` reuses the staged load and publishes only the months not yet
-    switched to it, so it ends with the same table.
+    the months are then published one by one, each in its own commit replacing only its own
+    rows (commits of different months run concurrently). A restart with the same `run_root`
+    reuses the staged load and publishes only the months not yet switched to it, so it ends
+    with the same table.
     """
     spark = sources.projects.sparkSession
     target = VersionedTable(target_root, "snapshot_month")
@@ -170,12 +176,14 @@ def snapshot_backfill(sources: LegacySources, months: Sequence[int], target_root
         entries = target.write_load(snapshot_months(sources, months), parts=months)
         plan.replace(spark.createDataFrame(entries, "part_value string, load_path string").coalesce(1))
     current = target.current_loads(spark)
-    seq = target.next_seq(spark)
-    for value, path in sorted(entries):
-        if value in current and current[value] == path:
-            continue
-        target.commit(spark, [(value, path)], seq)
-        seq += 1
+    pending = [(v, p) for v, p in sorted(entries) if not (v in current and current[v] == p)]
+    first_seq = target.next_seq(spark)
+    with ThreadPoolExecutor(max_workers=COMMIT_THREADS) as pool:
+        commits = [
+            pool.submit(target.commit, spark, [entry], first_seq + i) for i, entry in enumerate(pending)
+        ]
+        for done in commits:
+            done.result()
     return target.read(spark, SNAPSHOT_SCHEMA, parts=[str(m) for m in months])
 
 

@@ -1,12 +1,12 @@
 """Sinks: views, atomically published tables and partition-replaceable tables.
 
 Published data is never overwritten in place. Every load writes new files under a fresh,
-uniquely named load directory, and only then appends one row per replaced partition to the
-table's *manifest*, a small Parquet dataset next to the data. Readers resolve the manifest to the
+uniquely named load directory, and only then commits one row per replaced partition to the
+table's *manifest*, a folder of small Parquet commits next to the data, each in its own folder. Readers resolve the manifest to the
 latest load of every partition, so:
 
-* a reader sees either the previous or the new state, never a missing or half-written one (the
-  manifest append is a single committed file);
+* a reader sees either the previous or the new state, never a missing or half-written one (a
+  commit is a single file, visible only once its write job has committed);
 * a failed computation or write leaves the published state unchanged (nothing was appended);
 * rerunning a load gives the same table (the newer load of the partition simply wins);
 * no file is ever deleted, so a previous version stays readable for readers still using it.
@@ -118,7 +118,7 @@ class VersionedTable:
 
     def _manifest(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
+            return spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(self.manifest_path)
         except Exception as exc:  # no load has been committed yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -173,16 +173,19 @@ class VersionedTable:
         self.commit(df.sparkSession, self.write_load(df, parts))
 
     def commit(self, spark: SparkSession, entries: list[tuple[str, str | None]], seq: int | None = None) -> None:
-        """Make loads current for their partitions: one appended manifest file.
+        """Make loads current for their partitions with one manifest commit.
 
-        `seq` orders commits; by default it follows the latest one in the manifest.
+        `seq` orders commits; by default it follows the latest one in the manifest. Each commit
+        is written to its own folder, so commits with distinct sequence numbers never interfere
+        and may run concurrently.
         """
         if not entries:
             return
         seq = seq if seq is not None else self.next_seq(spark)
         now = dt.datetime.now().replace(microsecond=0)
         rows = [(value, path, seq, now) for value, path in entries]
-        spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        commit_path = f"{self.manifest_path}/commit-{seq:012d}-{uuid.uuid4().hex[:12]}"
+        spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(commit_path)
 
     def read(
         self, spark: SparkSession, schema: T.StructType | None = None, parts: Iterable[object] | None = None
