@@ -276,9 +276,14 @@ def conservation_breakdown(approved_entries: DataFrame, employees: DataFrame, pr
         F.count(F.lit(1)).alias("matches")
     )
     copies = projects.groupBy("project_id").agg(F.count(F.lit(1)).alias("project_rows"))
+    # Entries without an employee match no version; they skip the join instead of all
+    # hashing to one of its partitions.
+    keyed = F.col("employee_id").isNotNull()
+    with_matches = entries.where(keyed).join(matches, ["employee_id", "entry_date"], "left").unionByName(
+        entries.where(~keyed).withColumn("matches", F.lit(None).cast("bigint"))
+    )
     joined = (
-        entries.join(matches, ["employee_id", "entry_date"], "left")
-        .join(copies, "project_id", "left")
+        with_matches.join(copies, "project_id", "left")
         .select(
             month_of(F.col("entry_date")).alias("report_month"),
             "hours",
