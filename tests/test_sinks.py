@@ -166,3 +166,25 @@ def test_refresh_with_compaction_matches_a_full_build(spark, scratch):
     assert all("@c" in k for k in live if k.startswith("2024-10"))
     full = sorted(map(tuple, fct_timesheet_monthly(sources).collect()))
     assert sorted(map(tuple, incremental.read_star_fact(spark, root).collect())) == full
+
+
+def test_local_session_without_a_checkpoint_folder_gets_one(scratch):
+    import subprocess
+    import sys
+    import textwrap
+
+    script = textwrap.dedent(
+        """
+        from pyspark.sql import SparkSession
+        from hourglass.sources.sinks import publish_table, read_table, work_dir
+        spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+        first = work_dir(spark)
+        assert work_dir(spark) == first
+        publish_table(spark.createDataFrame([(1,)], "x int"), first + "/t")
+        print("ROWS", read_table(spark, first + "/t").count())
+        """
+    )
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, SPARK_CONF_DIR=scratch, PYTHONPATH=repo)
+    done = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=300)
+    assert "ROWS 1" in done.stdout, done.stderr[-2000:]
