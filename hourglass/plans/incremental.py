@@ -6,6 +6,7 @@ rewrites the same partitions: a stopped or repeated batch neither loses nor doub
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,10 @@ def _table_buckets(spark: SparkSession, table_root: str, requested: int) -> int:
     return requested
 
 
+def _retired_key(batch: str, load_path: str) -> str:
+    return f"{batch}~{hashlib.sha1(load_path.encode()).hexdigest()[:16]}"
+
+
 @dataclass(frozen=True)
 class EntryTable:
     """One current row per entry_id, kept merge-on-read.
@@ -78,9 +83,21 @@ class EntryTable:
     def retired(self) -> VersionedTable:
         return VersionedTable(f"{self.root}/retired", "batch")
 
+    def _live_deltas(self, spark: SparkSession) -> dict[str, str]:
+        """Batch id -> delta load, for deltas whose current load is not yet folded into the base.
+
+        Retirement names the exact load it folded in, so a batch id appended again later with
+        other rows is live again.
+        """
+        retired = set(self.retired.current_loads(spark))
+        return {
+            batch: path
+            for batch, path in self.deltas.current_loads(spark).items()
+            if path and _retired_key(batch, path) not in retired
+        }
+
     def live_batches(self, spark: SparkSession) -> list[str]:
-        appended = {k for k, path in self.deltas.current_loads(spark).items() if path}
-        return sorted(appended - set(self.retired.current_loads(spark)))
+        return sorted(self._live_deltas(spark))
 
     def append(self, batch: DataFrame, batch_id: str, buckets: int) -> None:
         rows = batch.select(*[f.name for f in SRC_TIMESHEET_ENTRIES.fields])
@@ -105,7 +122,8 @@ class EntryTable:
         return latest_per_entry(rows) if live else rows
 
     def compact(self, spark: SparkSession) -> None:
-        live = self.live_batches(spark)
+        live_deltas = self._live_deltas(spark)
+        live = sorted(live_deltas)
         if not live:
             return
         deltas = self.deltas.read(spark, parts=live)
@@ -113,7 +131,8 @@ class EntryTable:
         merged = latest_per_entry(self._rows(spark, live, touched).drop("bucket"))
         buckets = _table_buckets(spark, self.root, ENTRY_BUCKETS)
         self.base.replace(merged.withColumn("bucket", entry_bucket(buckets=buckets)), parts=touched)
-        self.retired.replace(spark.createDataFrame([(b,) for b in live], "batch string"), parts=live)
+        keys = [_retired_key(b, live_deltas[b]) for b in live]
+        self.retired.replace(spark.createDataFrame([(k,) for k in keys], "batch string"), parts=keys)
 
 
 def batch_fingerprint(batch: DataFrame) -> str:

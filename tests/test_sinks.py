@@ -188,3 +188,15 @@ def test_local_session_without_a_checkpoint_folder_gets_one(scratch):
     env = dict(os.environ, SPARK_CONF_DIR=scratch, PYTHONPATH=repo)
     done = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=300)
     assert "ROWS 1" in done.stdout, done.stderr[-2000:]
+
+
+def test_a_batch_id_reused_after_compaction_with_new_rows_is_merged(spark, scratch, data_root):
+    entries = read_source(spark, os.path.join(data_root, "sf0.001"), "src_timesheet_entries")
+    early, late = entries.where("created_at < '2022-01-01'"), entries.where("created_at >= '2022-01-01'")
+    root = f"{scratch}/merge"
+    incremental.upsert_entries(early, root, batch_id="b1", compact_every=1)
+    incremental.upsert_entries(late, root, batch_id="b1", compact_every=100)
+    assert incremental.EntryTable(root).live_batches(spark) == ["b1"]
+    assert sorted(map(tuple, incremental.read_entries(spark, root).collect())) == sorted(
+        map(tuple, incremental.latest_per_entry(entries).collect())
+    )
