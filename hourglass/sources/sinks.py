@@ -18,6 +18,7 @@ The writer assumes one loader per table at a time, as a scheduled pipeline has.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -30,6 +31,11 @@ from pyspark.sql import types as T
 
 WHOLE_TABLE = "*"
 
+# Every this many commits the manifest's current state is written as one snapshot file.
+MANIFEST_SNAPSHOT_EVERY = 32
+
+_MANIFEST_ENTRY = re.compile(r"/(commit|snapshot)-(\d{12})-[0-9a-f]{12}/")
+
 _MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("part_value", T.StringType(), False),
@@ -116,13 +122,35 @@ class VersionedTable:
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _manifest(self, spark: SparkSession) -> DataFrame | None:
+    def _manifest_files(self, spark: SparkSession) -> list[tuple[str, int, str]]:
+        """(kind, seq, path) of every committed manifest file; a listing, no data read."""
         try:
-            return spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(self.manifest_path)
+            listing = spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
+            files = listing.parquet(self.manifest_path).inputFiles()
         except Exception as exc:  # no load has been committed yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return []
             raise
+        found = []
+        for path in files:
+            match = _MANIFEST_ENTRY.search(path)
+            if match:
+                found.append((match.group(1), int(match.group(2)), path))
+        return found
+
+    def _manifest(self, spark: SparkSession) -> DataFrame | None:
+        """Manifest rows that decide the current state: the newest snapshot and later commits."""
+        files = self._manifest_files(spark)
+        if not files:
+            return None
+        snapshots = [seq for kind, seq, _ in files if kind == "snapshot"]
+        since = max(snapshots) if snapshots else 0
+        wanted = [
+            path
+            for kind, seq, path in files
+            if (kind == "snapshot" and seq == since) or (kind == "commit" and seq > since)
+        ]
+        return spark.read.schema(_MANIFEST_SCHEMA).parquet(*wanted)
 
     def current_loads(self, spark: SparkSession) -> dict[str, str | None]:
         """Latest load path per partition value (None for a partition replaced by no rows).
@@ -130,20 +158,41 @@ class VersionedTable:
         The manifest holds one row per load and partition, so this collects at most the number
         of partitions, never table data.
         """
+        return {value: path for value, (path, _) in self._current(spark).items()}
+
+    def _current(self, spark: SparkSession) -> dict[str, tuple[str | None, int]]:
         manifest = self._manifest(spark)
         if manifest is None:
             return {}
         latest = manifest.groupBy("part_value").agg(
             F.max_by("load_path", "seq").alias("load_path"), F.max("seq").alias("seq")
         )
-        return {row.part_value: row.load_path for row in latest.collect()}
+        return {row.part_value: (row.load_path, row.seq) for row in latest.collect()}
 
     def next_seq(self, spark: SparkSession) -> int:
-        manifest = self._manifest(spark)
-        if manifest is None:
-            return 1
-        top = manifest.agg(F.max("seq")).first()[0]
-        return (top or 0) + 1
+        """One past the newest commit's sequence number, read from file names."""
+        files = self._manifest_files(spark)
+        return max((seq for _, seq, _ in files), default=0) + 1
+
+    def snapshot_manifest(self, spark: SparkSession) -> None:
+        """Write the current state as one manifest snapshot; readers then skip older commits.
+
+        The snapshot covers only the unbroken run of commits after the previous snapshot, so a
+        commit still being written (a gap in the sequence) stays above it and is read once it
+        lands. Older commit files stay, unread.
+        """
+        files = self._manifest_files(spark)
+        previous = max((s for kind, s, _ in files if kind == "snapshot"), default=0)
+        landed = {s for kind, s, _ in files if kind == "commit"}
+        seq = previous
+        while seq + 1 in landed:
+            seq += 1
+        if seq == previous:
+            return
+        now = dt.datetime.now().replace(microsecond=0)
+        rows = [(value, path, row_seq, now) for value, (path, row_seq) in self._current(spark).items()]
+        target = f"{self.manifest_path}/snapshot-{seq:012d}-{uuid.uuid4().hex[:12]}"
+        spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(target)
 
     def write_load(self, df: DataFrame, parts: Iterable[object] | None = None) -> list[tuple[str, str | None]]:
         """Write `df` as a new, not yet visible load; return the manifest entries that publish it.
@@ -186,6 +235,8 @@ class VersionedTable:
         rows = [(value, path, seq, now) for value, path in entries]
         commit_path = f"{self.manifest_path}/commit-{seq:012d}-{uuid.uuid4().hex[:12]}"
         spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(commit_path)
+        if seq % MANIFEST_SNAPSHOT_EVERY == 0:
+            self.snapshot_manifest(spark)
 
     def read(
         self, spark: SparkSession, schema: T.StructType | None = None, parts: Iterable[object] | None = None

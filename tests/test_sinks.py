@@ -200,3 +200,27 @@ def test_a_batch_id_reused_after_compaction_with_new_rows_is_merged(spark, scrat
     assert sorted(map(tuple, incremental.read_entries(spark, root).collect())) == sorted(
         map(tuple, incremental.latest_per_entry(entries).collect())
     )
+
+
+def test_manifest_snapshots_keep_the_current_state(spark, scratch):
+    from hourglass.sources import sinks
+
+    table = VersionedTable(f"{scratch}/t", "k")
+    for i in range(sinks.MANIFEST_SNAPSHOT_EVERY + 3):
+        table.replace(spark.createDataFrame([(i % 5, i)], "k int, v int"), parts=[i % 5])
+    kinds = {kind for kind, _, _ in table._manifest_files(spark)}
+    assert kinds == {"commit", "snapshot"}
+    got = sorted((r.k, r.v) for r in table.read(spark).collect())
+    last = sinks.MANIFEST_SNAPSHOT_EVERY + 2
+    assert got == sorted((k, max(i for i in range(last + 1) if i % 5 == k)) for k in range(5))
+    assert table.next_seq(spark) == sinks.MANIFEST_SNAPSHOT_EVERY + 4
+
+
+def test_snapshot_stops_below_a_commit_still_in_flight(spark, scratch):
+    table = VersionedTable(f"{scratch}/t", "k")
+    table.replace(spark.createDataFrame([(1, 1)], "k int, v int"), parts=[1])
+    late = table.write_load(spark.createDataFrame([(2, 2)], "k int, v int"), parts=[2])
+    table.commit(spark, table.write_load(spark.createDataFrame([(3, 3)], "k int, v int"), parts=[3]), seq=3)
+    table.snapshot_manifest(spark)
+    table.commit(spark, late, seq=2)
+    assert sorted((r.k, r.v) for r in table.read(spark).collect()) == [(1, 1), (2, 2), (3, 3)]
