@@ -224,3 +224,36 @@ def test_snapshot_stops_below_a_commit_still_in_flight(spark, scratch):
     table.snapshot_manifest(spark)
     table.commit(spark, late, seq=2)
     assert sorted((r.k, r.v) for r in table.read(spark).collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
+def _write_tables(sources_legacy, sources_star, folder):
+    for name, df in (
+        ("projects", sources_legacy.projects),
+        ("timesheet_entries", sources_legacy.timesheet_entries),
+        ("employees", sources_legacy.employees),
+        ("src_projects", sources_star.src_projects),
+        ("src_employees", sources_star.src_employees),
+        ("src_timesheet_entries", sources_star.src_timesheet_entries),
+    ):
+        df.write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_build_and_test_keeps_a_skipped_relation_as_published(spark, scratch):
+    clean_entries = [e for e in fixtures.ENTRIES if e[0] != "10"]
+    _write_tables(fixtures.legacy_sources(spark, clean_entries), fixtures.star_sources(spark, clean_entries), f"{scratch}/good")
+    root = f"{scratch}/published"
+    first = jobs.build_and_test(spark, f"{scratch}/good", root)
+    assert not first.skipped
+    before = sorted(map(tuple, read_table(spark, f"{root}/dim_project").collect()))
+
+    star = fixtures.star_sources(spark, clean_entries)
+    repeated = star.src_projects.unionByName(star.src_projects.where("project_id = 1"))
+    _write_tables(
+        fixtures.legacy_sources(spark, clean_entries),
+        fixtures.StarSources(repeated, star.src_employees, star.src_timesheet_entries),
+        f"{scratch}/bad",
+    )
+    second = jobs.build_and_test(spark, f"{scratch}/bad", root)
+    assert {"dim_project", "dim_client", "dim_office", "fct_timesheet_monthly"} <= set(second.skipped)
+    assert "dim_employee" in second.built and "dim_date" in second.built
+    assert sorted(map(tuple, read_table(spark, f"{root}/dim_project").collect())) == before
