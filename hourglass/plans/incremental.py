@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,8 @@ from hourglass.sources.tables import StarSources
 ENTRY_BUCKETS = 64
 
 
-def entry_bucket(entry_id_column: str = "entry_id", buckets: int = ENTRY_BUCKETS):
+def entry_bucket(entry_id_column: str = "entry_id", buckets: int = ENTRY_BUCKETS) -> Column:
+    """Hash bucket of an entry id, stable across runs and Spark versions (xxHash64)."""
     return F.pmod(F.xxhash64(F.col(entry_id_column)), F.lit(buckets)).cast("int")
 
 
