@@ -279,7 +279,7 @@ def publish_table(
         table.commit(spark, [(WHOLE_TABLE, load_path)])
     else:
         table.replace(df)
-    published = table.read(spark).select(*df.columns)
+    published = table.read(spark).select([F.col(f.name).cast(f.dataType) for f in df.schema.fields])
     if view_name:
         publish_view(published, view_name)
     return published
