@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from hourglass.operators import checks, staging, star
@@ -71,3 +73,27 @@ def test_ingest_quarantines_and_keeps_latest_valid_row(spark, scratch):
     assert clean.where("entry_id = '1'").first().project_id == 1
     quarantined = streams.read_quarantine(spark, f"{scratch}/quarantine").collect()
     assert [(r.entry_id, r.missing_columns) for r in quarantined] == [("1", ["project_id"])]
+
+
+def test_late_months_signal_once_and_survive_a_restart(spark, scratch):
+    sources = fixtures.star_sources(spark)
+    # Made-up creation stamps: entries 1 and 2 arrive in December (late for October), entry 9 on time.
+    entries = sources.src_timesheet_entries.withColumn(
+        "created_at",
+        F.when(F.col("entry_id").isin("1", "2"), F.lit("2024-12-05 10:00:00").cast("timestamp_ntz")).otherwise(
+            F.lit("2024-10-31 18:00:00").cast("timestamp_ntz")
+        ),
+    )
+    landing = f"{scratch}/landing"
+    args = (f"{scratch}/months", f"{scratch}/signals", f"{scratch}/cp")
+    _land(entries.where("entry_id IN ('1', '9')"), landing, "a")
+    streams.late_entry_months(streams.read_entry_stream(spark, f"{landing}/*", 1), *args).awaitTermination()
+    _land(entries.where("entry_id = '2'"), landing, "b")
+    streams.late_entry_months(streams.read_entry_stream(spark, f"{landing}/*", 1), *args).awaitTermination()
+    months = {r.entry_month: r for r in streams.read_late_months(spark, f"{scratch}/months").collect()}
+    october = months[dt.date(2024, 10, 1)]
+    assert (october.late_entries, str(october.late_hours)) == (2, "14.00")
+    from hourglass.sources.sinks import VersionedTable
+
+    signals = VersionedTable(f"{scratch}/signals", "batch_id").read(spark).collect()
+    assert [r.entry_month for r in signals] == ["2024-10-01"]
