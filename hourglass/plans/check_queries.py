@@ -110,10 +110,10 @@ def project_source_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str, month: int = DEFAULT_SNAPSHOT_MONTH) -> DataFrame:
-    """All 39 checks; both facts are computed once and read by every check on them."""
+    """All 39 checks. The star fact, read by its not-NULL and its foreign-key checks, is
+    computed once into the work folder; every other relation is read by a single scan."""
     relations = all_relations(spark, tables_dir, month)
-    for fact in ("fct_timesheet_monthly", "fct_project_monthly"):
-        relations[fact] = materialize(relations[fact])
+    relations["fct_timesheet_monthly"] = materialize(relations["fct_timesheet_monthly"])
     return quality.quality_report(relations)
 
 
