@@ -19,6 +19,7 @@ from hourglass.functions.months import CALENDAR_END, CALENDAR_START, month_bound
 from hourglass.functions.validity import close_open_interval
 from hourglass.operators.joins import point_in_time_join
 
+
 def _sums(*columns: str) -> list[Column]:
     return [F.sum(c).alias(c) for c in columns]
 
@@ -229,13 +230,10 @@ def role_attribution_shift(fact: DataFrame, employees: DataFrame) -> DataFrame:
             )
         ).alias("side"),
     )
+    at_work = F.col("side.at_work")
     return sides.groupBy(F.col("side.role").alias("role")).agg(
-        F.coalesce(F.sum(F.when(F.col("side.at_work"), F.col("total_hours"))), F.lit(0))
-        .cast("decimal(29,2)")
-        .alias("hours_at_work_role"),
-        F.coalesce(F.sum(F.when(~F.col("side.at_work"), F.col("total_hours"))), F.lit(0))
-        .cast("decimal(29,2)")
-        .alias("hours_latest_role"),
+        _side_sum(at_work, "total_hours", "decimal(29,2)").alias("hours_at_work_role"),
+        _side_sum(~at_work, "total_hours", "decimal(29,2)").alias("hours_latest_role"),
     )
 
 
@@ -366,19 +364,16 @@ def snapshot_star_reconciliation(snapshot: DataFrame, fact: DataFrame, employees
         )
     )
 
-    def side(flag: Column, column: str, dtype: str) -> Column:
-        return F.coalesce(F.sum(F.when(flag, F.col(column))), F.lit(0)).cast(dtype)
-
     is_star = F.col("is_star")
     signed = F.when(is_star, F.col("revenue_usd")).otherwise(-F.col("revenue_usd"))
     return (
         legacy.unionByName(star)
         .groupBy("project_id", "employee_id")
         .agg(
-            side(~is_star, "billable_hours", "decimal(32,2)").alias("snapshot_billable_hours"),
-            side(is_star, "billable_hours", "decimal(32,2)").alias("star_billable_hours"),
-            side(~is_star, "revenue_usd", "decimal(38,4)").alias("snapshot_revenue_usd"),
-            side(is_star, "revenue_usd", "decimal(38,4)").alias("star_revenue_usd"),
+            _side_sum(~is_star, "billable_hours", "decimal(32,2)").alias("snapshot_billable_hours"),
+            _side_sum(is_star, "billable_hours", "decimal(32,2)").alias("star_billable_hours"),
+            _side_sum(~is_star, "revenue_usd", "decimal(38,4)").alias("snapshot_revenue_usd"),
+            _side_sum(is_star, "revenue_usd", "decimal(38,4)").alias("star_revenue_usd"),
             F.coalesce(F.sum(signed), F.lit(0)).cast("decimal(38,4)").alias("revenue_difference_usd"),
         )
     )
