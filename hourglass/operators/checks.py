@@ -168,6 +168,21 @@ def entries_without_version(approved_entries: DataFrame, employees: DataFrame) -
     return uncovered.unionByName(entries.where(~keyed))
 
 
+def uncovered_days_by_employee_month(approved_entries: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per employee and work month, the days and hours of approved work no version covers.
+
+    The hours the star fact drops, grouped where they are fixed: in the employee's version
+    history. Entries without an employee or a day are left out, since no history can cover them.
+    """
+    keyed = approved_entries.where(F.col("employee_id").isNotNull() & F.col("entry_date").isNotNull())
+    uncovered = entries_without_version(keyed, employees)
+    return uncovered.groupBy("employee_id", month_of(F.col("entry_date")).alias("entry_month")).agg(
+        F.countDistinct("entry_date").alias("uncovered_days"),
+        F.count(F.lit(1)).alias("entries"),
+        F.sum("hours").alias("hours"),
+    )
+
+
 def entries_with_multiple_versions(approved_entries: DataFrame, employees: DataFrame) -> DataFrame:
     """Approved entries covered by two or more version rows, with the number of matches.
 

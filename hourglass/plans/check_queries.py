@@ -69,6 +69,12 @@ def entries_without_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.entries_without_version(approved_entries(spark, tables_dir), employee_versions(spark, tables_dir))
 
 
+def uncovered_days_by_employee_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.uncovered_days_by_employee_month(
+        approved_entries(spark, tables_dir), employee_versions(spark, tables_dir)
+    )
+
+
 def entries_with_multiple_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.entries_with_multiple_versions(approved_entries(spark, tables_dir), employee_versions(spark, tables_dir))
 
@@ -191,6 +197,17 @@ WHERE e.is_approved AND NOT EXISTS (
     WHERE v.employee_id = e.employee_id AND e.entry_date >= v.from_date AND e.entry_date < v.to_date)
 """
 
+UNCOVERED_DAYS_BY_EMPLOYEE_MONTH_SQL = f"""
+WITH {_VERSIONS_SQL}
+SELECT e.employee_id, CAST(date_trunc('month', e.entry_date) AS DATE) AS entry_month,
+       COUNT(DISTINCT e.entry_date) AS uncovered_days, COUNT(*) AS entries, SUM(e.hours) AS hours
+FROM src_timesheet_entries e
+WHERE e.is_approved AND e.employee_id IS NOT NULL AND e.entry_date IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM versions v
+    WHERE v.employee_id = e.employee_id AND e.entry_date >= v.from_date AND e.entry_date < v.to_date)
+GROUP BY 1, 2
+"""
+
 ENTRIES_WITH_MULTIPLE_VERSIONS_SQL = f"""
 WITH {_VERSIONS_SQL},
 e AS (SELECT *, row_number() OVER () AS rid FROM src_timesheet_entries WHERE is_approved)
@@ -395,6 +412,7 @@ SQL: dict[str, str] = {
     "version_chain_breaks": VERSION_CHAIN_BREAKS_SQL,
     "entries_without_version": ENTRIES_WITHOUT_VERSION_SQL,
     "entries_with_multiple_versions": ENTRIES_WITH_MULTIPLE_VERSIONS_SQL,
+    "uncovered_days_by_employee_month": UNCOVERED_DAYS_BY_EMPLOYEE_MONTH_SQL,
     "entry_version_matches": ENTRY_VERSION_MATCHES_SQL,
     "legacy_flag_out_of_range": LEGACY_FLAG_OUT_OF_RANGE_SQL,
     "entry_redeliveries": ENTRY_REDELIVERIES_SQL,
