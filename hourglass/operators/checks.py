@@ -46,8 +46,11 @@ def not_null(df: DataFrame, column: str) -> DataFrame:
 
 
 def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL `column` matches no parent `field`."""
-    keys = parent.select(F.col(field).alias("_parent_key")).distinct()
+    """Child rows whose non-NULL `column` matches no parent `field`.
+
+    An anti join never repeats a child row, so the parent keys need no deduplication.
+    """
+    keys = parent.select(F.col(field).alias("_parent_key"))
     return child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_parent_key"), "left_anti"
     )
@@ -103,7 +106,7 @@ def _orphans(name: str, referring: DataFrame, column: str, referenced: DataFrame
         .groupBy(F.col(column).alias("missing_id"))
         .agg(F.count(F.lit(1)).alias("referring_rows"))
     )
-    known = referenced.select(F.col(field).alias("missing_id")).distinct()
+    known = referenced.select(F.col(field).alias("missing_id"))
     return counts.join(known, "missing_id", "left_anti").select(
         F.lit(name).alias("check_name"), "missing_id", "referring_rows"
     )
@@ -113,7 +116,8 @@ def orphan_references(entries: DataFrame, projects: DataFrame, employees: DataFr
     """Per check and missing id, the number of rows that reference an id absent from its source.
 
     Referring rows are counted per id before the anti join, so the join sees one row per
-    distinct id however many entries book it.
+    distinct id however many entries book it; the referenced side needs no deduplication, since
+    an anti join never repeats a row.
     """
     return (
         _orphans("entry_project", entries, "project_id", projects, "project_id")
