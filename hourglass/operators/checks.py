@@ -258,7 +258,8 @@ def project_extract_conflicts(projects: DataFrame) -> DataFrame:
         .agg(
             F.sum("_copies").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
-            F.countDistinct("status").alias("statuses"),
+            # The status vocabulary is small, so each project's set of statuses is bounded.
+            F.size(F.collect_set("status")).cast("bigint").alias("statuses"),
             F.max_by("status", "updated_at").alias("latest_status"),
             F.max("updated_at").alias("latest_updated_at"),
         )

@@ -124,12 +124,8 @@ def project_budget_burn(fact: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def budget_spread_by_duration(projects: DataFrame) -> DataFrame:
-    """Budget per month over the project's actual (else planned) duration, latest extract.
-
-    Months are counted from the start month to the end month, both included; the twelfth of
-    the snapshot ignores project length, this spreads the budget over it instead.
-    """
+def _duration_plan(projects: DataFrame) -> DataFrame:
+    """Per project, from its latest extract: start, end, duration in months and monthly budget."""
     latest = latest_extract(projects, "start_date", "planned_end_date", "actual_end_date", "budget_usd")
     end = F.coalesce(F.col("actual_end_date"), F.col("planned_end_date"))
     start = F.col("start_date")
@@ -137,12 +133,22 @@ def budget_spread_by_duration(projects: DataFrame) -> DataFrame:
     budget = F.coalesce(F.col("budget_usd"), F.lit(0)).cast("decimal(18,2)")
     return latest.select(
         "project_id",
+        "start_date",
         end.alias("end_date"),
         months.alias("duration_months"),
         F.when(months >= 1, F.round(budget / months, 6)).cast("decimal(24,6)").alias("monthly_budget_usd"),
     )
 
 
+def budget_spread_by_duration(projects: DataFrame) -> DataFrame:
+    """Budget per month over the project's actual (else planned) duration, latest extract.
+
+    Months are counted from the start month to the end month, both included; the twelfth of
+    the snapshot ignores project length, this spreads the budget over it instead.
+    """
+    return _duration_plan(projects).select("project_id", "end_date", "duration_months", "monthly_budget_usd")
+
+
 def budget_burn_against_plan(fact: DataFrame, projects: DataFrame) -> DataFrame:
     """Cumulative billable revenue per project and month against the budget planned so far.
 
@@ -157,9 +163,7 @@ def budget_burn_against_plan(fact: DataFrame, projects: DataFrame) -> DataFrame:
     running = Window.partitionBy("project_key").orderBy("report_month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    plan = budget_spread_by_duration(projects).join(
-        latest_extract(projects, "start_date"), "project_id"
-    ).select(
+    plan = _duration_plan(projects).select(
         F.col("project_id").alias("project_key"), "start_date", "duration_months", "monthly_budget_usd"
     )
     elapsed = (
@@ -308,14 +312,15 @@ def headcount_by_month(
     """Distinct employees with a version valid on the first day of each calendar month.
 
     Each version expands to the months between `start` and `end` whose first day it covers (a
-    generator over its own interval), so no version is paired with every month.
+    generator over its own interval), so no version is paired with every month. Repeated
+    version rows need no deduplication: employees are counted distinctly.
     """
     versions = employees.select(
         "employee_id",
         "department",
         F.to_date("valid_from").alias("from_date"),
         F.to_date(close_open_interval(F.col("valid_to"))).alias("to_date"),
-    ).distinct()
+    )
     first_month = F.when(F.dayofmonth("from_date") == 1, F.col("from_date")).otherwise(
         F.add_months(F.trunc("from_date", "month"), 1)
     )
