@@ -41,3 +41,21 @@ def test_snapshot_month_range_reaches_the_scan(spark, data_root):
     df = snapshot_queries.fct_project_monthly(spark, os.path.join(data_root, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(isapproved,1), GreaterThanOrEqual(entrydate" in text
+
+
+def test_version_join_broadcasts_only_below_its_bound(spark):
+    from hourglass.operators import star
+    from tests import fixtures
+
+    sources = fixtures.star_sources(spark)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = star.fct_timesheet_monthly(sources, broadcast_limit=100)
+        large = star.fct_timesheet_monthly(sources, broadcast_limit=3)
+        small_plan, large_plan = _plan(small), _plan(large)
+        assert "BroadcastHashJoin" in small_plan
+        assert "BroadcastHashJoin" not in large_plan and "SortMergeJoin" in large_plan
+        assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
