@@ -59,3 +59,44 @@ def test_version_join_broadcasts_only_below_its_bound(spark):
         assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_shuffled_version_join_splits_a_hot_employee(spark):
+    """Generated entries where one employee holds 80% of the rows; skew thresholds are lowered
+    so that adaptive execution splits that employee's partition at this small size."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from hourglass.operators.joins import point_in_time_join
+    from hourglass.sources.schemas import SRC_EMPLOYEES
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = 20000
+        entries = spark.range(n).select(
+            F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 50 + 2).cast("bigint").alias("employee_id"),
+            (F.lit(dt.date(2024, 1, 1)) + (F.col("id") % 300).cast("int")).alias("entry_date"),
+            F.col("id").alias("entry_no"),
+        )
+        versions = spark.createDataFrame(
+            [(e * 10, e, None, None, None, None, None, None, None, None, dt.datetime(2023, 1, 1), None, True) for e in range(1, 60)],
+            SRC_EMPLOYEES,
+        )
+        joined = point_in_time_join(entries, versions, broadcast_limit=1)
+        rows = joined.collect()
+        assert len(rows) == n and len({r.entry_no for r in rows}) == n
+        assert "SortMergeJoin(skew=true)" in _plan(joined)
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
