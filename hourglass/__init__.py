@@ -8,8 +8,10 @@ Two pipelines turn raw project, employee and timesheet extracts into reporting t
 * the *star* (`operators.star`): five dimensions and a fact per project x employee version x
   month that attributes every hour to the role its employee held on the day of work.
 
-`operators.checks` re-expresses the project's data tests as distributed checks, and
-`operators.reports` builds dashboard aggregates on top of the star fact. Everything is a
+`operators.checks` and `operators.quality` run the data checks as distributed queries, and
+`operators.reports` builds dashboard aggregates on top of the facts. `plans` holds the query
+entry points and the publishing jobs, `plans.incremental` keeps the entry table and the star
+fact current batch by batch, and `streaming` does the same continuously. Everything is a
 DataFrame transformation; only `sources.tables` and `sources.sinks` touch storage.
 """
 
