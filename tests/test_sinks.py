@@ -257,3 +257,13 @@ def test_build_and_test_keeps_a_skipped_relation_as_published(spark, scratch):
     assert {"dim_project", "dim_client", "dim_office", "fct_timesheet_monthly"} <= set(second.skipped)
     assert "dim_employee" in second.built and "dim_date" in second.built
     assert sorted(map(tuple, read_table(spark, f"{root}/dim_project").collect())) == before
+
+
+def test_snapshot_build_rejects_a_bad_month_and_keeps_the_table(spark, scratch, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    root = f"{scratch}/published"
+    first = sorted(map(tuple, jobs.snapshot_build(spark, tables, 202410, root).collect()))
+    with pytest.raises(ValueError):
+        jobs.snapshot_build(spark, tables, 202413, root)
+    assert sorted(map(tuple, read_table(spark, f"{root}/fct_project_monthly").collect())) == first
+    assert all(row[0] == 202410 for row in first)
