@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.llm.bpe import WordBpe, with_tokens
 from hourglass.llm.line_dedup import LineIndex
 from hourglass.llm.main_text import with_main_text
+from hourglass.llm.quality import QualityModel
+from hourglass.llm.token_files import read_token_files, write_token_files
+from hourglass.llm.toxicity import ToxicityModel
+from hourglass.sources.sinks import fresh_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +32,55 @@ def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = LineIndex.of(docs).deduplicate(docs)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _fold(doc_id: str, folds: int):
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def _scored(docs: DataFrame, score, held_out) -> DataFrame:
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out from learning."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels")
+    model = QualityModel.fit(docs, labels.where(_fold("doc_id", 5) != 0))
+    return _scored(docs, model.score(F.col("text")), _fold("doc_id", 5) == 0)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is held out from learning."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels")
+    model = ToxicityModel.fit(docs, labels.where(_fold("doc_id", 4) != 2))
+    return _scored(docs, model.score(F.col("text")), _fold("doc_id", 4) == 2)
+
+
+def _tokenizer_json(name: str, folder: str | None) -> str:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def corpus_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files and describe each document as the files have it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokenizer = _tokenizer_json("byte_bpe_50k.json", tokenizer_dir)
+    rows = read_token_files(spark, write_token_files(docs, tokenizer, fresh_dir(spark, "token-files")))
+    return rows.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def word_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document the number of word-piece tokens and digests of the ids and of their text."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_digests(with_tokens(docs, WordBpe.from_json(_tokenizer_json("word_bpe_49k.json", tokenizer_dir))))
+
+
+def token_digests(tokens: DataFrame) -> DataFrame:
+    return tokens.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

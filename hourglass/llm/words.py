@@ -79,7 +79,8 @@ _POWERS = _Powers()
 @dataclass(frozen=True)
 class Words:
     """Words of a batch. Text `i` has the words `offsets[i]` to `offsets[i + 1]`; `starts` and
-    `ends` are byte positions in `data`, in which text `i` begins at `text_starts[i]`."""
+    `ends` are byte positions in `data`, in which text `i` begins at `text_starts[i]`. `stems` has
+    the hashes of the words cut to each asked-for number of bytes."""
 
     hashes: np.ndarray
     offsets: np.ndarray
@@ -87,6 +88,7 @@ class Words:
     ends: np.ndarray
     text_starts: np.ndarray
     data: np.ndarray
+    stems: tuple[np.ndarray, ...] = ()
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
@@ -124,10 +126,11 @@ def _pieces(data: np.ndarray, at: np.ndarray, splitter: Splitter):
         begin = end
 
 
-def hashed_words(texts: pa.Array, splitter: Splitter) -> Words:
+def hashed_words(texts: pa.Array, splitter: Splitter, stem_bytes: tuple[int, ...] = ()) -> Words:
     """Hash every word of every text; equal words have equal hashes in any batch."""
     data, at = text_bytes(texts)
     hashes, starts, ends = [], [], []
+    stems: list[list[np.ndarray]] = [[] for _ in stem_bytes]
     for begin, end in _pieces(data, at, splitter):
         raw = data[begin:end]
         n = len(raw)
@@ -143,11 +146,13 @@ def hashed_words(texts: pa.Array, splitter: Splitter) -> Words:
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(folded * _POWERS.up[:n], out=sums[1:])
         hashes.append(mixed((sums[past] - sums[first]) * _POWERS.down[first]))
+        for size, found in zip(stem_bytes, stems):
+            found.append(mixed((sums[np.minimum(past, first + size)] - sums[first]) * _POWERS.down[first]))
         starts.append(first + begin)
         ends.append(past + begin)
     join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
     first = join(starts, np.int64)
-    return Words(join(hashes, np.uint64), np.searchsorted(first, at), first, join(ends, np.int64), at[:-1], data)
+    return Words(join(hashes, np.uint64), np.searchsorted(first, at), first, join(ends, np.int64), at[:-1], data, tuple(join(x, np.uint64) for x in stems))
 
 
 _PLACES = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
