@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm.bpe import WordBpe, with_tokens
+from hourglass.llm.decontamination import benchmark_passages
+from hourglass.llm.licenses import license_notices
 from hourglass.llm.line_dedup import LineIndex
 from hourglass.llm.main_text import with_main_text
 from hourglass.llm.quality import QualityModel
+from hourglass.llm.shingle_join import near_duplicate_groups
 from hourglass.llm.token_files import read_token_files, write_token_files
 from hourglass.llm.toxicity import ToxicityModel
 from hourglass.sources.sinks import fresh_dir
@@ -84,3 +87,18 @@ def token_digests(tokens: DataFrame) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents: matched share and span of each."""
+    return license_notices(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, word for word or nearly so."""
+    return benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, named by its smallest doc_id."""
+    return near_duplicate_groups(_table(spark, tables_dir, "documents"))

@@ -6,6 +6,7 @@ hash of every word of a batch from two lookups, so no Python code runs per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -105,6 +106,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at
 
 
+def slices(texts: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
+    """Parts of a batch with at most `limit` bytes of text, or one text, and where each begins.
+
+    Arrays made from a part take a multiple of its text's size; a whole batch may be too much.
+    """
+    _, at = text_bytes(texts)
+    first = 0
+    while first < len(texts):
+        past = max(first + 1, int(np.searchsorted(at, at[first] + limit, "right")) - 1)
+        yield first, texts[first:past]
+        first = past
+
+
 def _pieces(data: np.ndarray, at: np.ndarray, splitter: Splitter):
     """Ranges of about PIECE_BYTES that never cut a word: they end where a text or a word ends."""
     begin, last = int(at[0]), int(at[-1])
