@@ -17,6 +17,7 @@ from hourglass.llm.quality import QualityModel
 from hourglass.llm.shingle_join import near_duplicate_groups
 from hourglass.llm.token_files import read_token_files, write_token_files
 from hourglass.llm.toxicity import ToxicityModel
+from hourglass.llm.vector_search import top_products
 from hourglass.sources.sinks import fresh_dir
 
 
@@ -102,3 +103,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near duplicates of every document, named by its smallest doc_id."""
     return near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others."""
+    return top_products(_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector")))
