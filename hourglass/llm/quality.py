@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.llm.training import labelled_sample
-from hourglass.llm.words import Splitter, hashed_words, mixed
+from hourglass.llm.words import Splitter, hashed_words, mixed, slices
 
 BUCKETS = 1 << 15
 DIMENSIONS = 32
@@ -61,15 +61,13 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros(BUCKETS * DIMENSIONS)
-    for batch in batches:
-        buckets, text = _buckets(batch.column(0))
-        for begin in range(0, len(buckets), 16 * _CHUNK):
-            b, t = (x[begin : begin + 16 * _CHUNK] for x in (buckets, text))
-            for step in NEIGHBOURS:
-                same = (t[step:] == t[:-step]).astype(float)
-                for here, there in ((b[step:], b[:-step]), (b[:-step], b[step:])):
-                    for entry, sign in zip(_ENTRIES, _SIGNS):
-                        sums += np.bincount(here * DIMENSIONS + entry[there], sign[there] * same, len(sums))
+    for _, texts in (part for batch in batches for part in slices(batch.column(0), 1 << 23)):
+        b, t = _buckets(texts)
+        for step in NEIGHBOURS:
+            same = (t[step:] == t[:-step]).astype(float)
+            for here, there in ((b[step:], b[:-step]), (b[:-step], b[step:])):
+                for entry, sign in zip(_ENTRIES, _SIGNS):
+                    sums += np.bincount(here * DIMENSIONS + entry[there], sign[there] * same, len(sums))
     parts = [zlib.compress(part.astype(np.float32).tobytes(), 1) for part in np.split(sums, _SLICES)]
     yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.binary())], ["slice", "sums"])
 
@@ -93,13 +91,16 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Mean vector of each text's words; zeros for a text without words."""
-    buckets, text = _buckets(texts)
-    sums = np.zeros((len(texts), vectors.shape[1]))
-    for begin in range(0, len(buckets), _CHUNK):
-        part = text[begin : begin + _CHUNK]
-        firsts = np.flatnonzero(np.diff(part, prepend=-1))
-        sums[part[firsts]] += np.add.reduceat(vectors[buckets[begin : begin + _CHUNK]], firsts, axis=0)
-    return sums / np.maximum(np.bincount(text, minlength=len(texts)), 1)[:, None]
+    means = np.zeros((len(texts), vectors.shape[1]))
+    for first, some in slices(texts):
+        buckets, text = _buckets(some)
+        sums = means[first : first + len(some)]
+        for begin in range(0, len(buckets), _CHUNK):
+            part = text[begin : begin + _CHUNK]
+            firsts = np.flatnonzero(np.diff(part, prepend=-1))
+            sums[part[firsts]] += np.add.reduceat(vectors[buckets[begin : begin + _CHUNK]], firsts, axis=0)
+        sums /= np.maximum(np.bincount(text, minlength=len(some)), 1)[:, None]
+    return means
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
