@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.llm.training import labelled_sample
-from hourglass.llm.words import Splitter, distinct, hashed_words, mixed
+from hourglass.llm.words import Splitter, distinct, hashed_words, mixed, slices
+from hourglass.sources.sinks import materialize
 
 FEATURES = 1 << 22
 TRAINING_DOCS = 16_000
@@ -83,35 +84,37 @@ class ToxicityModel:
         is 0.5."""
 
         def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found, where = text_features(batch["text"])
+            for batch, first, texts in ((b, *part) for b in batches for part in slices(b["text"])):
+                found, where = text_features(texts)
                 keys = distinct((where * FEATURES + found).astype(np.uint64))
-                bounds = np.searchsorted(keys, np.arange(len(batch) + 1, dtype=np.uint64) * np.uint64(FEATURES))
+                bounds = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) * np.uint64(FEATURES))
                 low = (keys % np.uint64(FEATURES)).astype(np.uint32)
                 sets = [low[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([batch["label"], pa.array(sets, pa.binary())], ["label", "features"])
+                yield pa.RecordBatch.from_arrays([batch["label"][first : first + len(texts)], pa.array(sets, pa.binary())], ["label", "features"])
 
-        rows = labelled_sample(docs, labels, label, training_docs).mapInArrow(present, "label int, features binary").collect()
-        rows.sort(key=lambda r: (bytes(r["features"]), r["label"]))
+        sample = labelled_sample(docs, labels, label, training_docs).mapInArrow(present, "label int, features binary")
+        # Part by part, so that the sample is in the driver's memory once.
+        rows = [(bytes(r["features"]), r["label"]) for r in materialize(sample, "toxicity-sample").toLocalIterator()]
+        rows.sort()
         model, random = Ftrl(), np.random.default_rng(13)
         for _ in range(epochs):
             for i in random.permutation(len(rows)):
-                found = np.frombuffer(rows[i]["features"], np.uint32).astype(np.int64)
-                model.learn(np.append(found, FEATURES), rows[i]["label"])
+                features, toxic = rows[i]
+                model.learn(np.append(np.frombuffer(features, np.uint32).astype(np.int64), FEATURES), toxic)
         weights = model.weights(slice(None))
         kept = np.flatnonzero(weights[:-1])
         return ToxicityModel(kept, weights[kept], float(weights[-1]))
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         total = np.full(len(texts), self.bias)
-        if len(self.features):
-            found, where = text_features(texts)
-            marked = np.zeros(FEATURES, bool)
-            marked[self.features] = True
+        marked = np.zeros(FEATURES, bool)
+        marked[self.features] = True
+        for first, some in slices(texts) if len(self.features) else ():
+            found, where = text_features(some)
             hits = marked[found]
             keys = distinct((where[hits] * FEATURES + found[hits]).astype(np.uint64))
             at = np.searchsorted(self.features, (keys % np.uint64(FEATURES)).astype(np.int64))
-            total += np.bincount((keys // np.uint64(FEATURES)).astype(np.int64), self.weights[at], len(texts))
+            total[first : first + len(some)] += np.bincount((keys // np.uint64(FEATURES)).astype(np.int64), self.weights[at], len(some))
         return total
 
     def score(self, text: Column) -> Column:
