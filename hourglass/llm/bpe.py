@@ -50,7 +50,7 @@ def byte_signs() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-def _is_latin(text: str) -> bool:
+def is_latin(text: str) -> bool:
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
@@ -226,7 +226,7 @@ class WordBpe:
             elif part:
                 # A capital sigma becomes the same small letter wherever it stands in a word.
                 lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                plain = _is_latin(lower) or not _HAS_NEWER.search(lower)
+                plain = is_latin(lower) or not _HAS_NEWER.search(lower)
                 out += (_PIECES if plain else _PIECES_OF_NEWER).findall(lower)
         return out
 

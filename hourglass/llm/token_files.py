@@ -12,7 +12,9 @@ renames its files, so a task that runs again leaves the same shard.
 
 from __future__ import annotations
 
+import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -20,27 +22,67 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from hourglass.llm.bpe import is_latin
+
 # Stands in the files for a NULL doc_id.
 NO_DOC = np.iinfo(np.int64).min
 
 _SHARD = "shard int, n_docs long, n_tokens long"
-_BATCH_TEXTS = 256
+_BATCH_TEXTS = 1024
 _BATCH_IDS = 1 << 21
 
 
+# The pieces into which byte-level tokenizers cut a text before they encode each on its own.
+_PIECES = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
+_CACHED_PIECES = 300_000
+
+
+class _Encoder:
+    """Encodes texts with the tokenizers library. If the tokenizer is a byte-level one, each
+    distinct piece is encoded once, since most of a text repeats earlier pieces."""
+
+    def __init__(self, data: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(data)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        parsed = json.loads(data)
+        cut = parsed["pre_tokenizer"] or {}
+        self.by_piece = parsed["normalizer"] is None and cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]
+        self.added = [t["content"] for t in parsed["added_tokens"]]
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        # Texts with special tokens, or with letters outside Latin-1 whose class may differ
+        # between versions of Unicode, are left to the library as a whole.
+        plain = [self.by_piece and is_latin(t) and not any(a in t for a in self.added) for t in texts]
+        pieces = [_PIECES.findall(t) if p else [] for t, p in zip(texts, plain)]
+        needed = set().union(*pieces)
+        new = [w for w in needed if w not in self.known]
+        if len(self.known) + len(new) > _CACHED_PIECES:
+            self.known.clear()
+            new = list(needed)
+        self.known.update(zip(new, self._ids(new)))
+        whole = iter(self._ids([t for t, p in zip(texts, plain) if not p]))
+        known = self.known
+        return [np.frombuffer(b"".join([known[w] for w in found]) if p else next(whole), np.uint32) for found, p in zip(pieces, plain)]
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(data: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(data)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def _encoder(data: str) -> _Encoder:
+    return _Encoder(data)
 
 
 def mounted_path(folder: str) -> str:
@@ -65,7 +107,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     width = np.dtype("<u2") if max(end_id + 1, Tokenizer.from_str(tokenizer).get_vocab_size()) <= 1 << 16 else np.dtype("<u4")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = _tokenizer(shared.value).encode_batch_fast, TaskContext.get()
+        encode, task = _encoder(shared.value).encode, TaskContext.get()
         shard = task.partitionId()
         names = {kind: f"{path}/{shard:06d}.{kind}" for kind in ("ids", "offsets", "docs")}
         own = {kind: f"{name}.{task.taskAttemptId()}" for kind, name in names.items()}
@@ -76,8 +118,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 doc_ids.write(batch["doc_id"].fill_null(int(NO_DOC)).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
                 for begin in range(0, len(batch), _BATCH_TEXTS):
                     texts = [t or "" for t in batch["text"].slice(begin, _BATCH_TEXTS).to_pylist()]
-                    for found in encode(texts, add_special_tokens=False):
-                        tokens = np.array([*found.ids, end_id], width)
+                    for found in encode(texts):
+                        tokens = np.append(found, end_id).astype(width)
                         ids.write(tokens.tobytes())
                         n_tokens += len(tokens)
                         offsets.write(np.int64(n_tokens).astype("<i8").tobytes())
