@@ -2,8 +2,9 @@
 
 All shingles have one global order, rare ones first. Two sets of similarity 3/4 or more share one
 of the first quarter of their shingles in this order, so only documents that meet there are
-compared. For the comparison the order is cut into fragments: the overlap of all pairs of a block
-of documents is counted in each fragment on its own and summed up per pair.
+candidates. How often two of them meet bounds their whole overlap, which leaves few pairs. For the
+comparison the order is cut into fragments: the overlap of all pairs of a block of documents is
+counted in each fragment on its own and summed up per pair.
 
 Documents with equal sets are one node. Whole sets of documents that may be linked directly or
 through others are compared in blocks of bounded size, and what leaves a block are the groups that
@@ -28,10 +29,13 @@ from hourglass.sources.sinks import materialize
 
 # Similarity of at least 75 / 100.
 PERCENT = 75
-COUNTERS = 1 << 20
+COUNTERS = 1 << 21
+# Up to so many documents that meet at a shingle are paired; more are linked in a chain.
+PAIRED_DOCS = 32
 BLOCK_SHINGLES = 1 << 20
 BLOCK_DOCS = 1024
 FRAGMENT = 4096
+MARKS = 1 << 23
 
 _SLICES = 64
 _SPLITTER = Splitter.by_space()
@@ -76,7 +80,12 @@ def _summed(parts: pd.DataFrame) -> pd.DataFrame:
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
     """0 for counters as full as chance has it, more for each doubling beyond."""
     usual = counts.mean() + 3 * np.sqrt(counts.mean())
-    return np.log2(1 + np.maximum(0, counts - usual)).astype(np.uint64)
+    return np.log2(1 + np.maximum(0, counts - usual)).astype(np.uint8)
+
+
+def _least(n: int) -> int:
+    """Smallest overlap that can link a set of n shingles."""
+    return -(-PERCENT * n // 100)
 
 
 def _prefixes(classes: np.ndarray):
@@ -97,8 +106,8 @@ def _prefixes(classes: np.ndarray):
                 n = len(found)
                 if not n:
                     continue
-                ordered = (classes[(found % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(56)) | (found >> np.uint64(8))
-                shown = n - -(-PERCENT * n // 100) + 1
+                ordered = (classes[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
+                shown = n - _least(n) + 1
                 pending.append(np.partition(ordered, shown - 1)[:shown] if shown < n else ordered)
                 docs.append((int(ids[row]), n, len(pending[-1])))
                 if len(pending) == 1000:
@@ -110,21 +119,48 @@ def _prefixes(classes: np.ndarray):
     return prefixes
 
 
+_MEETING = "a long, b long, n_a long, n_b long, times long"
+_ALWAYS = 1 << 40
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between neighbours of like size among the documents of a shingle, in order of size.
+    """How often two documents meet at a shingle, from rows in order of shingle and size.
 
-    Documents of like size then hang together over those between them.
+    If more than PAIRED_DOCS meet, neighbours of like size are linked for certain: documents of
+    like size then hang together over those between them.
     """
-    last = [np.zeros(0, np.int64)] * 3
-    nodes, tops = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        shingle, n, doc = (np.concatenate([a, b.to_numpy()]) for a, b in zip(last, batch.columns))
-        last = [shingle[-1:], n[-1:], doc[-1:]]
-        meet = (shingle[1:] == shingle[:-1]) & (100 * n[:-1] >= PERCENT * n[1:]) & (doc[1:] != doc[:-1])
-        if meet.any():
-            pairs = pd.DataFrame({"a": doc[1:][meet], "b": doc[:-1][meet]}).drop_duplicates()
-            nodes, tops = stars(np.append(nodes, pairs["a"]), np.append(tops, pairs["b"]))
-    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(tops)], ["a", "b"])
+
+    def rows(a: np.ndarray, b: np.ndarray, times: int | None) -> pa.RecordBatch:
+        found = pd.DataFrame({"a": doc[a], "b": doc[b], "n_a": n[a], "n_b": n[b]})
+        found = found.groupby(list(found.columns), as_index=False).size()
+        found["size"] = times or found["size"]
+        return pa.RecordBatch.from_arrays([pa.array(found[c].to_numpy(np.int64)) for c in found], [f.split()[0] for f in _MEETING.split(", ")])
+
+    rest = [np.zeros(0, np.int64)] * 3
+    for batch in _with_end(batches):
+        more = [c.to_numpy() for c in batch.columns] if batch is not None else [np.zeros(0, np.int64)] * 3
+        shingle, n, doc = (np.concatenate(pair) for pair in zip(rest, more))
+        if not len(shingle):
+            continue
+        # The last group may go on in the next batch.
+        open_ = int(np.searchsorted(shingle, shingle[-1])) if batch is not None else len(shingle)
+        rest = [x[open_:][-PAIRED_DOCS - 1 :] for x in (shingle, n, doc)]
+        first = np.flatnonzero(np.diff(shingle, prepend=shingle[0] - 1))
+        sizes = np.diff(first, append=len(shingle))
+        many = np.repeat(sizes > PAIRED_DOCS, sizes)
+        like = lambda step: (shingle[step:] == shingle[:-step]) & (100 * n[:-step] >= PERCENT * n[step:]) & (doc[step:] != doc[:-step])
+        chained = np.flatnonzero(like(1) & many[1:])
+        if len(chained):
+            yield rows(chained + 1, chained, _ALWAYS)
+        few = ~many & (np.arange(len(many)) < open_)
+        pairs = [(at + step, at) for step in range(1, PAIRED_DOCS) if step < len(shingle) for at in [np.flatnonzero(like(step) & few[step:])] if len(at)]
+        if pairs:
+            yield rows(*(np.concatenate(x) for x in zip(*pairs)), None)
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -168,6 +204,16 @@ def _candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([*rest, pa.array([s.tobytes() for s in sets], pa.binary())], ["doc", "family", "blocks", "shingles"])
 
 
+def _likely(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The texts of all candidates and of few others, so that the join with the candidates doesn't
+    shuffle the whole corpus. The marks are one bit for each of MARKS hash values: 1 MB at most."""
+    marked = lambda df, doc: df.withColumn("__at", F.pmod(F.xxhash64(doc), F.lit(MARKS))).withColumns(
+        {"__word": F.expr("__at div 64"), "__bit": F.expr("shiftleft(1L, cast(__at % 64 AS int))")}
+    )
+    marks = marked(candidates, "doc").groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
+    return marked(texts, "doc_id").join(F.broadcast(marks), "__word").where("__bits & __bit <> 0").select(*texts.columns)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id for each row of `docs` (doc_id, text).
 
@@ -186,15 +232,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
     shown = texts.where("doc_id IS NOT NULL").mapInArrow(_prefixes(frequency_classes(counts.ravel())), "shingle long, n long, doc long")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    meetings = shown.repartition(n, "shingle").sortWithinPartitions("shingle", "n", "doc").mapInArrow(_meetings, "a long, b long")
-    met = components(meetings)
+    meetings = shown.repartition(n, "shingle").sortWithinPartitions("shingle", "n", "doc").mapInArrow(_meetings, _MEETING)
+    # Besides the shingles at which two documents meet they can share only those that follow in the
+    # order: no more than all of the larger document's.
+    most = F.col("times") + F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100) - 1
+    pairs = meetings.groupBy("a", "b").agg(F.sum("times").alias("times"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
+    met = components(pairs.where(most >= F.ceil((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT))))
 
     whole = met.unionByName(met.select(F.col("component").alias("node"), "component").distinct())
     members = materialize(distinct.where("doc IS NOT NULL").join(whole.withColumnRenamed("node", "doc"), "doc").select("doc", "n", F.col("component").alias("family")), "families")
     blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS)).cast("int")
     families = materialize(members.groupBy("family").agg(blocks.alias("blocks"), F.count("*").alias("size")).where("size > 1").drop("size"), "family-sizes")
     candidates = materialize(members.join(families, "family").select("doc", "family", "blocks"), "candidates")
-    sets = texts.join(candidates, F.col("doc_id") == F.col("doc")).select("doc", "family", "blocks", "text")
+    sets = _likely(texts, candidates).join(candidates, F.col("doc_id") == F.col("doc")).select("doc", "family", "blocks", "text")
     sets = sets.mapInArrow(_candidate_sets, "doc long, family long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     spread = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
