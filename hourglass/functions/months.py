@@ -37,8 +37,13 @@ def month_bounds(month: int) -> tuple[dt.date, dt.date]:
 
 
 def shift_months(day: dt.date, months: int) -> dt.date:
-    """Calendar-month shift that clamps to the month's last day, like ``add_months``."""
+    """Calendar-month shift that clamps to the month's last day, like ``add_months``.
+
+    A result before year 1 becomes the first day that a date can hold.
+    """
     index = day.year * 12 + (day.month - 1) + months
+    if index < 12:
+        return dt.date.min
     year, mon = divmod(index, 12)
     mon += 1
     return dt.date(year, mon, min(day.day, calendar.monthrange(year, mon)[1]))

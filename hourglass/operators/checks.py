@@ -268,8 +268,11 @@ def project_extract_conflicts(projects: DataFrame) -> DataFrame:
 
 
 def entry_redeliveries(entries: DataFrame) -> DataFrame:
-    """Entry ids delivered more than once; corrected when the deliveries differ."""
-    per_row = entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Entry ids delivered more than once; corrected when the deliveries differ.
+
+    Deliveries of an entry with the same `created_at` are copies, so no other column is read.
+    """
+    per_row = entries.groupBy("entry_id", "created_at").agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy("entry_id")
         .agg(

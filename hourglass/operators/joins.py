@@ -1,28 +1,11 @@
-"""Join helpers: size-checked broadcast and the point-in-time (version) join."""
+"""The point-in-time (version) join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hourglass.functions.validity import valid_on, version_windows
 
-# Largest dimension side, in rows, that a join broadcasts. Four narrow columns per row keep a
-# broadcast of this size well under 100 MB; anything larger goes through a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast only if it holds at most `max_rows` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound no hint is given and Spark
-    plans a shuffled join, which adaptive execution may still convert when runtime sizes allow.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def point_in_time_join(
     entries: DataFrame,
     versions: DataFrame,
@@ -30,7 +13,6 @@ def point_in_time_join(
     key: str = "employee_version_id",
     day: str = "entry_date",
     how: str = "inner",
-    broadcast_limit: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Match each entry with every version of its employee valid on the entry's day.
 
@@ -40,8 +22,6 @@ def point_in_time_join(
     plus the version's `key` column and `version_columns`.
     """
     windows = version_windows(versions, key, *version_columns).withColumnRenamed("employee_id", "_v_employee_id")
-    if broadcast_limit is not None:
-        windows = bounded_broadcast(windows, broadcast_limit)
     condition = (entries["employee_id"] == windows["_v_employee_id"]) & valid_on(
         entries[day], windows["from_date"], windows["to_date"]
     )

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.months import month_of
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch's registers; 14 gives a relative standard error below 1%. The
+# sketch of a group with few employees stays a short list of them.
+DISTINCT_LOG_REGISTERS = 14
 # Quantile summary accuracy: the rank error is at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_employees_by_project_month(approved_entries: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_employees_by_project_month(approved_entries: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
     """Estimated distinct employees booking approved hours per project and month."""
     return (
         approved_entries.where(F.col("entry_date").isNotNull())
         .groupBy("project_id", month_of(F.col("entry_date")).alias("entry_month"))
-        .agg(F.approx_count_distinct("employee_id", rsd).alias("employees"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", log_registers)), F.lit(0)).alias("employees"))
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.measures import star_measures
 from hourglass.functions.months import dim_date, month_of
-from hourglass.operators.joins import BROADCAST_ROW_LIMIT, point_in_time_join
+from hourglass.operators.joins import point_in_time_join
 from hourglass.operators.staging import stg_src_employees, stg_src_projects, stg_src_timesheet_entries
 from hourglass.sources.tables import StarSources
 
@@ -90,7 +90,7 @@ def dim_office(staged_projects: DataFrame) -> DataFrame:
 
 
 def monthly_rollup(
-    approved_entries: DataFrame, versions: DataFrame, broadcast_limit: int | None = BROADCAST_ROW_LIMIT
+    approved_entries: DataFrame, versions: DataFrame
 ) -> DataFrame:
     """Hours and billable revenue per (project_key, employee_key, report_month).
 
@@ -101,7 +101,7 @@ def monthly_rollup(
     entries = approved_entries.select(
         "project_id", "employee_id", "entry_date", "hours", "is_billable", "hourly_rate_usd"
     )
-    matched = point_in_time_join(entries, versions, broadcast_limit=broadcast_limit)
+    matched = point_in_time_join(entries, versions)
     return matched.groupBy(
         F.col("project_id").alias("project_key"),
         F.col("employee_version_id").alias("employee_key"),
@@ -122,11 +122,10 @@ def star_fact(rollup: DataFrame, projects: DataFrame) -> DataFrame:
     return rollup.join(keys, "project_key", "inner").select(*FACT_COLUMNS)
 
 
-def fct_timesheet_monthly(sources: StarSources, broadcast_limit: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fct_timesheet_monthly(sources: StarSources) -> DataFrame:
     """The star fact over all history, from the three raw star sources."""
     rollup = monthly_rollup(
         stg_src_timesheet_entries(sources.src_timesheet_entries),
         stg_src_employees(sources.src_employees),
-        broadcast_limit=broadcast_limit,
     )
     return star_fact(rollup, stg_src_projects(sources.src_projects))

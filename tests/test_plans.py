@@ -43,20 +43,22 @@ def test_snapshot_month_range_reaches_the_scan(spark, data_root):
     assert "EqualTo(isapproved,1), GreaterThanOrEqual(entrydate" in text
 
 
-def test_version_join_broadcasts_only_below_its_bound(spark):
+def test_building_the_fact_runs_no_job_and_spark_picks_the_join(spark):
     from hourglass.operators import star
     from tests import fixtures
 
     sources = fixtures.star_sources(spark)
+    spark.sparkContext.setJobGroup("building", "plan only")
+    fact = star.fct_timesheet_monthly(sources)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("running", "results")
+    small = sorted(map(tuple, fact.collect()))
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        small = star.fct_timesheet_monthly(sources, broadcast_limit=100)
-        large = star.fct_timesheet_monthly(sources, broadcast_limit=3)
-        small_plan, large_plan = _plan(small), _plan(large)
-        assert "BroadcastHashJoin" in small_plan
-        assert "BroadcastHashJoin" not in large_plan and "SortMergeJoin" in large_plan
-        assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+        shuffled = star.fct_timesheet_monthly(sources)
+        assert "SortMergeJoin" in _plan(shuffled) and "BroadcastHashJoin" not in _plan(shuffled)
+        assert sorted(map(tuple, shuffled.collect())) == small
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
@@ -93,10 +95,26 @@ def test_shuffled_version_join_splits_a_hot_employee(spark):
             [(e * 10, e, None, None, None, None, None, None, None, None, dt.datetime(2023, 1, 1), None, True) for e in range(1, 60)],
             SRC_EMPLOYEES,
         )
-        joined = point_in_time_join(entries, versions, broadcast_limit=1)
+        joined = point_in_time_join(entries, versions)
         rows = joined.collect()
         assert len(rows) == n and len({r.entry_no for r in rows}) == n
         assert "SortMergeJoin(skew=true)" in _plan(joined)
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+def test_redeliveries_read_two_columns(spark, data_root):
+    from hourglass.plans import check_queries
+
+    plan = _plan(check_queries.entry_redeliveries(spark, os.path.join(data_root, "sf0.001")))
+    assert "ReadSchema: struct<entry_id:string,created_at:timestamp_ntz>" in plan
+
+
+def test_lookback_from_the_first_months_of_year_one():
+    import datetime as dt
+
+    from hourglass.functions.months import shift_months
+
+    assert shift_months(dt.date(1, 2, 1), -3) == dt.date(1, 1, 1)
+    assert shift_months(dt.date(1, 4, 30), -3) == dt.date(1, 1, 30)

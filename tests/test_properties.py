@@ -76,5 +76,5 @@ def test_results_do_not_depend_on_partitioning(spark, entries, chains, parts):
         sources.src_timesheet_entries.repartition(parts, "entry_date"),
     )
     one = sorted(map(tuple, star.fct_timesheet_monthly(sources).collect()), key=repr)
-    other = sorted(map(tuple, star.fct_timesheet_monthly(shuffled, broadcast_limit=None).collect()), key=repr)
+    other = sorted(map(tuple, star.fct_timesheet_monthly(shuffled).collect()), key=repr)
     assert one == other
