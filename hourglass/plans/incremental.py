@@ -176,9 +176,12 @@ def read_entries(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def _dims_fingerprint(employees: DataFrame, projects: DataFrame) -> tuple[int, int, int, int]:
-    """Order-independent content hash and row counts of the two dimension sources."""
+    """Order-independent content hash and row counts of the two dimension sources.
+
+    The hash function skips NULLs, so each column's NULL flag is hashed as well.
+    """
     def digest(df: DataFrame) -> tuple[int, int]:
-        row = df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.count(F.lit(1))).first()
+        row = df.agg(F.sum(F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)")), F.count(F.lit(1))).first()
         return int(row[0] or 0) % (2**61), int(row[1])
 
     e, ne = digest(employees)
@@ -228,7 +231,7 @@ def refresh_star_fact(
     entry month and batch; the fact under ``root/fact`` is partitioned by report_month. Months
     the batch's approved entries fall in are recomputed from all entries received for them.
     When the employee or project sources changed since the last refresh, every month is
-    rebuilt. A batch already applied is skipped, and a stopped batch is redone on restart
+    rebuilt, also if the batch itself was already applied. Otherwise such a batch is skipped, and a stopped batch is redone on restart
     without doubling, since every write is keyed by month and batch. A month's received
     partitions are compacted once `compact_after` batches have added to it.
     """
@@ -237,17 +240,20 @@ def refresh_star_fact(
     fact = VersionedTable(f"{root}/fact", "report_month")
     done = VersionedTable(f"{root}/batches", "batch_id")
     dims = VersionedTable(f"{root}/dims")
-    if str(batch_id) in done.current_loads(spark):
+    fingerprint = _dims_fingerprint(sources.src_employees, sources.src_projects)
+    previous = dims.read(spark).first() if dims.exists(spark) else None
+    dims_changed = previous is None or tuple(previous) != fingerprint
+    applied = str(batch_id) in done.current_loads(spark)
+    if applied and not dims_changed:
         return
 
-    keyed = batch.select(*[f.name for f in SRC_TIMESHEET_ENTRIES.fields]).withColumn(
-        "part", F.concat(_month_key(), F.lit("@"), F.lit(str(batch_id)))
-    )
-    received.replace(keyed, parts=sorted(r[0] for r in keyed.select("part").distinct().collect()))
+    if not applied:
+        keyed = batch.select(*[f.name for f in SRC_TIMESHEET_ENTRIES.fields]).withColumn(
+            "part", F.concat(_month_key(), F.lit("@"), F.lit(str(batch_id)))
+        )
+        received.replace(keyed, parts=sorted(r[0] for r in keyed.select("part").distinct().collect()))
 
-    fingerprint = _dims_fingerprint(sources.src_employees, sources.src_projects)
-    previous = dims.read(spark).first() if dims.exists(spark) else None
-    if previous is None or tuple(previous) != fingerprint:
+    if dims_changed:
         months = sorted({k.split("@")[0] for k in received.current_loads(spark)} - {"none"})
     else:
         approved = staging.stg_src_timesheet_entries(batch).where(F.col("entry_date").isNotNull())

@@ -8,10 +8,12 @@ The ``*_SQL`` constants state the results in standard SQL for the default month
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hourglass.functions.months import DEFAULT_SNAPSHOT_MONTH, validate_month
+from hourglass.functions.months import DEFAULT_SNAPSHOT_MONTH, month_bounds, validate_month
 from hourglass.operators import reports, snapshot, staging, star
 from hourglass.plans.star_queries import FCT_TIMESHEET_MONTHLY_SQL
 from hourglass.sources.tables import legacy_sources, read_source, star_sources
@@ -74,8 +76,11 @@ def lookback_anchor_differences(
 def snapshot_star_reconciliation(
     spark: SparkSession, tables_dir: str, month: int = DEFAULT_SNAPSHOT_MONTH
 ) -> DataFrame:
-    validate_month(month)
+    start, end = month_bounds(month)
     star_in = star_sources(spark, tables_dir)
+    # The month's bounds reach the scan, which the fact's own month column would not.
+    entries = star_in.src_timesheet_entries.where(F.col("entry_date").between(start, end))
+    star_in = replace(star_in, src_timesheet_entries=entries)
     return reports.snapshot_star_reconciliation(
         fct_project_monthly(spark, tables_dir, month),
         star.fct_timesheet_monthly(star_in),

@@ -118,3 +118,8 @@ def test_lookback_from_the_first_months_of_year_one():
 
     assert shift_months(dt.date(1, 2, 1), -3) == dt.date(1, 1, 1)
     assert shift_months(dt.date(1, 4, 30), -3) == dt.date(1, 1, 30)
+
+
+def test_reconciliation_reads_its_month_only(spark, data_root):
+    plan = _plan(snapshot_queries.snapshot_star_reconciliation(spark, os.path.join(data_root, "sf0.001")))
+    assert "GreaterThanOrEqual(entry_date,2024-10-01), LessTh" in plan

@@ -122,6 +122,25 @@ def test_incremental_refresh_matches_a_full_build(spark, scratch):
     assert sorted(map(tuple, incremental.read_star_fact(spark, root).collect())) == full
 
 
+def test_refresh_notices_changed_projects_without_new_entries(spark, scratch):
+    """The client's id moves to the empty manager column beside it, which keeps the same values."""
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from hourglass.operators.star import fct_timesheet_monthly
+
+    sources, root = fixtures.star_sources(spark), f"{scratch}/star"
+    columns = sources.src_projects.columns
+    before = sources.src_projects.withColumn("project_manager_id", F.lit(None).cast("bigint")).select(*columns)
+    after = before.withColumn("project_manager_id", F.col("client_id")).withColumn("client_id", F.lit(None).cast("bigint")).select(*columns)
+    for projects in (before, after):
+        changed = replace(sources, src_projects=projects)
+        incremental.refresh_star_fact(sources.src_timesheet_entries, 0, changed, root)
+        full = sorted(map(tuple, fct_timesheet_monthly(changed).collect()), key=repr)
+        assert sorted(map(tuple, incremental.read_star_fact(spark, root).collect()), key=repr) == full
+
+
 def test_star_build_publishes_dimensions_and_fact(spark, scratch, data_root):
     tables = os.path.join(data_root, "sf0.001")
     fact = jobs.star_build(spark, tables, f"{scratch}/star")
