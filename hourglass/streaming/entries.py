@@ -204,8 +204,10 @@ def daily_hours_alerts(
     """Maintain the employee-days above `limit` approved hours and log when a day first exceeds it.
 
     Day totals live in the state store; each micro-batch replaces the changed days in the
-    table of days over the limit (a day brought back to the limit leaves it) and appends an
-    alert for each day that was not over the limit before.
+    table of days over the limit (a day brought back to the limit leaves it) and logs an alert
+    for each day that no earlier micro-batch alerted. A micro-batch repeated after a stop thus
+    logs the same alerts again in place of its own, and a day alerts once however often it
+    passes the limit.
     """
     over = VersionedTable(over_root, "part")
     alerts = VersionedTable(alerts_root, "batch_id")
@@ -225,7 +227,8 @@ def daily_hours_alerts(
         else:
             before = spark.createDataFrame([], DAY_TOTALS_SCHEMA)
         now_over = updated.where(F.col("total_daily_hours") > limit)
-        first_time = now_over.join(before, _null_safe_match(now_over, before, keys), "left_anti")
+        alerted = read_alerts(spark, alerts_root).where(F.col("batch_id") < batch_id)
+        first_time = now_over.join(alerted, _null_safe_match(now_over, alerted, keys), "left_anti")
         alerts.replace(first_time.withColumn("batch_id", F.lit(batch_id)), parts=[batch_id])
         kept = before.join(updated.select(*keys), _null_safe_match(before, updated, keys), "left_anti")
         over.replace(kept.unionByName(now_over).withColumn("part", _month_part("entry_date")), parts=parts)
@@ -251,7 +254,8 @@ def late_entry_months(
     """Track, per work month, approved entries created after the month ended.
 
     The table holds one row per month with a late entry; a signal row is logged when a month
-    receives its first late entry, to trigger its reload.
+    receives its first late entry, to trigger its reload. As with the daily alerts, only signals
+    of earlier micro-batches count as given, so a repeated micro-batch keeps its own.
     """
     months = VersionedTable(months_root, "entry_month")
     signals = VersionedTable(signals_root, "batch_id")
@@ -266,11 +270,11 @@ def late_entry_months(
 
     def handle(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        known = set(months.current_loads(spark))
-        parts = [r[0] for r in updated.select(F.col("entry_month").cast("string")).collect()]
-        fresh = [p for p in parts if p not in known]
-        signal_rows = spark.createDataFrame([(p, batch_id) for p in fresh], "entry_month string, batch_id bigint")
-        signals.replace(signal_rows, parts=[batch_id])
+        late_months = updated.select(F.col("entry_month").cast("string"))
+        given = read_late_signals(spark, signals_root).where(F.col("batch_id") < batch_id)
+        fresh = late_months.join(given, "entry_month", "left_anti")
+        signals.replace(fresh.withColumn("batch_id", F.lit(batch_id)), parts=[batch_id])
+        parts = [r[0] for r in late_months.collect()]
         months.replace(updated.select(*[f.name for f in LATE_MONTHS_SCHEMA.fields]), parts=parts)
 
     return _run(totals, handle, checkpoint, "update", available_now)
@@ -280,6 +284,12 @@ def read_late_months(spark: SparkSession, months_root: str) -> DataFrame:
     return VersionedTable(months_root, "entry_month").read(spark, LATE_MONTHS_SCHEMA)
 
 
+def read_late_signals(spark: SparkSession, signals_root: str) -> DataFrame:
+    """The months that received a late entry, each with the micro-batch that signalled it."""
+    schema = T.StructType([T.StructField("entry_month", T.StringType()), T.StructField("batch_id", T.LongType())])
+    return VersionedTable(signals_root, "batch_id").read(spark, schema)
+
+
 # Running checks --------------------------------------------------------------------------------------
 
 CHECK_NAMES = (
@@ -300,7 +310,7 @@ def entry_check_counts(
 
     Three queries share the stream, each writing its own table: additive counts per micro-batch
     (rows, approved rows, approved rows missing a required value, rows naming an unknown project
-    or employee) in one aggregation, the number of new distinct entry ids (deduplicated in the
+    or employee), the number of new distinct entry ids (deduplicated in the
     state store), and the employee-days over 24 hours.
     """
     additive_counts = VersionedTable(f"{root}/counts_additive", "part")
@@ -308,35 +318,29 @@ def entry_check_counts(
     project_ids = sources.src_projects.select(F.col("project_id").alias("_pid")).distinct()
     employee_ids = sources.src_employees.select(F.col("employee_id").alias("_eid")).distinct()
 
+    def unknown(batch: DataFrame, column: str, known: DataFrame, key: str, name: str) -> DataFrame:
+        """Rows whose key is not known, counted per key first so that a frequent key joins as one row."""
+        per_key = batch.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        missing = per_key.join(known, F.col(column) == F.col(key), "left_anti")
+        return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(F.lit(name).alias("check_name"), "n")
+
     def additive(batch: DataFrame, batch_id: int) -> None:
         approved = F.coalesce(F.col("is_approved"), F.lit(False))
         missing = F.lit(False)
         for c in REQUIRED_ENTRY_COLUMNS:
             missing = missing | F.col(c).isNull()
-        flagged = (
-            batch.join(project_ids, F.col("project_id") == F.col("_pid"), "left")
-            .join(employee_ids, F.col("employee_id") == F.col("_eid"), "left")
-            .select(
-                approved.alias("approved"),
-                (approved & missing).alias("missing_required"),
-                (F.col("project_id").isNotNull() & F.col("_pid").isNull()).alias("unknown_project"),
-                (F.col("employee_id").isNotNull() & F.col("_eid").isNull()).alias("unknown_employee"),
-            )
+        counts = batch.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(approved).alias("approved_rows"),
+            F.count_if(approved & missing).alias("missing_required"),
         )
-        names = ("approved", "missing_required", "unknown_project", "unknown_employee")
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("rows"), *[F.sum(F.col(n).cast("long")).alias(n) for n in names]
+        rows = (
+            counts.unpivot([], counts.columns, "check_name", "n")
+            .unionByName(unknown(batch, "project_id", project_ids, "_pid", "unknown_project"))
+            .unionByName(unknown(batch, "employee_id", employee_ids, "_eid", "unknown_employee"))
         )
         part = f"additive-{batch_id}"
-        labels = {"rows": "rows", "approved": "approved_rows"} | {n: n for n in names[1:]}
-        cells = [
-            F.struct(F.lit(label).alias("check_name"), F.coalesce(F.col(c), F.lit(0)).alias("n"))
-            for c, label in labels.items()
-        ]
-        rows = counts.select(F.explode(F.array(*cells)).alias("c")).select(
-            "c.check_name", F.col("c.n").cast("bigint").alias("n"), F.lit(part).alias("part")
-        )
-        additive_counts.replace(rows, parts=[part])
+        additive_counts.replace(rows.withColumn("part", F.lit(part)), parts=[part])
 
     def distinct_ids(new_ids: DataFrame, batch_id: int) -> None:
         part = f"distinct-{batch_id}"
