@@ -30,7 +30,7 @@ from hourglass.sources.sinks import materialize
 # Similarity of at least 75 / 100.
 PERCENT = 75
 COUNTERS = 1 << 21
-# Up to so many documents that meet at a shingle are paired; more are linked in a chain.
+# Up to so many documents that meet at a shingle are paired; more are linked to one of them.
 PAIRED_DOCS = 32
 BLOCK_SHINGLES = 1 << 20
 BLOCK_DOCS = 1024
@@ -126,8 +126,9 @@ _ALWAYS = 1 << 40
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often two documents meet at a shingle, from rows in order of shingle and size.
 
-    If more than PAIRED_DOCS meet, neighbours of like size are linked for certain: documents of
-    like size then hang together over those between them.
+    If more than PAIRED_DOCS meet, each run of documents in which neighbours are of like size is
+    linked for certain to its smallest doc_id. A run that goes on in the next batch keeps some of
+    its documents for it, so that both parts hang together.
     """
 
     def rows(a: np.ndarray, b: np.ndarray, times: int | None) -> pa.RecordBatch:
@@ -149,9 +150,15 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.diff(first, append=len(shingle))
         many = np.repeat(sizes > PAIRED_DOCS, sizes)
         like = lambda step: (shingle[step:] == shingle[:-step]) & (100 * n[:-step] >= PERCENT * n[step:]) & (doc[step:] != doc[:-step])
-        chained = np.flatnonzero(like(1) & many[1:])
-        if len(chained):
-            yield rows(chained + 1, chained, _ALWAYS)
+        if many.any():
+            starts = np.ones(len(shingle), bool)
+            starts[1:] = (shingle[1:] != shingle[:-1]) | (100 * n[:-1] < PERCENT * n[1:])
+            run = np.cumsum(starts) - 1
+            order = np.lexsort((doc, run))
+            smallest = order[np.flatnonzero(starts)][run]
+            linked = np.flatnonzero(many & (doc != doc[smallest]))
+            if len(linked):
+                yield rows(linked, smallest[linked], _ALWAYS)
         few = ~many & (np.arange(len(many)) < open_)
         pairs = [(at + step, at) for step in range(1, PAIRED_DOCS) if step < len(shingle) for at in [np.flatnonzero(like(step) & few[step:])] if len(at)]
         if pairs:

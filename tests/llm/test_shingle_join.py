@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourglass.llm import shingle_join
@@ -52,6 +54,31 @@ def test_groups_match_brute_force(spark, monkeypatch, block):
     assert sorted(map(tuple, r.collect()), key=str) == brute_force(docs)
 
 
+def test_large_group_of_near_copies_matches_brute_force(spark):
+    r = random.Random(3)
+    words = [f"w{i}" for i in range(200)]
+    docs = []
+    for i in range(90):
+        copy = list(words)
+        copy[r.randrange(200)] = f"changed{i}"
+        docs.append((1000 - i, " ".join(copy[: r.choice([200, 200, 180, 120])])))
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == brute_force(docs)
+
+
+@pytest.mark.parametrize("rows", [7, 50, 1000])
+def test_many_documents_at_a_shingle_hang_together_over_batches(spark, rows):
+    doc = np.random.default_rng(1).permutation(300)
+    # Two runs of like size: 100 to 249 shingles, and 1000 to 1149.
+    n = np.r_[100:250, 1000:1150]
+    whole = pa.RecordBatch.from_arrays([pa.array(np.full(300, 5)), pa.array(n), pa.array(doc)], ["shingle", "n", "doc"])
+    parts = (whole[i : i + rows] for i in range(0, 300, rows))
+    links = [(r["a"], r["b"]) for batch in shingle_join._meetings(parts) for r in batch.to_pylist()]
+    found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    tops = [doc[:150].min(), doc[150:].min()]
+    assert found == {d: tops[i >= 150] for i, d in enumerate(doc.tolist()) if d not in tops}
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
