@@ -254,7 +254,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = _likely(texts, candidates).join(candidates, F.col("doc_id") == F.col("doc")).select("doc", "family", "blocks", "text")
     sets = sets.mapInArrow(_candidate_sets, "doc long, family long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    spread = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Two blocks that are compared are compared within themselves as well.
+    others = F.expr("filter(sequence(0, blocks - 1), other -> other <> own OR blocks = 1)")
+    spread = sets.withColumn("own", own).withColumn("other", F.explode(others))
     pairs = spread.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
     links = pairs.select("family", "i", "j", "doc", "shingles").groupBy("family", "i", "j").applyInPandas(_compared, "a long, b long")
     linked = components(links)
