@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.operators.checks import daily_hours_over, relationships, unique
@@ -171,17 +172,18 @@ def _relation_counts(relation: str, checks: Sequence[Check], df: DataFrame) -> D
 def _relationship_counts(relation: str, checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
     """All foreign-key checks of one child relation in a single pass over it.
 
-    The child is left-joined to each parent's distinct keys (so no row multiplies); a row
-    fails a check when its key is set and the parent key came back NULL.
+    The rows of each set key are counted before they meet the parent's keys, so a key that many
+    rows hold is compared once; rows without a key take no part.
     """
-    child = relations[relation].select(*[c.column for c in checks])
-    flags = []
-    for i, c in enumerate(checks):
-        key = F.col(c.field).alias(f"_p{i}")
-        parent = relations[c.parent].select(key).where(F.col(f"_p{i}").isNotNull()).distinct()
-        child = child.join(parent, F.col(c.column) == F.col(f"_p{i}"), "left")
-        flags.append((F.col(c.column).isNotNull() & F.col(f"_p{i}").isNull()).cast("long"))
-    counts = child.agg(*[F.sum(flag).alias(f"r{i}") for i, flag in enumerate(flags)])
+
+    def keys(columns: Sequence[tuple[int, str]]) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("key")) for i, c in columns]))
+
+    child = relations[relation].select(keys([(i, c.column) for i, c in enumerate(checks)]).alias("k")).select("k.*")
+    missing = child.where("key IS NOT NULL").groupBy("i", "key").agg(F.count(F.lit(1)).alias("n"))
+    parents = [relations[c.parent].select(keys([(i, c.field)]).alias("k")).select("k.*") for i, c in enumerate(checks)]
+    missing = missing.join(reduce(DataFrame.unionByName, parents), ["i", "key"], "left_anti")
+    counts = missing.agg(*[F.sum(F.when(F.col("i") == i, F.col("n"))).alias(f"r{i}") for i in range(len(checks))])
     return _stack(relation, counts, [("relationships", c.column, f"r{i}") for i, c in enumerate(checks)])
 
 

@@ -267,8 +267,9 @@ def conservation_breakdown(approved_entries: DataFrame, employees: DataFrame, pr
     (hours x (matches x project rows - 1)). The fact minus the entries is exactly
     ``extra_hours - no_version_hours - unknown_project_hours``.
 
-    Matches are counted once per distinct employee-day and project rows once per project id,
-    then joined back to the entries, so nothing is paired row by row.
+    Matches are counted once per distinct employee-day and joined back to the entries. Hours are
+    then summed per project, month and number of matches before they meet the project rows, so a
+    project with a large share of all entries joins as a few rows.
     """
     entries = approved_entries.where(F.col("entry_date").isNotNull()).select(
         "project_id", "employee_id", "entry_date", "hours"
@@ -285,13 +286,14 @@ def conservation_breakdown(approved_entries: DataFrame, employees: DataFrame, pr
         entries.where(~keyed).withColumn("matches", F.lit(None).cast("bigint"))
     )
     joined = (
-        with_matches.join(copies, "project_id", "left")
-        .select(
+        with_matches.groupBy(
+            "project_id",
             month_of(F.col("entry_date")).alias("report_month"),
-            "hours",
             F.coalesce(F.col("matches"), F.lit(0)).alias("m"),
-            F.coalesce(F.col("project_rows"), F.lit(0)).alias("p"),
         )
+        .agg(F.sum("hours").alias("hours"))
+        .join(copies, "project_id", "left")
+        .select("report_month", "hours", "m", F.coalesce(F.col("project_rows"), F.lit(0)).alias("p"))
     )
     m, p, h = F.col("m"), F.col("p"), F.col("hours")
 

@@ -31,6 +31,9 @@ from pyspark.sql import types as T
 
 WHOLE_TABLE = "*"
 
+# What Spark names the partition of rows whose partition value is NULL or empty.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 # Every this many commits the manifest's current state is written as one snapshot file.
 MANIFEST_SNAPSHOT_EVERY = 32
 
@@ -87,8 +90,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def _write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder; a partitioned write is first rebalanced on its partition
-    columns, so adaptive execution sizes the write tasks (splitting a large partition) instead of
+    """Write a new Parquet folder. Callers rebalance a partitioned write on its partition columns
+    first, so adaptive execution sizes the write tasks (splitting a large partition) instead of
     every task writing a small file into every partition."""
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -96,15 +99,19 @@ def _write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     writer.parquet(path)
 
 
-def _written_parts(spark: SparkSession, load_path: str, schema: T.StructType) -> set[str]:
-    """Partition values of a load, from its file listing; no data is read."""
-    files = spark.read.schema(schema).parquet(load_path).inputFiles()
-    parts = set()
-    for path in files:
+def _written_parts(spark: SparkSession, load_path: str, schema: T.StructType) -> dict[str, str]:
+    """Partition value -> folder name of a load, from its file listing; no data is read.
+
+    Spark escapes characters such as a colon in the folder name, and the listing escapes that
+    name once more as part of a URI.
+    """
+    folders = {}
+    for path in spark.read.schema(schema).parquet(load_path).inputFiles():
         for segment in path.split("/"):
             if segment.startswith("_part="):
-                parts.add(unquote(segment[len("_part="):]))
-    return parts
+                folder = unquote(segment)
+                folders[unquote(folder[len("_part="):])] = folder
+    return folders
 
 
 @dataclass(frozen=True)
@@ -209,13 +216,13 @@ class VersionedTable:
         staged = df.withColumn("_part", key)
         _write_parquet(staged.hint("rebalance", "_part"), load_path, ["_part"])
         present = _written_parts(df.sparkSession, load_path, staged.schema)
-        if None in present:
-            raise ValueError(f"{self.part_column} must not be NULL in a partitioned load")
-        wanted = present if parts is None else {str(p) for p in parts}
-        unexpected = present - wanted
+        if _NULL_PART in present:
+            raise ValueError(f"{self.part_column} must not be NULL or empty in a partitioned load")
+        wanted = set(present) if parts is None else {str(p) for p in parts}
+        unexpected = set(present) - wanted
         if unexpected:
             raise ValueError(f"load holds rows outside the partitions it replaces: {sorted(unexpected)[:5]}")
-        return [(v, f"{load_path}/_part={v}" if v in present else None) for v in sorted(wanted)]
+        return [(v, f"{load_path}/{present[v]}" if v in present else None) for v in sorted(wanted)]
 
     def replace(self, df: DataFrame, parts: Iterable[object] | None = None) -> None:
         """Write `df` as a new load and make it current for its partitions in one commit."""

@@ -286,3 +286,12 @@ def test_snapshot_build_rejects_a_bad_month_and_keeps_the_table(spark, scratch,
         jobs.snapshot_build(spark, tables, 202413, root)
     assert sorted(map(tuple, read_table(spark, f"{root}/fct_project_monthly").collect())) == first
     assert all(row[0] == 202410 for row in first)
+
+
+def test_partition_values_with_special_characters_and_nulls(spark, scratch):
+    table = VersionedTable(f"{scratch}/special", "batch")
+    table.replace(spark.createDataFrame([("2024-10-01T10:00", 1), ("a b/c%", 2)], "batch string, n int"))
+    assert sorted(r.n for r in table.read(spark).collect()) == [1, 2]
+    assert table.read(spark, parts=["2024-10-01T10:00"]).first().n == 1
+    with pytest.raises(ValueError, match="NULL"):
+        table.replace(spark.createDataFrame([(None, 3)], "batch string, n int"))
