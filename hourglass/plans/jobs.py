@@ -115,7 +115,7 @@ def snapshot_months(sources: LegacySources, months: Sequence[int]) -> DataFrame:
     projects = staging.stg_projects(sources.projects).select(
         "project_id", "client_id", "office_id", "budget_usd", "status", "closed_date"
     )
-    month_start = F.to_date(F.concat(F.col("snapshot_month").cast("string"), F.lit("01")), "yyyyMMdd")
+    month_start = F.make_date((F.col("snapshot_month") / 100).cast("int"), F.col("snapshot_month") % 100, F.lit(1))
     cutoff = F.add_months(month_start, -snapshot.LOOKBACK_MONTHS)
     in_scope = F.col("status").isin(*snapshot.OPEN_STATUSES) | (
         (F.col("status") == snapshot.CLOSED_STATUS) & (F.col("closed_date") >= cutoff)
