@@ -22,7 +22,7 @@ from hourglass.functions.months import month_of
 from hourglass.operators import staging
 from hourglass.operators.checks import REQUIRED_ENTRY_COLUMNS, entries_missing_required
 from hourglass.operators.joins import point_in_time_join
-from hourglass.plans.incremental import upsert_entries
+from hourglass.plans.incremental import ENTRY_BUCKETS, upsert_entries
 from hourglass.plans.jobs import STAR_FACT_SCHEMA
 from hourglass.sources.schemas import SRC_TIMESHEET_ENTRIES
 from hourglass.sources.sinks import VersionedTable
@@ -122,12 +122,18 @@ def _persisted(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame
 
 
 def ingest_entries(
-    stream: DataFrame, clean_root: str, quarantine_root: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    clean_root: str,
+    quarantine_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    buckets: int = ENTRY_BUCKETS,
 ) -> StreamingQuery:
     """Quarantine entries missing a required value and upsert the rest by entry_id.
 
     Quarantined rows keep all ten columns plus the list of missing columns, partitioned by
-    micro-batch so a replayed batch replaces its own rows.
+    micro-batch so a replayed batch replaces its own rows. `buckets` applies when the table of
+    valid entries is created; size it as for `upsert_entries`.
     """
     quarantine = VersionedTable(quarantine_root, "batch_id")
 
@@ -138,7 +144,7 @@ def ingest_entries(
         missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_ENTRY_COLUMNS]))
         bad = batch.where(invalid).withColumn("missing_columns", missing).withColumn("batch_id", F.lit(batch_id))
         quarantine.replace(bad, parts=[batch_id])
-        upsert_entries(batch.where(~invalid), clean_root, batch_id=f"stream-{batch_id}")
+        upsert_entries(batch.where(~invalid), clean_root, batch_id=f"stream-{batch_id}", buckets=buckets)
 
     return _run(stream, handle, checkpoint, "append", available_now)
 
