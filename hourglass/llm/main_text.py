@@ -4,7 +4,9 @@ Every piece of text hangs on a path of tags from the page's root. Menus and othe
 put little text and little punctuation on each of many nodes of a path; an article puts much on
 each. Per path the text length and the punctuation per node are summed up, smoothed with those of
 the box that holds the path, and multiplied. Paths that reach a share of the best one are content.
-An article element with a content path is taken whole, so its short headings and lines stay.
+Tags and names that mark page furniture only lower the ratio of their paths, and not even that where
+they hold half of the page's text. An article element with a content path is taken whole but for its
+furniture, so its short headings and lines stay.
 """
 
 from __future__ import annotations
@@ -43,127 +45,174 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",),
 CLOSE_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
-FURNITURE = frozenset("head nav footer aside form button select dialog svg object audio video canvas menu".split())
-# Words of a class, id or role that mark page furniture.
+UNREAD = frozenset("select svg object audio video canvas".split())
+FURNITURE = frozenset("nav footer aside form dialog menu".split())
+# Whole words of a class, id or role that mark page furniture.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist complementary consent contentinfo "
-    "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion "
-    "recommended related reply replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comment-list comment-respond commentlist "
+    "complementary consent contentinfo cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice disqus disqus-thread footer header "
+    "main-menu main-navigation masthead menu modal nav navbar navigation newsletter newsletter-signup notice notices popup post-navigation promo "
+    "promotion recommended related related-articles related-posts reply replies respond search search-form share share-buttons sharing sidebar "
+    "site-footer site-header site-navigation social social-links social-share sponsor sponsored subscribe toolbar widget widget-area".split()
 )
+# Furniture counts for so much of its ratio.
+FURNITURE_WEIGHT = 0.02
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
     tag: str
-    path: int
-    box: int
+    parent: int
+    block: int  # the element itself, or the block around an inline one
     article: int
+    linked: bool
     hidden: bool
+    furniture: bool
 
 
-@dataclass
-class _Text:
+@dataclass(slots=True)
+class _Block:
     text: str
-    path: int
-    box: int
-    article: int
+    element: int
+    length: int  # in code points, outside links
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE or (tag == "header" and not in_article):
         return True
-    if "=" not in attributes or tag in ("html", "body"):
+    if "=" not in attributes:
         return False
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return not FURNITURE_NAMES.isdisjoint(names.replace("_", "-").split())
 
 
-def visible_texts(page: str) -> Iterator[_Text | None]:
-    """Texts outside page furniture in page order; None stands where a block ends."""
-    numbers: dict[tuple[int, str], int] = {}  # of the tag paths, by parent's number and tag
-    stack = [_Element("", 0, 0, 0, False)]
+def page_blocks(page: str) -> tuple[list[_Element], list[_Block]]:
+    """Elements, each after its parent, and the texts between the ends of blocks in page order."""
+    elements = [_Element("", 0, 0, 0, False, False, False)]
+    blocks: list[_Block] = []
+    pieces: list[tuple[str, int]] = []
+    stack = [0]
     at = articles = 0
+
+    def read(end: int) -> None:
+        if end > at and not elements[stack[-1]].hidden:
+            pieces.append((html.unescape(page[at:end]), stack[-1]))
+
+    def end_block() -> None:
+        text = " ".join("".join(piece for piece, _ in pieces).split())
+        if text:
+            linked = sum(len(" ".join(piece.split())) for piece, element in pieces if elements[element].linked)
+            blocks.append(_Block(text, elements[pieces[0][1]].block, max(0, len(text) - linked)))
+        pieces.clear()
+
     for found in _MARKUP.finditer(page):
-        top = stack[-1]
-        if found.start() > at and not top.hidden:
-            yield _Text(html.unescape(page[at : found.start()]), top.path, top.box, top.article)
+        read(found.start())
         at = found.end()
         if not found["tag"]:
             continue
         tag = found["tag"].lower()
         if tag not in INLINE:
-            yield None
+            end_block()
         if found["close"]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
+                open_tag = elements[stack[depth]].tag
+                if open_tag == tag:
                     del stack[depth:]
                     break
-                if stack[depth].tag in BOXES and tag not in BOXES:
+                if open_tag in BOXES and tag not in BOXES:
                     break
             continue
         if tag in VOID:
             continue
         ended = ("p",) if tag in CLOSE_PARAGRAPH else CLOSES.get(tag, ())
         for depth in range(len(stack) - 1, 0, -1) if ended else ():
-            if stack[depth].tag in ended:
+            open_tag = elements[stack[depth]].tag
+            if open_tag in ended:
                 del stack[depth:]
                 break
-            if stack[depth].tag not in INLINE:
+            if open_tag not in INLINE:
                 break
-        top = stack[-1]
-        if found["attributes"].endswith("/") and tag in ("path", "use", "circle", "rect"):
+        if found["attributes"].endswith("/") and tag in ("svg", "path", "use", "circle", "rect"):
             continue
-        path = numbers.setdefault((top.path, tag), len(numbers) + 1)
-        if tag in ARTICLES and not top.article:
+        number, top = len(elements), elements[stack[-1]]
+        article = top.article
+        if tag in ARTICLES and not article:
             articles += 1
             article = articles
-        else:
-            article = top.article
-        hidden = top.hidden or _is_furniture(tag, found["attributes"], top.article > 0)
-        stack.append(_Element(tag, path, path if tag in BOXES else top.box, article, hidden))
-    if at < len(page) and not stack[-1].hidden:
-        top = stack[-1]
-        yield _Text(html.unescape(page[at:]), top.path, top.box, top.article)
-
-
-def content_paths(texts: list[_Text]) -> set[tuple[int, int]]:
-    """(article, path) pairs whose fused ratio reaches CONTENT_SHARE of the page's best."""
-    sums: dict[tuple[int, int], list[float]] = defaultdict(lambda: [0, 0, 0])
-    boxes: dict[tuple[int, int], list[float]] = defaultdict(lambda: [0, 0, 0])
-    box_of = {}
-    for t in texts:
-        length = len(t.text.strip())
-        if not length:
-            continue
-        box_of[t.article, t.path] = t.article, t.box
-        for total in (sums[t.article, t.path], boxes[t.article, t.box]):
+        inline = tag in INLINE
+        furniture = not inline and _is_furniture(tag, found["attributes"], top.article > 0)
+        elements.append(
+            _Element(tag, stack[-1], top.block if inline else number, article, top.linked or tag in ("a", "button"), top.hidden or tag in UNREAD, furniture)
+        )
+        stack.append(number)
+    read(len(page))
+    end_block()
+    return elements, blocks
+
+
+def lowered_elements(elements: list[_Element], blocks: list[_Block]) -> list[bool]:
+    """Which elements are, or lie in, furniture that holds less than half of the page's text."""
+    held = [0] * len(elements)
+    for block in blocks:
+        held[block.element] += block.length
+    for number in range(len(elements) - 1, 0, -1):
+        held[elements[number].parent] += held[number]
+    lowered = [False] * len(elements)
+    for number, element in enumerate(elements[1:], 1):
+        lowered[number] = lowered[element.parent] or (element.furniture and 2 * held[number] < held[0])
+    return lowered
+
+
+def on_content_paths(elements: list[_Element], blocks: list[_Block], lowered: list[bool]) -> list[bool]:
+    """Whether the fused ratio of each block's tag path reaches CONTENT_SHARE of the page's best."""
+    numbers: dict[tuple[int, str, bool], int] = {}
+    paths, boxes = [0] * len(elements), [0] * len(elements)
+    for at, element in enumerate(elements[1:], 1):
+        if element.block == at:
+            above = elements[element.parent].block
+            paths[at] = numbers.setdefault((paths[above], element.tag, lowered[at]), len(numbers) + 1)
+            boxes[at] = paths[at] if element.tag in BOXES else boxes[above]
+    sums: dict[tuple[int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
+    box_sums: dict[tuple[int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
+    of_box, weights, keys = {}, {}, []
+    for block in blocks:
+        article = elements[block.element].article
+        key, box = (article, paths[block.element]), (article, boxes[block.element])
+        keys.append(key)
+        of_box[key], weights[key] = box, FURNITURE_WEIGHT if lowered[block.element] else 1
+        signs = len(_PUNCTUATION.findall(block.text))
+        for total in (sums[key], box_sums[box]):
             total[0] += 1
-            total[1] += length
-            total[2] += len(_PUNCTUATION.findall(t.text))
+            total[1] += block.length
+            total[2] += signs
     fused = {}
-    for path, (nodes, length, signs) in sums.items():
-        box_nodes, box_length, box_signs = boxes[box_of[path]]
+    for key, (nodes, length, signs) in sums.items():
+        box_nodes, box_length, box_signs = box_sums[of_box[key]]
         smooth_length = (length / nodes + box_length / box_nodes) / 2
         smooth_signs = (signs / nodes + box_signs / box_nodes) / 2
-        fused[path] = smooth_length * (1 + smooth_signs)
+        fused[key] = weights[key] * smooth_length * (1 + smooth_signs)
     least = CONTENT_SHARE * max(fused.values(), default=0)
-    return {path for path, value in fused.items() if value >= least}
+    return [fused[key] >= least for key in keys]
 
 
 def main_text(page: str | None) -> str:
     """Main text of one page: blocks in page order, joined by one space."""
     if not page:
         return ""
-    pieces = list(visible_texts(page))
-    chosen = content_paths([t for t in pieces if t is not None])
-    articles = {article for article, _ in chosen if article}
+    elements, blocks = page_blocks(page)
+    if not any(block.length for block in blocks):
+        for block in blocks:
+            block.length = len(block.text)
+    lowered = lowered_elements(elements, blocks)
+    chosen = on_content_paths(elements, blocks, lowered)
+    articles = {elements[b.element].article for b, content in zip(blocks, chosen) if content} - {0}
     kept = []
-    for t in pieces:
-        if t is None:
-            kept.append(" ")
-        elif t.article in articles if articles else (t.article, t.path) in chosen:
-            kept.append(t.text)
-    return " ".join("".join(kept).split())
+    for block, content in zip(blocks, chosen):
+        if articles:
+            content = elements[block.element].article in articles and (content or not lowered[block.element])
+        if content:
+            kept.append(block.text)
+    return " ".join(kept)
 
 
 @F.pandas_udf(T.StringType())

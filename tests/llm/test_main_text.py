@@ -26,6 +26,22 @@ def test_page_without_article_element_keeps_wordy_paths():
     assert text.startswith("Sentence 0, with") and "Sentence 7" in text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body><div class="site has-sidebar"><article>{}</article></div></body>',
+        '<body><div class="sidebar"><div>{}</div></div></body>',
+        '<article><div class="elementor-widget-text-editor">{}</div></article>',
+        '<article><header class="entry-header">{}</header></article>',
+        "<body><form action='/'><nav><a href='/'>Home</a></nav><div>{}</div></form></body>",
+        "<head><meta charset=utf-8><body><p>{}</body>",
+    ],
+)
+def test_names_and_forms_around_the_text_do_not_drop_it(page):
+    text = "The first line, with some words. The second, with more of them."
+    assert main_text(page.format(text)) == text
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
