@@ -5,8 +5,8 @@ put little text and little punctuation on each of many nodes of a path; an artic
 each. Per path the text length and the punctuation per node are summed up, smoothed with those of
 the box that holds the path, and multiplied. Paths that reach a share of the best one are content.
 Tags and names that mark page furniture only lower the ratio of their paths, and not even that where
-they hold half of the page's text. An article element with a content path is taken whole but for its
-furniture, so its short headings and lines stay.
+they hold half of the page's text. Lists that hold little but links are menus. Headings, list items,
+cells and other short blocks stay where they lie among content.
 """
 
 from __future__ import annotations
@@ -55,6 +55,15 @@ FURNITURE_NAMES = frozenset(
     "promotion recommended related related-articles related-posts reply replies respond search search-form share share-buttons sharing sidebar "
     "site-footer site-header site-navigation social social-links social-share sponsor sponsored subscribe toolbar widget widget-area".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LABELS = frozenset("th dt caption legend summary".split())
+PARTS = HEADINGS | LABELS | frozenset("li dd td blockquote pre figcaption".split())
+CELLS = frozenset(("td", "th"))
+# Boxes and lists whose links are counted together. Cells belong to their table.
+GROUPS = (BOXES - CELLS) | frozenset("ul ol dl table nav".split())
+# A group is a menu if links hold this share of its text and its blocks are this short on average.
+MENU_SHARE = 0.67
+MENU_CHARS = 60
 # Furniture counts for so much of its ratio.
 FURNITURE_WEIGHT = 0.02
 
@@ -163,6 +172,21 @@ def lowered_elements(elements: list[_Element], blocks: list[_Block]) -> list[boo
     return lowered
 
 
+def menu_blocks(elements: list[_Element], blocks: list[_Block]) -> list[bool]:
+    """Which blocks lie in a menu. Headings don't: many link to their own page."""
+    groups = [0] * len(elements)
+    for at, element in enumerate(elements[1:], 1):
+        groups[at] = at if element.tag in GROUPS else groups[element.parent]
+    sums: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
+    for block in blocks:
+        total = sums[groups[block.element]]
+        total[0] += 1
+        total[1] += len(block.text)
+        total[2] += len(block.text) - block.length
+    menus = {group for group, (n, length, linked) in sums.items() if linked > MENU_SHARE * length and length < MENU_CHARS * n}
+    return [groups[block.element] in menus and elements[block.element].tag not in HEADINGS for block in blocks]
+
+
 def on_content_paths(elements: list[_Element], blocks: list[_Block], lowered: list[bool]) -> list[bool]:
     """Whether the fused ratio of each block's tag path reaches CONTENT_SHARE of the page's best."""
     numbers: dict[tuple[int, str, bool], int] = {}
@@ -195,24 +219,62 @@ def on_content_paths(elements: list[_Element], blocks: list[_Block], lowered: li
     return [fused[key] >= least for key in keys]
 
 
+def with_short_blocks(elements: list[_Element], blocks: list[_Block], chosen: list[bool], other: list[bool]) -> list[bool]:
+    """Add to the chosen blocks the short ones that belong to them, but none of `other`.
+
+    These are the blocks of a box that directly holds a chosen one (a table's cells count as in the
+    table's box), parts such as headings and list items between chosen blocks, and headings and
+    labels ahead of them.
+    """
+    boxes, parts = [0] * len(elements), [""] * len(elements)
+    for at, element in enumerate(elements[1:], 1):
+        boxes[at] = at if element.tag in BOXES else boxes[element.parent]
+        parts[at] = element.tag if element.tag in PARTS else "" if element.tag in BOXES else parts[element.parent]
+    holding = {boxes[block.element] for block, content in zip(blocks, chosen) if content}
+    around = [0] * len(elements)
+    for at, element in enumerate(elements[1:], 1):
+        around[at] = at if boxes[at] == at and (element.tag not in CELLS or at in holding) else around[element.parent]
+    first: dict[int, int] = {}
+    for at, (block, content) in enumerate(zip(blocks, chosen)):
+        if content:
+            first.setdefault(elements[block.element].article, at)
+    kept = list(chosen)
+    later: set[int] = set()  # articles with a chosen block further down
+    leads = False  # whether the next block that is no heading or label stays
+    for at in range(len(blocks) - 1, -1, -1):
+        element = blocks[at].element
+        article, part = elements[element].article, parts[element]
+        if not chosen[at] and not other[at]:
+            between = article in later and first[article] < at
+            title = part in HEADINGS and ((article and article in later) or (part == "h1" and later))
+            label = part in HEADINGS | LABELS and leads
+            kept[at] = around[element] in holding or bool(part and between) or bool(title) or label
+        if chosen[at]:
+            later.add(article)
+        if part not in HEADINGS | LABELS:
+            leads = kept[at]
+    return kept
+
+
 def main_text(page: str | None) -> str:
     """Main text of one page: blocks in page order, joined by one space."""
     if not page:
         return ""
     elements, blocks = page_blocks(page)
+    menus = menu_blocks(elements, blocks)
+    if not all(menus):
+        blocks = [block for block, menu in zip(blocks, menus) if not menu]
     if not any(block.length for block in blocks):
         for block in blocks:
             block.length = len(block.text)
     lowered = lowered_elements(elements, blocks)
     chosen = on_content_paths(elements, blocks, lowered)
-    articles = {elements[b.element].article for b, content in zip(blocks, chosen) if content} - {0}
-    kept = []
-    for block, content in zip(blocks, chosen):
-        if articles:
-            content = elements[block.element].article in articles and (content or not lowered[block.element])
-        if content:
-            kept.append(block.text)
-    return " ".join(kept)
+    in_articles = [elements[block.element].article > 0 for block in blocks]
+    length = sum(block.length for block, content in zip(blocks, chosen) if content)
+    if 2 * sum(block.length for block, content, inside in zip(blocks, chosen, in_articles) if content and inside) > length:
+        chosen = [content and inside for content, inside in zip(chosen, in_articles)]
+    kept = with_short_blocks(elements, blocks, chosen, [lowered[block.element] for block in blocks])
+    return " ".join(block.text for block, stays in zip(blocks, kept) if stays)
 
 
 @F.pandas_udf(T.StringType())

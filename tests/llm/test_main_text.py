@@ -26,6 +26,25 @@ def test_page_without_article_element_keeps_wordy_paths():
     assert text.startswith("Sentence 0, with") and "Sentence 7" in text
 
 
+LONG = "Some words, then more of them, and again a few, which fill the line. " * 5
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_short_parts_stay_and_unnamed_furniture_goes(box):
+    page = f"""<body><{box}><h2>Heading</h2><p>{LONG}<a href="/x">linked bit</a> {LONG}</p>
+    <ul><li>Two eggs</li><li><a href="/milk">Milk</a></li></ul><p>{LONG}</p>
+    <ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul><div class="x1">Buy now</div>
+    <table><tr><th>Size</th><td>Small</td></tr></table><blockquote>So be it</blockquote><p>{LONG}</p>
+    <div class="x2"><p>Nice one.</p><p>Me too.</p></div></{box}></body>"""
+    line = LONG.strip()
+    assert main_text(page) == f"Heading {line} linked bit {line} Two eggs Milk {line} Size Small So be it {line}"
+
+
+def test_parts_in_boxes_of_their_own_stay_between_content():
+    page = f"<div><div><h1>Title</h1></div><div><p>{LONG}</p></div><div><h2>Next</h2></div><div><ul><li>Tea</li></ul></div><div><p>{LONG}</p></div></div>"
+    assert main_text(page) == f"Title {LONG}Next Tea {LONG.strip()}"
+
+
 @pytest.mark.parametrize(
     "page",
     [
