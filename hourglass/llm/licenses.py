@@ -24,6 +24,8 @@ BAND = 8
 COVERAGE = 0.8
 # In a shorter notice a single word may name another licence, so all of its words must be there.
 SHORT_WORDS = 20
+# A notice that is matched well enough shares at least this part of its fingerprints.
+PRINTS_SHARED = 1 / 8
 
 _SPLITTER = Splitter.by_kind(lower=True, punctuation=False)
 
@@ -65,13 +67,17 @@ class LicenseIndex:
         words = hashed_words(pa.array([text for _, text in templates], pa.string()), _SPLITTER)
         self.names = [name for name, _ in templates]
         self.words = [words.hashes[a:b] for a, b in zip(words.offsets, words.offsets[1:])]
+        self.longest = max(map(len, self.words), default=0) + BAND
         rows = []
         for number, own in enumerate(self.words):
             runs = runs_hashed(own, RUN_WORDS)
             rows += [(int(runs[at]), number, int(at)) for at in winnowed(runs)]
+        self.least = np.bincount([number for _, number, _ in rows], minlength=len(self.words)) * PRINTS_SHARED
+        self.short = {number: frozenset(own.tolist()) for number, own in enumerate(self.words) if len(own) < SHORT_WORDS}
         rows.sort()
         self.prints = np.array([r[0] for r in rows], np.uint64)
-        self.places = [(number, at) for _, number, at in rows]
+        self.numbers = np.array([r[1] for r in rows], np.int64)
+        self.starts = np.array([r[2] for r in rows], np.int64)
         self.marks = np.zeros(1 << 16, bool)
         self.marks[(self.prints & np.uint64(0xFFFF)).astype(np.int64)] = True
 
@@ -81,33 +87,44 @@ class LicenseIndex:
         runs = runs_hashed(words.hashes, RUN_WORDS)
         maybe = np.flatnonzero(self.marks[(runs & np.uint64(0xFFFF)).astype(np.int64)])
         first, past = np.searchsorted(self.prints, runs[maybe]), np.searchsorted(self.prints, runs[maybe], "right")
+        # Each place with each fingerprint there, as the notice's number and its start in the text.
+        times = past - first
+        places = np.repeat(maybe, times)
+        prints = np.arange(len(places)) + np.repeat(first - (np.cumsum(times) - times), times)
+        numbers, starts = self.numbers[prints], places - self.starts[prints]
+        line = numbers * (len(words.hashes) + 4 * self.longest) + starts + 2 * self.longest
+        ordered = np.sort(line)
+        near = np.searchsorted(ordered, line + BAND, "right") - np.searchsorted(ordered, line - BAND)
+        likely = np.flatnonzero(near >= self.least[numbers])
         tried: dict[tuple[int, int], int] = {}
         found = []
-        for place, a, b in zip(maybe[past > first].tolist(), first[past > first].tolist(), past[past > first].tolist()):
+        for place, number, start in zip(places[likely].tolist(), numbers[likely].tolist(), starts[likely].tolist()):
             text = int(np.searchsorted(words.offsets, place, "right")) - 1
             begin, end = int(words.offsets[text]), int(words.offsets[text + 1])
-            for number, at in self.places[a:b]:
-                start = place - at
-                # The alignment around an earlier fingerprint of the same notice covers this one.
-                if place + RUN_WORDS > end or abs(start - tried.get((text, number), -(1 << 60))) <= BAND // 2:
-                    continue
-                tried[text, number] = start
-                template = self.words[number]
-                low = start - BAND
-                around = np.zeros(len(template) + 2 * BAND, np.uint64)
-                lo, hi = max(low, begin), min(low + len(around), end)
-                around[lo - low : hi - low] = words.hashes[lo:hi]
-                n, left, right = aligned(template, around)
-                if n >= (1 if len(template) < SHORT_WORDS else COVERAGE) * len(template):
-                    found.append((text, -n, low + left, low + right, number))
-        # Of overlapping notices the one with the most matched words counts.
+            # The alignment around an earlier fingerprint of the same notice covers this one.
+            if place + RUN_WORDS > end or abs(start - tried.get((text, number), -(1 << 60))) <= BAND // 2:
+                continue
+            tried[text, number] = start
+            template = self.words[number]
+            low = start - BAND
+            around = np.zeros(len(template) + 2 * BAND, np.uint64)
+            lo, hi = max(low, begin), min(low + len(around), end)
+            around[lo - low : hi - low] = words.hashes[lo:hi]
+            short = self.short.get(number)
+            if short and not short.issubset(around.tolist()):
+                continue
+            n, left, right = aligned(template, around)
+            extra = right - left - n
+            if n == len(template) and 2 * extra <= n if short else n >= COVERAGE * len(template):
+                found.append((text, len(template) - n + extra - n, low + left, low + right, number, n))
+        # Of overlapping notices the one counts whose matched words most exceed those that only one side has.
         taken: dict[int, list[tuple[int, int]]] = {}
-        for text, n, left, right, number in sorted(found):
+        for text, _, left, right, number, n in sorted(found):
             spans = taken.setdefault(text, [])
             if all(right <= a or left >= b for a, b in spans):
                 spans.append((left, right))
                 origin = int(words.text_starts[text])
-                yield text, self.names[number], -n / len(self.words[number]), -n, int(words.starts[left]) - origin, int(words.ends[right - 1]) - origin
+                yield text, self.names[number], n / len(self.words[number]), n, int(words.starts[left]) - origin, int(words.ends[right - 1]) - origin
 
 
 def license_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
