@@ -87,38 +87,36 @@ class _Table:
 class CuckooFilter:
     """Set of 64-bit key hashes without false negatives; about 1 in 8,000 absent keys seem present.
 
-    Keys are inserted once each and only present keys are deleted. When a table is full, another
-    one is added, so the filter takes any number of keys.
+    Keys are inserted once each and only present keys are deleted. All keys are in one table, so a
+    deletion can only meet the key's own fingerprint. A full filter is built anew from its keys.
     """
 
-    def __init__(self, tables: list[_Table] | None = None):
-        self.tables = tables or []
+    def __init__(self, table: _Table | None = None):
+        self.table = table or _Table.for_keys(0)
 
-    def insert(self, keys: np.ndarray) -> None:
-        if len(keys) and not (self.tables and self.tables[-1].insert(keys)):
-            room = len(keys)
-            while not (table := _Table.for_keys(room)).insert(keys):
-                room *= 2
-            self.tables.append(table)
+    @staticmethod
+    def of(keys: np.ndarray) -> CuckooFilter:
+        room = len(keys)
+        while not (table := _Table.for_keys(room)).insert(keys):
+            room *= 2
+        return CuckooFilter(table)
+
+    def insert(self, keys: np.ndarray) -> bool:
+        """False, and nothing inserted, if the filter is too full."""
+        return len(keys) <= self.table.cells.size and self.table.insert(keys)
 
     def contains(self, keys: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(keys), bool)
-        for table in self.tables:
-            found |= table.contains(keys)
-        return found
+        return self.table.contains(keys)
 
     def delete(self, keys: np.ndarray) -> None:
-        for table in self.tables:
-            here = table.contains(keys)
-            table.delete(keys[here])
-            keys = keys[~here]
+        self.table.delete(keys)
 
     def to_bytes(self) -> bytes:
         out = io.BytesIO()
-        np.savez_compressed(out, *[t.cells for t in self.tables])
+        np.savez_compressed(out, self.table.cells)
         return out.getvalue()
 
     @staticmethod
     def from_bytes(data: bytes) -> CuckooFilter:
         with np.load(io.BytesIO(data)) as tables:
-            return CuckooFilter([_Table(tables[name]) for name in tables.files])
+            return CuckooFilter(_Table(tables[tables.files[0]]))

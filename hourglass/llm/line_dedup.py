@@ -69,13 +69,20 @@ def _changed(gone: bool):
     def change(keys: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
         shard = (keys if len(keys) else filters)["shard"].iloc[0]
         current = _filter_of(filters)
-        if len(keys):
-            (current.delete if gone else current.insert)(_hashes(keys["key"]))
-        return pd.DataFrame({"shard": [shard], "filter": [current.to_bytes()]})
+        fits = True
+        if len(keys) and gone:
+            current.delete(_hashes(keys["key"]))
+        elif len(keys):
+            fits = current.insert(_hashes(keys["key"]))
+        return pd.DataFrame({"shard": [shard], "filter": [current.to_bytes() if fits else None]})
 
     return change
 
 
+def _built(keys: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"shard": keys["shard"].iloc[:1], "filter": [CuckooFilter.of(_hashes(keys["key"])).to_bytes()]})
+
+
 _FILTER = "shard int, filter binary"
 
 
@@ -93,9 +100,7 @@ class LineIndex:
         """Index of a first set of documents."""
         holders = materialize(line_keys(docs).distinct(), "line-holders")
         counts = materialize(_counted(holders), "line-counts")
-        filters = counts.select("shard", "key").groupBy("shard").applyInPandas(
-            lambda keys: _changed(False)(keys, keys[:0]), _FILTER
-        )
+        filters = counts.select("shard", "key").groupBy("shard").applyInPandas(_built, _FILTER)
         return LineIndex(holders, _shared(counts), materialize(filters, "line-filters"))
 
     def add(self, docs: DataFrame) -> LineIndex:
@@ -107,8 +112,12 @@ class LineIndex:
         counts = materialize(_counted(rows.unionByName(old).distinct()), "line-counts")
         fresh = keys.join(old.select("shard", "key").distinct(), ["shard", "key"], "left_anti")
         # A key that only seems known has the filter entry of another key; it gets its own.
-        filters = materialize(self._with_filter(fresh, _changed(False), _FILTER), "line-filters")
+        grown = materialize(self._with_filter(fresh, _changed(False), _FILTER), "line-grown")
         holders = materialize(self.holders.unionByName(rows).distinct(), "line-holders")
+        # Filters without room for the new keys are built anew from all keys of their shards.
+        full = F.broadcast(grown.where("filter IS NULL").select("shard"))
+        rebuilt = holders.join(full, "shard", "left_semi").select("shard", "key").distinct().groupBy("shard").applyInPandas(_built, _FILTER)
+        filters = materialize(grown.where("filter IS NOT NULL").unionByName(rebuilt), "line-filters")
         return LineIndex(holders, self._replaced(keys, counts), filters)
 
     def remove(self, doc_ids: DataFrame) -> LineIndex:

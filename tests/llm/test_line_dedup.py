@@ -64,12 +64,25 @@ def test_adding_and_removing_equals_building_anew(spark):
 def test_cuckoo_filter_keeps_all_keys_and_forgets_deleted_ones():
     keys = np.random.default_rng(5).integers(0, 2**64, 60_000, dtype=np.uint64)
     stored, other = keys[:40_000], keys[40_000:]
-    filled = CuckooFilter()
+    filled, n = CuckooFilter(), 0
     for part in np.array_split(stored, 7):
-        filled.insert(part)
+        n += len(part)
+        if not filled.insert(part):
+            filled = CuckooFilter.of(stored[:n])
     filled = CuckooFilter.from_bytes(filled.to_bytes())
     assert filled.contains(stored).all()
     assert filled.contains(other).mean() < 0.002
     filled.delete(stored[:5_000])
     assert filled.contains(stored[5_000:]).all()
     assert filled.contains(stored[:5_000]).mean() < 0.01
+    filled.delete(stored[20_000:])
+    assert filled.contains(stored[5_000:20_000]).all()
+
+
+def test_known_lines_are_found_after_a_filter_grew_and_shrank(spark):
+    make = lambda *docs: spark.createDataFrame([(doc, "\n".join(lines), "") for doc, lines in docs], SCHEMA)
+    first = [f"one of the first lines, number {i}" for i in range(1_000)]
+    index = LineIndex.of(make((1, first))).add(make((2, [f"one of many more lines, number {i}" for i in range(60_000)])))
+    again = make((3, first))
+    index = index.remove(make((2, []))).add(again)
+    assert index.deduplicate(again).first().n_dropped == 1_000
