@@ -33,13 +33,13 @@ _NEWER = (
     "1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 "
     "1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
 )
-_NEWER_CLASS = "".join("-".join(chr(int(end, 16)) for end in part.split("-")) for part in _NEWER.split())
+NEWER_CLASS = "".join("-".join(chr(int(end, 16)) for end in part.split("-")) for part in _NEWER.split())
 _ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
 _PIECES = regex.compile(rf"{_ENDINGS}|\p{{L}}+|\p{{N}}|[^\p{{White_Space}}\p{{L}}\p{{N}}]+")
 _PIECES_OF_NEWER = regex.compile(
-    rf"(?V1){_ENDINGS}|[\p{{L}}--[{_NEWER_CLASS}]]+|[\p{{N}}--[{_NEWER_CLASS}]]|[[^\p{{White_Space}}\p{{L}}\p{{N}}][{_NEWER_CLASS}]]+"
+    rf"(?V1){_ENDINGS}|[\p{{L}}--[{NEWER_CLASS}]]+|[\p{{N}}--[{NEWER_CLASS}]]|[[^\p{{White_Space}}\p{{L}}\p{{N}}][{NEWER_CLASS}]]+"
 )
-_HAS_NEWER = regex.compile(f"[{_NEWER_CLASS}]")
+_HAS_NEWER = regex.compile(f"[{NEWER_CLASS}]")
 
 
 def byte_signs() -> dict[int, str]:

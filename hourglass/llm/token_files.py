@@ -14,41 +14,33 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate
 from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from hourglass.llm.bpe import is_latin
+from hourglass.llm.pieces import PieceEncoder, byte_level_cuts, piece_ids
+from hourglass.llm.words import slices
 
 # Stands in the files for a NULL doc_id.
 NO_DOC = np.iinfo(np.int64).min
 
 _SHARD = "shard int, n_docs long, n_tokens long"
-_BATCH_TEXTS = 1024
+_SLICE_BYTES = 1 << 22
 _BATCH_IDS = 1 << 21
 
 
-# The pieces into which byte-level tokenizers cut a text before they encode each on its own.
-_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
-_CACHED_PIECES = 300_000
-
-
 class _Encoder:
-    """Encodes texts with the tokenizers library. If the tokenizer is a byte-level one, each
-    distinct piece is encoded once, since most of a text repeats earlier pieces."""
+    """Encodes texts with the tokenizers library: piece by piece if the tokenizer is a byte-level
+    one, since texts repeat most of their pieces, else text by text."""
 
     def __init__(self, data: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -59,25 +51,18 @@ class _Encoder:
         cut = parsed["pre_tokenizer"] or {}
         self.by_piece = parsed["normalizer"] is None and cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]
         self.added = [t["content"] for t in parsed["added_tokens"]]
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        # Texts with special tokens, or with letters outside Latin-1 whose class may differ
-        # between versions of Unicode, are left to the library as a whole.
-        plain = [self.by_piece and is_latin(t) and not any(a in t for a in self.added) for t in texts]
-        pieces = [_PIECES.findall(t) if p else [] for t, p in zip(texts, plain)]
-        needed = set().union(*pieces)
-        new = [w for w in needed if w not in self.known]
-        if len(self.known) + len(new) > _CACHED_PIECES:
-            self.known.clear()
-            new = list(needed)
-        self.known.update(zip(new, self._ids(new)))
-        whole = iter(self._ids([t for t, p in zip(texts, plain) if not p]))
-        known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in found]) if p else next(whole), np.uint32) for found, p in zip(pieces, plain)]
+        self.pieces = PieceEncoder(byte_level_cuts, partial(piece_ids, self.tokenizer))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts and where each text's ids begin and end. Texts with special tokens are
+        left to the library as a whole."""
+        whole = [not self.by_piece or any(a in t for a in self.added) for t in texts]
+        ids, at = self.pieces.encode(["" if w else t for t, w in zip(texts, whole)])
+        if not any(whole):
+            return ids, at
+        found = iter(self.tokenizer.encode_batch_fast([t for t, w in zip(texts, whole) if w], add_special_tokens=False))
+        rows = [np.array(next(found).ids, np.uint32) if w else row for row, w in zip(np.split(ids, at[1:-1]), whole)]
+        return np.concatenate(rows), np.cumsum([0, *map(len, rows)])
 
 
 @lru_cache(maxsize=2)
@@ -116,13 +101,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             offsets.write(np.int64(0).tobytes())
             for batch in batches:
                 doc_ids.write(batch["doc_id"].fill_null(int(NO_DOC)).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-                for begin in range(0, len(batch), _BATCH_TEXTS):
-                    texts = [t or "" for t in batch["text"].slice(begin, _BATCH_TEXTS).to_pylist()]
-                    for found in encode(texts):
-                        tokens = np.append(found, end_id).astype(width)
-                        ids.write(tokens.tobytes())
-                        n_tokens += len(tokens)
-                        offsets.write(np.int64(n_tokens).astype("<i8").tobytes())
+                for _, part in slices(batch["text"], _SLICE_BYTES):
+                    found, at = encode([t or "" for t in part.to_pylist()])
+                    ids.write(np.insert(found, at[1:], end_id).astype(width).tobytes())
+                    ends = n_tokens + at[1:] + np.arange(1, len(at))
+                    offsets.write(ends.astype("<i8").tobytes())
+                    n_tokens = int(ends[-1])
                 n_docs += len(batch)
         for kind, name in names.items():
             os.replace(own[kind], name)
