@@ -8,18 +8,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.llm.alignment import aligned_texts, with_corpus_links
 from hourglass.llm.bpe import WordBpe, with_tokens
 from hourglass.llm.decontamination import benchmark_passages
 from hourglass.llm.licenses import license_notices
 from hourglass.llm.line_dedup import LineIndex
 from hourglass.llm.main_text import with_main_text
+from hourglass.llm.middle import fill_in_middle, frames_sha256, framed_texts, original_frames
 from hourglass.llm.quality import QualityModel
 from hourglass.llm.shingle_join import near_duplicate_groups
 from hourglass.llm.token_files import read_token_files, write_token_files
 from hourglass.llm.toxicity import ToxicityModel
+from hourglass.llm.url_filter import Rule, judged_urls
 from hourglass.llm.vector_search import top_products
 from hourglass.sources.sinks import fresh_dir
 
+URL_RULES = (Rule.of("block", "net/"), Rule.of("allow", "example.net/en/"), Rule.of("block", "example.com/de/"), Rule.of("allow", "org/fr/"))
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -108,3 +113,27 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth embedding with all others."""
     return top_products(_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector")))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page, by rules for hosts and sections and by its path's template."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return judged_urls(pages, URL_RULES).drop("url")
+
+
+def middle_last_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end: form, lengths, and digests of the new text
+    and of the text rebuilt from it."""
+    moved = fill_in_middle(framed_texts(_table(spark, tables_dir, "documents")))
+    return moved.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        frames_sha256("output").alias("output_sha256"),
+        frames_sha256(original_frames("output", "form")).alias("restored_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    files = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    aligned = aligned_texts(_table(spark, tables_dir, "documents"), _tokenizer_json("byte_bpe_50k.json", tokenizer_dir), (files / "piece_bpe_32k.model").read_bytes())
+    return with_corpus_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
