@@ -32,7 +32,7 @@ STEPS = 1024
 # Up to so many linked id pairs, of about 20 bytes each, are broadcast.
 BROADCAST_PAIRS = 2_000_000
 
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
 
 
 def path_crossings(a: np.ndarray, b: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
