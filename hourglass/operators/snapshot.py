@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.measures import monthly_budget, snapshot_measures
@@ -174,3 +174,29 @@ def lookback_anchor_differences(projects: DataFrame, month: int, as_of: dt.datet
         F.coalesce(by_run.contains(status, closed), F.lit(False)).alias("in_as_of_scope"),
     )
     return flagged.where(F.col("in_month_scope") != F.col("in_as_of_scope"))
+
+
+def month_over_month(snapshot: DataFrame) -> DataFrame:
+    """Each project's hours and revenue per loaded month, and their change since the loaded month before.
+
+    Months without any row are passed over. A project that stops falls to 0 once; the first loaded
+    month has nothing to compare with and gives no rows. Each month's sums also count as the next
+    month's previous ones, so both sides meet in one aggregation.
+    """
+    measures = {"billable_hours": 32, "non_billable_hours": 32, "revenue_usd": 38}
+    sums = snapshot.groupBy("project_id", "snapshot_month").agg(*(F.sum(name).alias(name) for name in measures))
+    loaded = Window.orderBy("snapshot_month")  # one row for each month
+    months = snapshot.select("snapshot_month").distinct().select(
+        "snapshot_month", F.lag("snapshot_month").over(loaded).alias("previous"), F.lead("snapshot_month").over(loaded).alias("next")
+    )
+    dated = sums.join(F.broadcast(months), "snapshot_month")
+    side = lambda month, previous, now: F.struct(month.alias("month"), previous.alias("previous_month"), F.lit(now).alias("now"))
+    this, later = side(F.col("snapshot_month"), F.col("previous"), True), side(F.col("next"), F.col("snapshot_month"), False)
+    sides = dated.withColumn("side", F.explode(F.array(this, later))).where("side.month IS NOT NULL AND side.previous_month IS NOT NULL")
+    total = lambda name, now: F.coalesce(F.sum(F.when(F.col("side.now") == now, F.col(name))), F.lit(0))
+    scale = lambda name: 4 if name == "revenue_usd" else 2
+    change = lambda name: "revenue_change_usd" if name == "revenue_usd" else f"{name}_change"
+    return sides.groupBy("project_id", F.col("side.month").alias("snapshot_month"), F.col("side.previous_month").alias("previous_month")).agg(
+        *(total(name, True).cast(f"decimal({digits},{scale(name)})").alias(name) for name, digits in measures.items()),
+        *((total(name, True) - total(name, False)).cast(f"decimal({min(38, digits + 1)},{scale(name)})").alias(change(name)) for name, digits in measures.items()),
+    )

@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from hourglass.plans import check_queries, snapshot_queries, star_queries
+from hourglass.plans import check_queries, history_queries, snapshot_queries, star_queries
 from tests.compare import assert_same_bag
 
-CASES = [(module, name) for module in (star_queries, snapshot_queries, check_queries) for name in module.SQL]
+CASES = [(module, name) for module in (star_queries, snapshot_queries, check_queries, history_queries) for name in module.SQL]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
