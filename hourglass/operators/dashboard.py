@@ -1,10 +1,11 @@
 """Totals for every combination of a dashboard's filters.
 
 Hours and revenue of single groups add up to those of larger ones; numbers of people don't, since one
-person works for several clients. So each group keeps the set of its employees as bitmaps, which can
-be merged: the groups that leave a filter open are made from those that set it, filter by filter, and
-the entries are read and aggregated once. Projects need no sets: each belongs to one client, manager
-and office, so their numbers add up once months are left out.
+person works for several clients. So each group keeps the set of its employees as bitmaps of 64
+neighbouring ids, which can be merged: the groups that leave a filter open are made from those that
+set it, filter by filter. A group of few people has few bitmaps, a large one 64 people in each.
+Projects need no sets: each belongs to one client, manager and office, so their numbers add up once
+months are left out.
 """
 
 from __future__ import annotations
@@ -39,32 +40,37 @@ def with_filter_open(groups: DataFrame, column: str, merged: list[Column]) -> Da
     return both.groupBy(*keys, flag).agg(*merged)
 
 
-def dashboard_totals(approved_entries: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
-    """Projects, employees, hours and revenue for each of the 16 sets of filters and all their values.
+def staffed_projects(approved_entries: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
+    """The star fact's measures per project, employee and month, with the project's latest labels.
 
-    A column whose `all_` flag is true is NULL; otherwise NULL is a value, such as no client. Hours
-    count as in the star fact, but once for a project with several extracts. Without entries there
-    are no rows.
+    Hours count as in the star fact, but once for a project with several extracts.
     """
     matched = point_in_time_join(approved_entries, versions)
     staffed = matched.groupBy("project_id", "employee_id", month_of(F.col("entry_date")).alias("report_month")).agg(*star_measures())
-    labelled = staffed.join(latest_project_labels(projects), "project_id")
-    labels = ["client_id", "project_manager_id", "office_id"]
+    return staffed.join(latest_project_labels(projects), "project_id")
+
+
+def dashboard_totals(staffed: DataFrame) -> DataFrame:
+    """Projects, employees, hours and revenue for each of the 16 sets of filters and all their values,
+    from `staffed_projects`, which is read several times.
 
-    monthly = labelled.groupBy("project_id", *labels, "report_month").agg(*_sums()).withColumn("all_months", F.lit(False))
-    ever = monthly.groupBy("project_id", *labels).agg(*_sums()).withColumns({"report_month": F.lit(None).cast("date"), "all_months": F.lit(True)})
+    A column whose `all_` flag is true is NULL; otherwise NULL is a value, such as no client. Without
+    entries there are no rows.
+    """
+    labels = ["client_id", "project_manager_id", "office_id"]
+    monthly = staffed.groupBy("project_id", *labels, "report_month").agg(*_sums()).withColumn("all_months", F.lit(False))
+    ever = staffed.groupBy("project_id", *labels).agg(*_sums()).withColumns({"report_month": F.lit(None).cast("date"), "all_months": F.lit(True)})
     totals = monthly.unionByName(ever).groupBy(*labels, "report_month", "all_months").agg(F.count(F.lit(1)).alias("projects"), *_sums())
 
-    person = F.col("employee_id")
-    staff = labelled.groupBy(*labels, "report_month", F.bitmap_bucket_number(person).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(person)).alias("people")
-    )
-    staff = with_filter_open(staff, "report_month", [F.bitmap_or_agg("people").alias("people")])
+    people = F.bit_or("people").alias("people")
+    bit = F.expr("shiftleft(1L, CAST(pmod(employee_id, 64) AS INT))").alias("people")
+    staff = staffed.select(*labels, "report_month", F.expr("shiftright(employee_id, 6)").alias("bucket"), bit)
+    staff = with_filter_open(staff.groupBy(*labels, "report_month", "bucket").agg(people), "report_month", [people])
     for column in labels:
         totals = with_filter_open(totals, column, [F.sum("projects").alias("projects"), *_sums()])
-        staff = with_filter_open(staff, column, [F.bitmap_or_agg("people").alias("people")])
+        staff = with_filter_open(staff, column, [people])
 
     keys = [*FILTERS, *FILTERS.values()]
-    employees = staff.groupBy(*keys).agg(F.sum(F.bitmap_count("people")).alias("employees"))
+    employees = staff.groupBy(*keys).agg(F.sum(F.bit_count("people")).alias("employees"))
     sides = totals.unionByName(employees, allowMissingColumns=True)
     return sides.groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("projects", "employees", *SUMS)))

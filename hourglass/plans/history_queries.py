@@ -15,7 +15,7 @@ from hourglass.plans.jobs import month_range, published_root, snapshot_months
 from hourglass.plans.star_queries import FCT_TIMESHEET_MONTHLY_SQL
 from hourglass.plans.snapshot_queries import SNAPSHOT_BACKFILL_SQL
 from hourglass.sources.schemas import SRC_PROJECTS
-from hourglass.sources.sinks import VersionedTable, publish_table
+from hourglass.sources.sinks import VersionedTable, materialize, publish_table
 from hourglass.sources.tables import legacy_sources, read_source
 
 # Projects with neighbouring ids share a part of the stored history, which is rewritten as a whole.
@@ -29,7 +29,8 @@ PROJECT_HISTORY_SCHEMA = T.StructType(
 
 def dashboard_totals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Publish the totals of all filter combinations as one table, replaced whole; returns it read back."""
-    totals = dashboard.dashboard_totals(approved_entries(spark, tables_dir), employee_versions(spark, tables_dir), star_projects(spark, tables_dir))
+    staffed = dashboard.staffed_projects(approved_entries(spark, tables_dir), employee_versions(spark, tables_dir), star_projects(spark, tables_dir))
+    totals = dashboard.dashboard_totals(materialize(staffed, "staffed-projects"))
     return publish_table(totals, f"{root or published_root(spark)}/dashboard_totals", "dashboard_totals")
 
 

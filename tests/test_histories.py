@@ -83,7 +83,8 @@ def test_star_counts_each_hour_once_over_the_repaired_history(spark):
 
 def test_dashboard_totals_count_people_once(spark):
     sources = star_sources(spark)
-    totals = dashboard.dashboard_totals(stg_src_timesheet_entries(sources.src_timesheet_entries), sources.src_employees, sources.src_projects)
+    staffed = dashboard.staffed_projects(stg_src_timesheet_entries(sources.src_timesheet_entries), sources.src_employees, sources.src_projects)
+    totals = dashboard.dashboard_totals(staffed)
     rows = {tuple(r)[:8]: tuple(r)[8:] for r in totals.collect()}
     every = (None, None, None, None, True, True, True, True)
     # Employee 1 has two versions; entry 9 lies in two versions of employee 3, as in the star fact.
@@ -92,7 +93,7 @@ def test_dashboard_totals_count_people_once(spark):
     assert rows[client(10)][:2] == (2, 2)
     assert rows[client(None)][:2] == (1, 1)
     assert rows[10, None, None, D(2024, 11, 1), False, True, True, False][:2] == (1, 1)
-    assert totals.limit(0).count() == 0
+    assert dashboard.dashboard_totals(staffed.limit(0)).count() == 0
 
 
 def test_month_over_month_passes_over_empty_months(spark):
