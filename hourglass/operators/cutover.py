@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,61 @@ def hours_recorded_differently(lines: DataFrame, entries: DataFrame) -> DataFram
         .groupBy("project_id", "employee_id", "entry_date").agg(total("legacy"), total("star"))
     )
     return sums.where("legacy_hours <> star_hours").withColumn("difference_hours", (F.col("star_hours") - F.col("legacy_hours")).cast("decimal(20,2)"))
+
+
+def lines_only_in_legacy(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Legacy lines whose project, employee and day no star entry has, as star entries.
+
+    Equal lines each count. An entry's id is made from its line's values and its number among equal
+    lines, so another run gives the same ids; their prefix keeps them apart from delivered ones.
+    `created_at` is the start of the work day. Lines that lack a project, employee or day are left
+    out (`lines_without_keys`).
+    """
+    keys = {"projectid": "project_id", "employeeid": "employee_id", "entrydate": "entry_date"}
+    flag = lambda column: F.when(column == 1, True).when(column == 0, False)
+    known = entries.select(*(F.col(star).alias(legacy) for legacy, star in keys.items()))
+    alike = Window.partitionBy(*lines.columns).orderBy(F.lit(1))
+    carried = lines.dropna(subset=list(keys)).join(known, list(keys), "left_anti").withColumn("copy", F.row_number().over(alike))
+    return carried.select(
+        F.concat(F.lit("legacy-"), F.sha2(F.to_json(F.struct(*carried.columns)), 256)).alias("entry_id"),
+        *(F.col(legacy).alias(star) for legacy, star in keys.items()),
+        "hours",
+        flag(F.col("isbillable")).alias("is_billable"),
+        F.col("hourlyrate").alias("hourly_rate_usd"),
+        flag(F.col("isapproved")).alias("is_approved"),
+        F.lit(None).cast("timestamp_ntz").alias("approved_at"),
+        F.col("entrydate").cast("timestamp_ntz").alias("created_at"),
+    )
+
+
+def lines_without_keys(lines: DataFrame) -> DataFrame:
+    """Legacy lines that can't be carried over, since they lack a project, employee or day."""
+    return lines.where("projectid IS NULL OR employeeid IS NULL OR entrydate IS NULL")
+
+
+# Columns of the star's projects and those of the legacy master that fill their gaps.
+_FILLED = {
+    "project_code": "projectcode",
+    "project_name": "projectname",
+    "client_id": "clientid",
+    "project_manager_id": "pmuserid",
+    "office_id": "officeid",
+    "budget_usd": "budgetusd",
+    "status": "status",
+}
+
+
+def merged_projects(extracts: DataFrame, legacy: DataFrame) -> DataFrame:
+    """One row per project of either master: the latest extract, its gaps filled by the legacy master.
+
+    A legacy value counts only if all rows of the project that have one agree. The closing date fills
+    the actual end of closed and cancelled projects. Of the extracts, one without a date is the oldest.
+    """
+    latest = extracts.groupBy("project_id").agg(F.max_by(F.struct(*extracts.columns), F.struct("updated_at")).alias("star"))
+    agreed = lambda name: F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+    others = legacy.groupBy(F.col("projectid").alias("project_id")).agg(*map(agreed, [*_FILLED.values(), "closeddate"]))
+    both = latest.join(others.select("project_id", F.struct("*").alias("legacy")), "project_id", "full")
+    filled = both.select("project_id", "star", "legacy", *(F.coalesce(f"star.{name}", f"legacy.{other}").alias(name) for name, other in _FILLED.items()))
+    ended = F.when(F.col("status").isin("Closed", "Cancelled"), F.col("legacy.closeddate"))
+    own = {"actual_end_date": F.coalesce("star.actual_end_date", ended)} | {name: F.col(f"star.{name}") for name in ("start_date", "planned_end_date", "updated_at")}
+    return filled.withColumns(own).select(extracts.columns)
