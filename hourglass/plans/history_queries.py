@@ -5,12 +5,14 @@ The ``*_SQL`` constants state the expected results in standard SQL over the sour
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.functions.months import month_of
-from hourglass.operators import cutover, dashboard, deliveries, history, snapshot
+from hourglass.operators import cutover, dashboard, deliveries, forecast, history, snapshot
 from hourglass.plans.inputs import approved_entries, employee_versions, star_projects
 from hourglass.plans.jobs import month_range, published_root, snapshot_months
 from hourglass.plans.star_queries import FCT_TIMESHEET_MONTHLY_SQL
@@ -164,6 +166,11 @@ def quality_history(spark: SparkSession, tables_dir: str, root: str | None = Non
     return add_checked_months(approved_entries(spark, tables_dir), root or fresh_dir(spark, "quality-history"))
 
 
+def revenue_forecast(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Billable revenue of each client for the six months from `start`."""
+    return forecast.client_revenue_forecast(read_source(spark, tables_dir, "src_timesheet_entries"), star_projects(spark, tables_dir), start)
+
+
 # Expected results in SQL --------------------------------------------------------------------------------------
 
 DASHBOARD_TOTALS_SQL = f"""
