@@ -4,8 +4,8 @@ Every piece of text hangs on a path of tags from the page's root. Menus and othe
 put little text and little punctuation on each of many nodes of a path; an article puts much on
 each. Per path the text length and the punctuation per node are summed up, smoothed with those of
 the box that holds the path, and multiplied. Paths that reach a share of the best one are content.
-Tags and names that mark page furniture only lower the ratio of their paths, and not even that where
-they hold half of the page's text. Lists that hold little but links are menus. Headings, list items,
+Tags and names that mark page furniture take their paths out, however much text those hold, unless
+nothing is said anywhere else: then they wrap the page's content. Lists that hold little but links are menus. Headings, list items,
 cells and other short blocks stay where they lie among content.
 """
 
@@ -36,7 +36,7 @@ _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？]")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark picture q ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 BOXES = frozenset("html body main article section div td th center".split())
 ARTICLES = frozenset(("article", "main"))
@@ -64,8 +64,8 @@ GROUPS = (BOXES - CELLS) | frozenset("ul ol dl table nav".split())
 # A group is a menu if links hold this share of its text and its blocks are this short on average.
 MENU_SHARE = 0.67
 MENU_CHARS = 60
-# Furniture counts for so much of its ratio.
-FURNITURE_WEIGHT = 0.02
+# A block without punctuation says something from this length on.
+TELLING_CHARS = 40
 
 
 @dataclass(slots=True)
@@ -159,17 +159,26 @@ def page_blocks(page: str) -> tuple[list[_Element], list[_Block]]:
     return elements, blocks
 
 
-def lowered_elements(elements: list[_Element], blocks: list[_Block]) -> list[bool]:
-    """Which elements are, or lie in, furniture that holds less than half of the page's text."""
-    held = [0] * len(elements)
-    for block in blocks:
-        held[block.element] += block.length
-    for number in range(len(elements) - 1, 0, -1):
-        held[elements[number].parent] += held[number]
-    lowered = [False] * len(elements)
-    for number, element in enumerate(elements[1:], 1):
-        lowered[number] = lowered[element.parent] or (element.furniture and 2 * held[number] < held[0])
-    return lowered
+def furniture_elements(elements: list[_Element], blocks: list[_Block]) -> list[bool]:
+    """Which elements are, or lie in, page furniture.
+
+    As long as no text outside furniture says anything, the piece of furniture that holds the most text
+    is taken for a wrapper of the content. What lies in it is then judged by its own tags and names.
+    """
+    wrappers: set[int] = set()
+    while True:
+        outermost = [0] * len(elements)
+        for number, element in enumerate(elements[1:], 1):
+            outermost[number] = outermost[element.parent] or (number if element.furniture and number not in wrappers else 0)
+        held: dict[int, int] = defaultdict(int)
+        for block in blocks:
+            held[outermost[block.element]] += block.length
+        free = (block for block in blocks if not outermost[block.element] and elements[block.element].tag not in HEADINGS | LABELS)
+        told = any(block.length >= TELLING_CHARS or (block.length and _PUNCTUATION.search(block.text)) for block in free)
+        held.pop(0, None)
+        if told or not held:
+            return [number > 0 for number in outermost]
+        wrappers.add(max(held, key=held.__getitem__))
 
 
 def menu_blocks(elements: list[_Element], blocks: list[_Block]) -> list[bool]:
@@ -187,23 +196,26 @@ def menu_blocks(elements: list[_Element], blocks: list[_Block]) -> list[bool]:
     return [groups[block.element] in menus and elements[block.element].tag not in HEADINGS for block in blocks]
 
 
-def on_content_paths(elements: list[_Element], blocks: list[_Block], lowered: list[bool]) -> list[bool]:
-    """Whether the fused ratio of each block's tag path reaches CONTENT_SHARE of the page's best."""
+def on_content_paths(elements: list[_Element], blocks: list[_Block], furniture: list[bool]) -> list[bool]:
+    """Whether the fused ratio of each block's tag path reaches CONTENT_SHARE of the page's best.
+    Furniture has paths of its own, whose ratio is 0."""
     numbers: dict[tuple[int, str, bool], int] = {}
     paths, boxes = [0] * len(elements), [0] * len(elements)
     for at, element in enumerate(elements[1:], 1):
         if element.block == at:
             above = elements[element.parent].block
-            paths[at] = numbers.setdefault((paths[above], element.tag, lowered[at]), len(numbers) + 1)
+            paths[at] = numbers.setdefault((paths[above], element.tag, furniture[at]), len(numbers) + 1)
             boxes[at] = paths[at] if element.tag in BOXES else boxes[above]
     sums: dict[tuple[int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
     box_sums: dict[tuple[int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
-    of_box, weights, keys = {}, {}, []
+    of_box, unread, keys = {}, set(), []
     for block in blocks:
         article = elements[block.element].article
         key, box = (article, paths[block.element]), (article, boxes[block.element])
         keys.append(key)
-        of_box[key], weights[key] = box, FURNITURE_WEIGHT if lowered[block.element] else 1
+        of_box[key] = box
+        if furniture[block.element]:
+            unread.add(key)
         signs = len(_PUNCTUATION.findall(block.text))
         for total in (sums[key], box_sums[box]):
             total[0] += 1
@@ -214,9 +226,9 @@ def on_content_paths(elements: list[_Element], blocks: list[_Block], lowered: li
         box_nodes, box_length, box_signs = box_sums[of_box[key]]
         smooth_length = (length / nodes + box_length / box_nodes) / 2
         smooth_signs = (signs / nodes + box_signs / box_nodes) / 2
-        fused[key] = weights[key] * smooth_length * (1 + smooth_signs)
+        fused[key] = 0 if key in unread else smooth_length * (1 + smooth_signs)
     least = CONTENT_SHARE * max(fused.values(), default=0)
-    return [fused[key] >= least for key in keys]
+    return [key not in unread and fused[key] >= least for key in keys]
 
 
 def with_short_blocks(elements: list[_Element], blocks: list[_Block], chosen: list[bool], other: list[bool]) -> list[bool]:
@@ -267,13 +279,13 @@ def main_text(page: str | None) -> str:
     if not any(block.length for block in blocks):
         for block in blocks:
             block.length = len(block.text)
-    lowered = lowered_elements(elements, blocks)
-    chosen = on_content_paths(elements, blocks, lowered)
+    furniture = furniture_elements(elements, blocks)
+    chosen = on_content_paths(elements, blocks, furniture)
     in_articles = [elements[block.element].article > 0 for block in blocks]
     length = sum(block.length for block, content in zip(blocks, chosen) if content)
     if 2 * sum(block.length for block, content, inside in zip(blocks, chosen, in_articles) if content and inside) > length:
         chosen = [content and inside for content, inside in zip(chosen, in_articles)]
-    kept = with_short_blocks(elements, blocks, chosen, [lowered[block.element] for block in blocks])
+    kept = with_short_blocks(elements, blocks, chosen, [furniture[block.element] for block in blocks])
     return " ".join(block.text for block, stays in zip(blocks, kept) if stays)
 
 

@@ -61,6 +61,22 @@ def test_names_and_forms_around_the_text_do_not_drop_it(page):
     assert main_text(page.format(text)) == text
 
 
+@pytest.mark.parametrize("inside", [True, False])
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_furniture_longer_than_the_article_goes(box, inside):
+    article = "".join(f"<p>Short line {i}, of five.</p>" for i in range(5))
+    comments = "".join(f"<div><p>Reader {i} says: {LONG}</p></div>" for i in range(12))
+    rest = f'<section id="comments">{comments}</section><div class="cookie-notice"><p>{LONG * 9}</p></div><footer><p>{LONG * 9}</p></footer>'
+    page = f"<{box}>{article}{rest}</{box}>" if inside else f"<{box}>{article}</{box}>{rest}"
+    expected = " ".join(f"Short line {i}, of five." for i in range(5))
+    assert main_text(f"<body>{page}</body>") == expected
+    assert main_text(f"<body><form>{page}</form></body>") == expected
+
+
+def test_images_do_not_cut_words():
+    assert main_text("<p>A word<img src=x>inside, as it is.</p>") == "A wordinside, as it is."
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
