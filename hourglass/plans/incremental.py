@@ -1,17 +1,13 @@
 """Incremental maintenance: the merged entry table and the month-by-month star refresh.
 
-Both keep their state in `sources.sinks.VersionedTable`s, keyed so that rerunning a batch
-rewrites the same partitions: a stopped or repeated batch neither loses nor doubles rows.
+A stopped or repeated batch neither loses nor doubles rows: of repeated entries readers see one, and
+the fact's months are rewritten as a whole.
 """
 
 from __future__ import annotations
 
-import hashlib
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hourglass.functions.months import month_of
 from hourglass.operators import staging, star
@@ -20,13 +16,6 @@ from hourglass.sources.schemas import SRC_TIMESHEET_ENTRIES
 from hourglass.sources.sinks import VersionedTable
 from hourglass.sources.tables import StarSources
 
-ENTRY_BUCKETS = 64
-
-
-def entry_bucket(entry_id_column: str = "entry_id", buckets: int = ENTRY_BUCKETS) -> Column:
-    """Hash bucket of an entry id, stable across runs and Spark versions (xxHash64)."""
-    return F.pmod(F.xxhash64(F.col(entry_id_column)), F.lit(buckets)).cast("int")
-
 
 def latest_per_entry(rows: DataFrame) -> DataFrame:
     """One row per entry_id: the delivered row with the greatest created_at.
@@ -39,140 +28,24 @@ def latest_per_entry(rows: DataFrame) -> DataFrame:
     return picked.select("r.*")
 
 
-COMPACT_EVERY = 8
-
-
-def _table_buckets(spark: SparkSession, table_root: str, requested: int) -> int:
-    """The bucket count a merge table was created with; `requested` applies to a new table only.
+def upsert_entries(batch: DataFrame, table_root: str) -> None:
+    """Add a batch of delivered entries to the Parquet table that `read_entries` reads.
 
-    An entry id must always hash to the same bucket, so the count is stored with the table.
+    Batches are only appended. Readers take the latest delivery of each entry, so neither the order of
+    batches matters nor whether one is written again after a stop.
     """
-    layout = VersionedTable(f"{table_root}/_layout")
-    if layout.exists(spark):
-        return int(layout.read(spark).first()["buckets"])
-    layout.replace(spark.createDataFrame([(requested,)], "buckets int").coalesce(1))
-    return requested
+    batch.select(*SRC_TIMESHEET_ENTRIES.names).write.mode("append").parquet(table_root)
 
 
-def _retired_key(batch: str, load_path: str) -> str:
-    return f"{batch}~{hashlib.sha1(load_path.encode()).hexdigest()[:16]}"
-
-
-@dataclass(frozen=True)
-class EntryTable:
-    """One current row per entry_id, kept merge-on-read.
-
-    A merged batch is appended as a delta keyed by its batch id, so merging costs the batch's
-    size and merging the same batch again replaces the same delta. Readers resolve the latest
-    delivery per entry id over the base and the live deltas. `compact` folds the live deltas into
-    the base, which is partitioned by a hash bucket of entry_id, rewriting only the buckets they
-    touch. A compaction that stops after rewriting the base but before retiring its deltas leaves
-    them live; resolving the latest row makes the repeat harmless.
-    """
-
-    root: str
-
-    @property
-    def base(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/base", "bucket")
-
-    @property
-    def deltas(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/deltas", "batch")
-
-    @property
-    def retired(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/retired", "batch")
-
-    def _live_deltas(self, spark: SparkSession) -> dict[str, str]:
-        """Batch id -> delta load, for deltas whose current load is not yet folded into the base.
-
-        Retirement names the exact load it folded in, so a batch id appended again later with
-        other rows is live again.
-        """
-        retired = set(self.retired.current_loads(spark))
-        return {
-            batch: path
-            for batch, path in self.deltas.current_loads(spark).items()
-            if path and _retired_key(batch, path) not in retired
-        }
-
-    def live_batches(self, spark: SparkSession) -> list[str]:
-        return sorted(self._live_deltas(spark))
-
-    def append(self, batch: DataFrame, batch_id: str, buckets: int) -> None:
-        rows = batch.select(*[f.name for f in SRC_TIMESHEET_ENTRIES.fields])
-        keyed = rows.withColumn("bucket", entry_bucket(buckets=buckets)).withColumn("batch", F.lit(batch_id))
-        self.deltas.replace(keyed, parts=[batch_id])
-
-    def _rows(self, spark: SparkSession, live: list[str], buckets: list[int] | None = None) -> DataFrame:
-        schema = T.StructType(SRC_TIMESHEET_ENTRIES.fields + [T.StructField("bucket", T.IntegerType())])
-        parts = None if buckets is None else [str(b) for b in buckets]
-        if self.base.exists(spark):
-            base = self.base.read(spark, schema, parts=parts)
-        else:
-            base = spark.createDataFrame([], schema)
-        if not live:
-            return base
-        deltas = self.deltas.read(spark, schema, parts=live)
-        return base.unionByName(deltas)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        live = self.live_batches(spark)
-        rows = self._rows(spark, live).drop("bucket")
-        return latest_per_entry(rows) if live else rows
-
-    def compact(self, spark: SparkSession) -> None:
-        live_deltas = self._live_deltas(spark)
-        live = sorted(live_deltas)
-        if not live:
-            return
-        deltas = self.deltas.read(spark, parts=live)
-        touched = sorted(r[0] for r in deltas.select("bucket").distinct().collect())
-        merged = latest_per_entry(self._rows(spark, live, touched).drop("bucket"))
-        buckets = _table_buckets(spark, self.root, ENTRY_BUCKETS)
-        self.base.replace(merged.withColumn("bucket", entry_bucket(buckets=buckets)), parts=touched)
-        keys = [_retired_key(b, live_deltas[b]) for b in live]
-        self.retired.replace(spark.createDataFrame([(k,) for k in keys], "batch string"), parts=keys)
-
-
-def batch_fingerprint(batch: DataFrame) -> str:
-    """A content-derived id for a batch: the same rows give the same id, in any order."""
-    columns = [f.name for f in SRC_TIMESHEET_ENTRIES.fields]
-    row = batch.agg(
-        F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("h"), F.count(F.lit(1)).alias("n")
-    ).first()
-    return f"{int(row['h'] or 0) % (2**61):019d}-{row['n']}"
-
-
-def upsert_entries(
-    batch: DataFrame,
-    table_root: str,
-    batch_id: str | None = None,
-    buckets: int = ENTRY_BUCKETS,
-    compact_every: int = COMPACT_EVERY,
-) -> None:
-    """Merge a batch of delivered entries into the table holding one current row per entry id.
-
-    Later deliveries (greater created_at) replace earlier ones; the result does not depend on
-    how deliveries are batched or ordered. `batch_id` defaults to a fingerprint of the batch's
-    content, so rerunning or restarting a batch changes nothing. After `compact_every` live
-    deltas the table is compacted. Size `buckets` for the table's expected volume when it is
-    created (a few hundred MB per bucket); it cannot change afterwards.
-    """
-    spark = batch.sparkSession
-    buckets = _table_buckets(spark, table_root, buckets)
-    table = EntryTable(table_root)
-    table.append(batch, batch_id or batch_fingerprint(batch), buckets)
-    if len(table.live_batches(spark)) >= compact_every:
-        table.compact(spark)
+def read_entries(spark: SparkSession, table_root: str) -> DataFrame:
+    """One current row per entry id: the delivered row with the greatest `created_at`."""
+    return latest_per_entry(spark.read.schema(SRC_TIMESHEET_ENTRIES).parquet(table_root))
 
 
-def read_entries(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current entries of a table maintained by `upsert_entries`."""
-    return EntryTable(table_root).read(spark).select(
-        *[F.col(f.name).cast(f.dataType) for f in SRC_TIMESHEET_ENTRIES.fields]
-    )
+def fold_entries(spark: SparkSession, table_root: str, new_root: str) -> None:
+    """Write the current entries alone to a new table, which can take the old one's place once
+    corrections and repeated deliveries make up much of it."""
+    read_entries(spark, table_root).write.mode("errorifexists").parquet(new_root)
 
 
 def _dims_fingerprint(employees: DataFrame, projects: DataFrame) -> tuple[int, int, int, int]:

@@ -95,16 +95,15 @@ def test_upsert_is_idempotent_and_independent_of_batching(spark, scratch, data_r
     one = f"{scratch}/one"
     incremental.upsert_entries(entries, one)
     incremental.upsert_entries(entries, one)
-    assert incremental.EntryTable(one).live_batches(spark) and len(incremental.EntryTable(one).live_batches(spark)) == 1
     incremental.upsert_entries(entries.where("created_at < '2021-01-01'"), one)
     assert sorted(map(tuple, incremental.read_entries(spark, one).collect())) == expected
-    incremental.EntryTable(one).compact(spark)
-    assert incremental.EntryTable(one).live_batches(spark) == []
-    assert sorted(map(tuple, incremental.read_entries(spark, one).collect())) == expected
+    incremental.fold_entries(spark, one, f"{one}-folded")
+    assert spark.read.parquet(f"{one}-folded").count() == len(expected)
+    assert sorted(map(tuple, incremental.read_entries(spark, f"{one}-folded").collect())) == expected
     halves = f"{scratch}/halves"
     late, early = entries.where("created_at >= '2023-01-01'"), entries.where("created_at < '2023-01-01'")
-    incremental.upsert_entries(late, halves, compact_every=1)
-    incremental.upsert_entries(early, halves, compact_every=1)
+    incremental.upsert_entries(late, halves)
+    incremental.upsert_entries(early, halves)
     assert sorted(map(tuple, incremental.read_entries(spark, halves).collect())) == expected
 
 
@@ -159,19 +158,6 @@ def test_build_and_test_skips_relations_downstream_of_failures(spark, scratch, d
     assert not os.path.exists(f"{scratch}/bt/dim_project")
 
 
-def test_upsert_keeps_the_bucket_count_it_was_created_with(spark, scratch, data_root):
-    entries = read_source(spark, os.path.join(data_root, "sf0.001"), "src_timesheet_entries")
-    root = f"{scratch}/merge"
-    incremental.upsert_entries(entries.where("created_at < '2022-01-01'"), root, buckets=8)
-    incremental.upsert_entries(entries.where("created_at >= '2022-01-01'"), root, buckets=32)
-    incremental.EntryTable(root).compact(spark)
-    parts = VersionedTable(f"{root}/base", "bucket").current_loads(spark)
-    assert parts and set(parts) <= {str(b) for b in range(8)}
-    assert sorted(map(tuple, incremental.read_entries(spark, root).collect())) == sorted(
-        map(tuple, incremental.latest_per_entry(entries).collect())
-    )
-
-
 def test_refresh_with_compaction_matches_a_full_build(spark, scratch):
     from hourglass.operators.star import fct_timesheet_monthly
 
@@ -209,18 +195,6 @@ def test_local_session_without_a_checkpoint_folder_gets_one(scratch):
     assert "ROWS 1" in done.stdout, done.stderr[-2000:]
 
 
-def test_a_batch_id_reused_after_compaction_with_new_rows_is_merged(spark, scratch, data_root):
-    entries = read_source(spark, os.path.join(data_root, "sf0.001"), "src_timesheet_entries")
-    early, late = entries.where("created_at < '2022-01-01'"), entries.where("created_at >= '2022-01-01'")
-    root = f"{scratch}/merge"
-    incremental.upsert_entries(early, root, batch_id="b1", compact_every=1)
-    incremental.upsert_entries(late, root, batch_id="b1", compact_every=100)
-    assert incremental.EntryTable(root).live_batches(spark) == ["b1"]
-    assert sorted(map(tuple, incremental.read_entries(spark, root).collect())) == sorted(
-        map(tuple, incremental.latest_per_entry(entries).collect())
-    )
-
-
 def test_manifest_snapshots_keep_the_current_state(spark, scratch):
     from hourglass.sources import sinks
 
