@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hourglass.llm.bpe import byte_signs
-from hourglass.llm.pieces import PieceEncoder, blank_cuts, byte_level_cuts, piece_ids, spread
-from hourglass.llm.words import slices
+from hourglass.llm.pieces import PieceEncoder, blank_cuts, byte_level_cuts, piece_ids
+from hourglass.llm.words import slices, spread
 from hourglass.sources.sinks import materialize
 
 STEPS = 1024

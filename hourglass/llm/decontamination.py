@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.words import SHINGLE_WORDS, Splitter, Words, distinct, hashed_words, runs_hashed, slices
+from hourglass.llm.words import SHINGLE_WORDS, Splitter, Words, distinct, hashed_words, runs_hashed, slices, spread
 
 SIMILARITY = 0.75
 RADIUS = 15
 BLOCKS = 4
 # Items are taken this many at a time, so the index that goes to the executors stays below 100 MB.
 ITEMS_PER_PASS = 4_000
+# SimHashes are made for windows that begin in a stretch of so many words.
+WINDOWS_AT_ONCE = 1 << 15
 
 _SPLITTER = Splitter.by_space()
 _FLIPS = np.array([sum(1 << b for b in bits) for r in range(RADIUS // BLOCKS + 1) for bits in combinations(range(16), r)], np.int64)
@@ -40,10 +42,37 @@ def simhashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
     return (most.astype(np.uint64) << _BITS).sum(1, dtype=np.uint64)
 
 
-def similarity(a: Counter, b: Counter) -> float:
-    """Shared weight over the weight of both."""
-    both = sum((a & b).values())
-    return both / (a.total() + b.total() - both)
+def similarities(runs: list[int], starts: list[int], n: int, item: Counter) -> Iterator[float]:
+    """Shared weight over the weight of both, for an item and the windows of `n` shingles that begin
+    at `starts`, in ascending order. Each window is counted from what it adds to the one before."""
+    found, both, at = Counter(), 0, -n
+    for start in starts:
+        if start - at >= n:
+            found = Counter(runs[start : start + n])
+            both = sum((found & item).values())
+        else:
+            for shingle in runs[at:start]:
+                both -= found[shingle] <= item[shingle]
+                found[shingle] -= 1
+            for shingle in runs[at + n : start + n]:
+                both += found[shingle] < item[shingle]
+                found[shingle] += 1
+        at = start
+        yield both / (n + item.total() - both)
+
+
+def windows(place: np.ndarray, length: np.ndarray, size: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of all windows that hold a shingle of `size` words at one of the places, as
+    long as given there, each once and in ascending order of length and start."""
+    order = np.lexsort((place, length))
+    place, length = place[order], length[order]
+    last = np.minimum(place, np.maximum(0, n_words - length))
+    first = np.maximum(0, np.minimum(place - length + size, last))
+    # Ranges of starts overlap where hits are close; each takes what the one before has left.
+    follows = length[1:] == length[:-1]
+    first[1:] = np.where(follows, np.maximum(first[1:], last[:-1] + 1), first[1:])
+    count = np.maximum(0, last - first + 1)
+    return spread(first, count), np.repeat(length, count)
 
 
 @dataclass(frozen=True)
@@ -109,28 +138,26 @@ class ItemIndex:
         for number in distinct(text):
             begin, end = (int(x) for x in words.offsets[number : number + 2])
             own = text == number
-            yield from self._in_text(int(number), words.hashes[begin:end], runs[begin:end], distinct((place[own] - begin) * (1 << 24) + length[own]))
+            yield from self._in_text(int(number), words.hashes[begin:end], runs[begin:end], place[own] - begin, length[own])
 
-    def _in_text(self, number: int, words: np.ndarray, runs: np.ndarray, hits: np.ndarray):
-        place, length = hits >> 24, hits & ((1 << 24) - 1)
+    def _in_text(self, number: int, words: np.ndarray, runs: np.ndarray, place: np.ndarray, length: np.ndarray):
+        start, length = windows(place, length, self.size, len(words))
         size = np.minimum(length, len(words))
-        tries = length - self.size + 1
-        back = np.arange(tries.sum()) - np.repeat(np.cumsum(tries) - tries, tries)
-        start = np.clip(np.repeat(place, tries) - back, 0, len(words) - np.repeat(size, tries))
-        windows = distinct(start * (1 << 24) + np.repeat(length, tries))
-        start, length = windows >> 24, windows & ((1 << 24) - 1)
-        size = np.minimum(length, len(words))
-        low = int(start.min())
-        at, item = self.near(simhashes(words[low : int((start + size).max())], start - low, size))
-        fits = self.lengths[item] == length[at]
-        best: dict[int, tuple[float, int, int]] = {}
-        for w, i in zip(at[fits].tolist(), item[fits].tolist()):
-            first, n = int(start[w]), int(size[w])
-            value = similarity(Counter(runs[first : first + n - self.size + 1].tolist()), self.weights[i])
-            if value >= SIMILARITY and (value, -first) > best.get(i, (0.0, 0, 0))[:2]:
-                best[i] = value, -first, n
-        for i, (value, first, n) in best.items():
-            yield number, self.ids[i], value, -first, n
+        near = []
+        part = np.cumsum(np.append(True, (length[1:] != length[:-1]) | (start[1:] // WINDOWS_AT_ONCE != start[:-1] // WINDOWS_AT_ONCE)))
+        for own in np.split(np.arange(len(start)), np.flatnonzero(np.diff(part)) + 1):
+            low, high = int(start[own[0]]), int(start[own[-1]] + size[own[-1]])
+            at, item = self.near(simhashes(words[low:high], start[own] - low, size[own]))
+            fits = self.lengths[item] == length[own[0]]
+            near.append(np.stack([item[fits], start[own[at[fits]]]]))
+        items, starts = np.concatenate(near, axis=1)
+        listed = runs.tolist() if len(items) else []
+        for i in distinct(items).tolist():
+            n = min(int(self.lengths[i]), len(words))
+            found = np.sort(starts[items == i]).tolist()
+            value, first = max(zip(similarities(listed, found, n - self.size + 1, self.weights[i]), (-f for f in found)))
+            if value >= SIMILARITY:
+                yield number, self.ids[i], value, -first, n
 
 
 def _indexes(rows: list) -> list[ItemIndex]:

@@ -17,7 +17,7 @@ import regex
 from tokenizers import Tokenizer
 
 from hourglass.llm.bpe import NEWER_CLASS
-from hourglass.llm.words import mixed
+from hourglass.llm.words import mixed, spread
 
 KNOWN_PIECES = 1_000_000
 
@@ -74,13 +74,6 @@ def blank_cuts(signs: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of all ranges (start, start + length), one range after another."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
-
-
 class _Ragged:
     """Rows of different lengths in one array."""
 
