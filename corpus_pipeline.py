@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame; `run` writes its result as
 Parquet in the session's shared work folder and hands the next stage what it reads back.
+
+All stages but the last keep the columns of `docs`, extra ones included, and take an empty table. NULL
+texts count as empty. Rows that repeat a doc_id count as one document, so they stay or go together.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ LEAST_QUALITY = 0.3
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects. Empty texts are scored like others."""
     model = QualityModel.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= LEAST_QUALITY)
 
@@ -36,13 +39,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates. Texts without words are in no group."""
     others = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item. Items without text match nothing."""
     leaks = benchmark_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 

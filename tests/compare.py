@@ -40,6 +40,16 @@ def _norm(value, places: int):
     return value
 
 
+def assert_exactly_same_bag(spark_df, tables_dir: str, sql: str) -> None:
+    """Compare every digit of decimal columns, which must be decimals on both sides."""
+    columns, expected = duckdb_rows(tables_dir, sql)
+    got = [tuple(r) for r in spark_df.collect()]
+    assert list(spark_df.columns) == columns
+    assert Counter(got) == Counter(expected)
+    kinds = lambda rows: [{type(v) for v in column if v is not None} for column in zip(*rows)]
+    assert kinds(got) == kinds(expected)
+
+
 def normalized(rows, places: int = 4) -> Counter:
     return Counter(tuple(_norm(v, places) for v in row) for row in rows)
 
