@@ -20,7 +20,8 @@ def hours_recorded_differently(lines: DataFrame, entries: DataFrame) -> DataFram
     with many rows is combined before the shuffle.
     """
     last_day = lines.agg(F.max("entrydate")).scalar()
-    legacy = lines.select(F.col("projectid").alias("project_id"), F.col("employeeid").alias("employee_id"), F.col("entrydate").alias("entry_date"), F.col("hours").alias("legacy"), F.lit(None).cast("decimal(9,2)").alias("star"))
+    names = {"projectid": "project_id", "employeeid": "employee_id", "entrydate": "entry_date", "hours": "legacy"}
+    legacy = lines.select(*(F.col(name).alias(shared) for name, shared in names.items()))
     star = latest_deliveries(entries, "project_id", "employee_id", "entry_date", F.col("hours").alias("star")).where(F.col("entry_date") <= last_day)
     total = lambda side: F.coalesce(F.sum(side), F.lit(0)).cast("decimal(19,2)").alias(f"{side}_hours")
     sums = (

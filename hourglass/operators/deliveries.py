@@ -71,7 +71,10 @@ def check_history(entries: DataFrame, days: DataFrame) -> DataFrame:
 
     def changes(states: DataFrame, found: dict[tuple[str, str], Column]) -> DataFrame:
         sums = states.groupBy("delivery_month").agg(*(F.sum(value).alias(f"c{i}") for i, value in enumerate(found.values())))
-        listed = [F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"), F.col(f"c{i}").alias("new_failures")) for i, (test, column) in enumerate(found)]
+        listed = [
+            F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"), F.col(f"c{i}").alias("new_failures"))
+            for i, (test, column) in enumerate(found)
+        ]
         return sums.select("delivery_month", F.inline(F.array(*listed)))
 
     changed = changes(rows, {("unique", "entry_id"): repeated, ("not_null", "entry_id"): missing("entry_id")}).unionByName(

@@ -10,6 +10,7 @@ from hourglass.functions.months import month_of
 from hourglass.operators import checks, star
 from hourglass.operators.joins import point_in_time_join
 from hourglass.plans.inputs import approved_entries, employee_versions
+from hourglass.sources.schemas import SRC_TIMESHEET_ENTRIES
 from hourglass.sources.sinks import VersionedTable, fresh_dir
 
 EMPLOYEE_BUCKETS = 64
@@ -70,7 +71,7 @@ def apply_entry_changes(removed: DataFrame, added: DataFrame, versions: DataFram
 
 def fact_by_differences(spark: SparkSession, root: str, versions: DataFrame, projects: DataFrame) -> DataFrame:
     """The star fact from its stored groups; a measure is NULL if none of its entries has a value."""
-    nothing = spark.createDataFrame([], "project_id long, employee_id long, entry_date date, hours decimal(9,2), is_billable boolean, hourly_rate_usd decimal(12,2), is_approved boolean")
+    nothing = spark.createDataFrame([], SRC_TIMESHEET_ENTRIES)
     groups = VersionedTable(f"{root}/fact_groups", "report_month").read(spark, fact_groups(nothing, nothing, versions).schema)
     measures = {name: F.when(F.col(f"{name}_terms") > 0, F.col(name)) for name in _kinds()}
     return star.star_fact(groups.withColumns(measures), projects)

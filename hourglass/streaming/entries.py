@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourglass.functions.measures import star_measures
 from hourglass.functions.months import month_of
 from hourglass.operators import staging
-from hourglass.operators.checks import REQUIRED_ENTRY_COLUMNS, entries_missing_required
+from hourglass.operators.checks import REQUIRED_ENTRY_COLUMNS
 from hourglass.operators.joins import point_in_time_join
 from hourglass.plans.incremental import upsert_entries
 from hourglass.plans.jobs import STAR_FACT_SCHEMA
