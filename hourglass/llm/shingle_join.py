@@ -2,24 +2,25 @@
 
 All shingles have one global order, rare ones first. Two sets of similarity 3/4 or more share one
 of the first quarter of their shingles in this order, so only documents that meet there are
-candidates. How often two of them meet bounds their whole overlap, which leaves few pairs. For the
-comparison the order is cut into fragments: the overlap of all pairs of a block of documents is
-counted in each fragment on its own and summed up per pair.
-
-Documents with equal sets are one node. Whole sets of documents that may be linked directly or
-through others are compared in blocks of bounded size, and what leaves a block are the groups that
-its links form, not all pairs.
+candidates. The order is cut into fragments, which are the keys of the shuffles: each fragment
+counts on its own how many documents hold its shingles and how often two documents meet there.
+Summed up per pair, these partial overlaps bound the whole overlap, which leaves few pairs.
+
+A shingle that only one document holds cannot meet anything, so most documents drop out as soon as
+the counts are known. Documents with equal sets are one node from the start. Whole sets of documents
+that may be linked directly or through others are compared in blocks of bounded size, and what
+leaves a block are the groups that its links form, not all pairs.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +30,15 @@ from hourglass.sources.sinks import materialize
 
 # Similarity of at least 75 / 100.
 PERCENT = 75
-COUNTERS = 1 << 21
+# Shingles of all documents that one fragment of the order has on average.
+FRAGMENT_SHINGLES = 1 << 21
 # Up to so many documents that meet at a shingle are paired; more are linked to one of them.
 PAIRED_DOCS = 32
 BLOCK_SHINGLES = 1 << 20
 BLOCK_DOCS = 1024
-FRAGMENT = 4096
+COMPARED_SHINGLES = 4096
 MARKS = 1 << 23
 
-_SLICES = 64
 _SPLITTER = Splitter.by_space()
 
 
@@ -48,75 +49,114 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and digest of each set; at the end how often each counter's shingles occur."""
-    names = ["doc_id", "n_shingles", "digest", "slice", "counts"]
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
-    counts = np.zeros(COUNTERS, np.int64)
-    make = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+    """Size and digest of each set."""
     for batch in batches:
-        sizes, digests, pending = [], [], []
-        for _, found in _sets(batch):
-            sizes.append(len(found))
-            digests.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            pending.append(found)
-            if len(pending) == 500:
-                counts += np.bincount((np.concatenate(pending) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-                pending = []
-        if pending:
-            counts += np.bincount((np.concatenate(pending) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        none = [None] * len(batch)
-        yield make(batch["doc_id"].to_pylist(), sizes, digests, none, none)
-    if counts.any():
-        parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, _SLICES)]
-        none = [None] * _SLICES
-        yield make(none, none, none, list(range(_SLICES)), parts)
-
-
-def _summed(parts: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(zlib.decompress(p), np.int64) for p in parts["counts"])
-    return pd.DataFrame({"slice": parts["slice"].iloc[:1], "counts": [total.tobytes()]})
-
-
-def frequency_classes(counts: np.ndarray) -> np.ndarray:
-    """0 for counters as full as chance has it, more for each doubling beyond."""
-    usual = counts.mean() + 3 * np.sqrt(counts.mean())
-    return np.log2(1 + np.maximum(0, counts - usual)).astype(np.uint8)
-
-
-def _least(n: int) -> int:
-    """Smallest overlap that can link a set of n shingles."""
-    return -(-PERCENT * n // 100)
+        found = [(len(s), blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None) for _, s in _sets(batch)]
+        sizes, digests = zip(*found) if found else ((), ())
+        columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest"])
+
+
+# Six bytes of each hash travel. Two shingles that agree in them count as one when candidates are
+# sought, which can only add candidates.
+_HASH_BYTES = 6
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
 
 
-def _prefixes(classes: np.ndarray):
-    """Per document a row for each shingle that must show any link to a document."""
+def _unpacked(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // _HASH_BYTES, 8), np.uint8)
+    whole[:, :_HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, _HASH_BYTES)
+    return whole.view("<u8").ravel()
+
+
+_PART = "fragment long, slice long, hashes binary, counts binary, docs binary, ids binary, sizes binary"
+_COUNTED = "fragment long, slice long, hashes binary, counts binary, docs binary, ids binary, sizes binary, classes binary"
+
+
+def _cut(fragments: int):
+    """Cut the shingles of each slice of documents at the borders of the fragments.
+
+    A fragment gets each shingle of a slice once, with the number of the slice's documents that hold
+    it, so a shingle that very many documents hold doesn't fill its fragment. Which documents these
+    are goes past the fragments in a row of its own, with a negative number in place of a fragment.
+    """
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            pending: list[np.ndarray] = []
-            docs: list[tuple[int, int, int]] = []
+            for first, texts in slices(batch["text"]):
+                sets = shingle_sets(hashed_words(texts, _SPLITTER))
+                sizes = np.array([len(s) for s in sets], np.int64)
+                if not sizes.any():
+                    continue
+                name += 1
+                flat = np.concatenate(sets) >> np.uint64(64 - 8 * _HASH_BYTES)
+                order = np.argsort(flat, kind="stable")
+                flat, docs = flat[order], np.repeat(np.arange(len(sets), dtype=_index_type(len(sets))), sizes)[order]
+                begins = np.flatnonzero(np.diff(flat, prepend=flat[0] + np.uint64(1)))
+                hashes, counts = flat[begins], np.diff(begins, append=len(flat)).astype(np.uint32)
+                number = ((hashes >> np.uint64(16)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
+                edges = np.flatnonzero(np.diff(number, prepend=-1, append=fragments))
+                rows = [(int(number[i]), name, _packed(hashes[i:j]), counts[i:j].tobytes(), None, None, None) for i, j in zip(edges[:-1], edges[1:])]
+                rows.append((-name, name, None, counts.tobytes(), docs.tobytes(), ids[first : first + len(sets)].astype(np.int64).tobytes(), sizes.tobytes()))
+                kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [f.split()[0] for f in _PART.split(", ")])
 
-            def rows() -> pa.RecordBatch:
-                shown = np.concatenate(pending).astype(np.int64)
-                doc, n, times = (np.array(x, np.int64) for x in zip(*docs))
-                return pa.RecordBatch.from_arrays([pa.array(shown), pa.array(np.repeat(n, times)), pa.array(np.repeat(doc, times))], ["shingle", "n", "doc"])
+    return cut
+
+
+def _index_type(n: int) -> type:
+    return np.uint16 if n <= 1 << 16 else np.uint32
+
+
+def frequency_classes(n_docs: np.ndarray) -> np.ndarray:
+    """0 for a shingle of one document, and more the more documents hold it, in steps of an eighth."""
+    return np.minimum(255, np.ceil(6 * np.log2(n_docs))).astype(np.uint8)
+
+
+def _with_classes(parts: pd.DataFrame) -> pd.DataFrame:
+    """How frequent each shingle of a fragment is. Those of one document only are left out."""
+    if parts["fragment"].iloc[0] < 0:
+        return parts.assign(classes=None)
+    found = [_unpacked(h) for h in parts["hashes"]]
+    flat, counts = np.concatenate(found), np.concatenate([np.frombuffer(c, np.uint32) for c in parts["counts"]])
+    order = np.argsort(flat, kind="stable")
+    begins = np.flatnonzero(np.diff(flat[order], prepend=flat[order[0]] + np.uint64(1)))
+    totals = np.add.reduceat(counts[order].astype(np.int64), begins)
+    classes = np.empty(len(flat), np.uint8)
+    classes[order] = np.repeat(frequency_classes(totals), np.diff(begins, append=len(flat)))
+    by_part = np.split(classes, np.cumsum([len(f) for f in found])[:-1])
+    return parts.assign(hashes=[_packed(f[c > 0]) for f, c in zip(found, by_part)], counts=None, classes=[c.tobytes() for c in by_part])
+
+
+def _least(n: np.ndarray) -> np.ndarray:
+    """Smallest overlap that can link a set of n shingles."""
+    return -(-PERCENT * n // 100)
 
-            for row, found in _sets(batch):
-                n = len(found)
-                if not n:
-                    continue
-                ordered = (classes[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
-                shown = n - _least(n) + 1
-                pending.append(np.partition(ordered, shown - 1)[:shown] if shown < n else ordered)
-                docs.append((int(ids[row]), n, len(pending[-1])))
-                if len(pending) == 1000:
-                    yield rows()
-                    pending, docs = [], []
-            if pending:
-                yield rows()
 
-    return prefixes
+def _prefixes(parts: pd.DataFrame) -> pd.DataFrame:
+    """Per document of a slice a row for each shingle that must show any link to a document."""
+    parts = parts.sort_values("fragment")
+    own, parts = parts.iloc[0], parts.iloc[1:]
+    ids, n = np.frombuffer(own["ids"], np.int64), np.frombuffer(own["sizes"], np.int64)
+    classes = np.frombuffer(b"".join(parts["classes"]), np.uint8)
+    ordered = np.zeros(len(classes), np.uint64)
+    ordered[classes > 0] = _unpacked(b"".join(parts["hashes"]))
+    ordered |= classes.astype(np.uint64) << np.uint64(8 * _HASH_BYTES)
+    times = np.frombuffer(own["counts"], np.uint32)
+    met = np.repeat(classes > 0, times)
+    shingle, doc = np.repeat(ordered, times)[met], np.frombuffer(own["docs"], _index_type(len(ids)))[met]
+    order = np.lexsort((shingle, doc))
+    shingle, doc = shingle[order], doc[order].astype(np.int64)
+    held = np.bincount(doc, minlength=len(ids))
+    # A document's shingles that no other one holds come before all of these.
+    place = np.arange(len(doc)) - (np.cumsum(held) - held)[doc] + (n - held)[doc]
+    shown = place <= (n - _least(n))[doc]
+    return pd.DataFrame({"shingle": shingle[shown].astype(np.int64), "n": n[doc[shown]], "doc": ids[doc[shown]]})
 
 
 _MEETING = "a long, b long, n_a long, n_b long, times long"
@@ -171,7 +211,7 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Number of common shingles of every two sets, summed over fragments of the global order."""
+    """Number of common shingles of every two sets, a part of the shingles at a time."""
     doc = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     flat = np.concatenate(sets)
     order = np.argsort(flat, kind="stable")
@@ -183,9 +223,9 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     keep = shared[number]
     number, doc = (np.cumsum(shared) - 1)[number[keep]], doc[keep]
     total = np.zeros((len(sets), len(sets)), np.int64)
-    for begin in range(0, int(shared.sum()), FRAGMENT):
-        first, past = np.searchsorted(number, [begin, begin + FRAGMENT])
-        has = np.zeros((len(sets), FRAGMENT), np.float32)
+    for begin in range(0, int(shared.sum()), COMPARED_SHINGLES):
+        first, past = np.searchsorted(number, [begin, begin + COMPARED_SHINGLES])
+        has = np.zeros((len(sets), COMPARED_SHINGLES), np.float32)
         has[doc[first:past], number[first:past] - begin] = 1
         present = np.flatnonzero(has.any(1))
         part = has[present]
@@ -229,15 +269,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     repeat a doc_id are one document for links; rows without doc_id have none and no component.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = materialize(texts.mapInArrow(_described, "doc_id long, n_shingles long, digest binary, slice int, counts binary"), "shingle-sets")
-    rows = described.where("slice IS NULL").select("doc_id", "n_shingles", "digest")
+    rows = materialize(texts.mapInArrow(_described, "doc_id long, n_shingles long, digest binary"), "shingle-sets")
     # The smallest doc_id of each distinct set stands for all of its documents.
     distinct = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc"), F.max("n_shingles").alias("n")), "distinct-sets")
 
-    counts = np.zeros((_SLICES, COUNTERS // _SLICES), np.int64)
-    for row in described.where("slice IS NOT NULL").select("slice", "counts").groupBy("slice").applyInPandas(_summed, "slice int, counts binary").collect():
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
-    shown = texts.where("doc_id IS NOT NULL").mapInArrow(_prefixes(frequency_classes(counts.ravel())), "shingle long, n long, doc long")
+    fragments = max(1, -(-(distinct.agg(F.sum("n")).first()[0] or 0) // FRAGMENT_SHINGLES))
+    single = texts.join(distinct.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
+    counted = single.mapInArrow(_cut(fragments), _PART).groupBy("fragment").applyInPandas(_with_classes, _COUNTED)
+    shown = counted.groupBy("slice").applyInPandas(_prefixes, "shingle long, n long, doc long")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meetings = shown.repartition(n, "shingle").sortWithinPartitions("shingle", "n", "doc").mapInArrow(_meetings, _MEETING)
     # Besides the shingles at which two documents meet they can share only those that follow in the
