@@ -101,6 +101,29 @@ class CuckooFilter:
             room *= 2
         return CuckooFilter(table)
 
+    @staticmethod
+    def of_stream(keys: np.ndarray, step: int = 1 << 16) -> tuple[CuckooFilter, np.ndarray]:
+        """Filter of keys that may repeat, and which of them seemed present when they came.
+
+        All but the first of equal keys are among these, and a few new keys. Every key has one entry.
+        """
+        met = np.zeros(len(keys), bool)
+        filled, stored = CuckooFilter(_Table.for_keys(len(keys))), [keys[:0]]
+
+        def store(new: np.ndarray) -> CuckooFilter:
+            stored.append(new)
+            return filled if filled.insert(new) else CuckooFilter.of(np.concatenate(stored))
+
+        for at in range(0, len(keys), step):
+            part = keys[at : at + step]
+            first = np.zeros(len(part), bool)
+            first[np.unique(part, return_index=True)[1]] = True
+            seen = filled.contains(part)
+            met[at : at + step] = seen | ~first
+            filled = store(part[first & ~seen])
+        filled = store(np.setdiff1d(keys[met], np.concatenate(stored)))
+        return filled, met
+
     def insert(self, keys: np.ndarray) -> bool:
         """False, and nothing inserted, if the filter is too full."""
         return len(keys) <= self.table.cells.size and self.table.insert(keys)

@@ -1,9 +1,10 @@
 """Removing lines that several documents share, with an index that can be undone.
 
 The index holds one row per line key and document, the exact counts of the keys that at least two
-documents hold, and per shard of keys a cuckoo filter of all keys. When documents come in, the
-filter of a shard tells which of their keys may be known, so only those are looked up in the large
-table. When documents go, their rows, counts and filter entries go too.
+documents hold, and per shard of keys a cuckoo filter of all keys. A key that meets itself in its
+filter may be repeated; only such keys are looked up and counted in the exact tables. That holds for
+a first set of documents as well as for those that come later. When documents go, their rows, counts
+and filter entries go too.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,8 @@ from hourglass.llm.cuckoo import CuckooFilter
 from hourglass.sources.sinks import materialize
 
 MIN_KEY_CHARS = 10
-SHARDS = 64
+# Keys of one shard on average; the number of shards follows from that of the keys.
+SHARD_KEYS = 1 << 20
 
 
 def _digest(line: bytes) -> bytes | None:
@@ -42,15 +45,13 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = {_digest(line) for line in (text.as_py() or "").encode().split(b"\n")} - {None}
             docs += [doc] * len(found)
             keys += found
-        shards = np.frombuffer(b"".join(keys), np.uint8)[::16] % SHARDS if keys else np.zeros(0)
-        columns = [pa.array(shards.astype(np.int32)), pa.array(keys, pa.binary()), pa.array(docs, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["shard", "key", "doc_id"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(docs, pa.int64())], ["key", "doc_id"])
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
-    """shard, key, doc_id: the distinct line keys of each document. Rows without doc_id have none."""
+    """key, doc_id: the distinct line keys of each document. Rows without doc_id have none."""
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(_line_keys, "shard int, key binary, doc_id long")
+    return rows.mapInArrow(_line_keys, "key binary, doc_id long")
 
 
 def _hashes(keys: pd.Series) -> np.ndarray:
@@ -79,63 +80,90 @@ def _changed(gone: bool):
     return change
 
 
+def _at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of a batch, once or, if they occur more often, twice: enough to tell repeated ones, and
+    a line of very many documents doesn't fill its shard."""
+    for batch in batches:
+        found = batch["key"].value_counts()
+        keys, often = found.field("values"), pc.greater(found.field("counts"), 1)
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays([keys, keys.filter(often)])], ["key"])
+
+
 def _built(keys: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"shard": keys["shard"].iloc[:1], "filter": [CuckooFilter.of(_hashes(keys["key"])).to_bytes()]})
+    """The filter of a shard, and as further rows the keys that were in it when they came again."""
+    filled, met = CuckooFilter.of_stream(_hashes(keys["key"]))
+    again = keys["key"][met].drop_duplicates()
+    return pd.DataFrame({"shard": keys["shard"].iloc[0], "filter": [filled.to_bytes(), *[None] * len(again)], "key": [None, *again]})
 
 
 _FILTER = "shard int, filter binary"
 
 
+def _in_shards(keys: DataFrame, shards: int) -> DataFrame:
+    return keys.withColumn("shard", (F.crc32("key") % shards).cast("int"))
+
+
+def _filled(holders: DataFrame, shards: int) -> DataFrame:
+    keys = _in_shards(holders.select("key").mapInArrow(_at_most_twice, "key binary"), shards)
+    return materialize(keys.groupBy("shard").applyInPandas(_built, f"{_FILTER}, key binary"), "line-filters")
+
+
 @dataclass(frozen=True)
 class LineIndex:
-    """holders: shard, key, doc_id. shared: shard, key, n_docs, first_doc of the keys with at least
-    two holders. filters: shard, filter. Each is a table in the session's shared work folder."""
+    """holders: key, doc_id. shared: key, n_docs, first_doc of the keys with at least two holders.
+    filters: shard, filter, for `shards` shards. Each is a table in the session's shared work folder."""
 
     holders: DataFrame
     shared: DataFrame
-    filters: DataFrame | None
+    filters: DataFrame
+    shards: int
 
     @staticmethod
     def of(docs: DataFrame) -> LineIndex:
         """Index of a first set of documents."""
         holders = materialize(line_keys(docs).distinct(), "line-holders")
-        counts = materialize(_counted(holders), "line-counts")
-        filters = counts.select("shard", "key").groupBy("shard").applyInPandas(_built, _FILTER)
-        return LineIndex(holders, _shared(counts), materialize(filters, "line-filters"))
+        shards = _shards_for(holders)
+        filled = _filled(holders, shards)
+        maybe = filled.where("key IS NOT NULL").select("key")
+        shared = materialize(_shared(_counted(holders.join(maybe, "key", "left_semi"))), "line-shared")
+        return LineIndex(holders, shared, filled.where("key IS NULL").select("shard", "filter"), shards)
 
     def add(self, docs: DataFrame) -> LineIndex:
         """Index with more documents; a document that is already in it gains its new lines."""
         rows = materialize(line_keys(docs).distinct(), "line-new")
-        keys = rows.select("shard", "key").distinct()
-        maybe = materialize(self._with_filter(keys, _probe, "shard int, key binary"), "line-known")
-        old = self.holders.join(maybe, ["shard", "key"], "left_semi")
+        keys = rows.select("key").distinct()
+        maybe = materialize(self._with_filter(keys, _probe, "key binary, shard int"), "line-known")
+        old = self.holders.join(maybe, "key", "left_semi")
         counts = materialize(_counted(rows.unionByName(old).distinct()), "line-counts")
-        fresh = keys.join(old.select("shard", "key").distinct(), ["shard", "key"], "left_anti")
+        holders = materialize(self.holders.unionByName(rows).distinct(), "line-holders")
+        shared, shards = self._replaced(keys, counts), _shards_for(holders)
+        if shards > 2 * self.shards:
+            return LineIndex(holders, shared, _filled(holders, shards).where("key IS NULL").select("shard", "filter"), shards)
+        fresh = keys.join(old.select("key").distinct(), "key", "left_anti")
         # A key that only seems known has the filter entry of another key; it gets its own.
         grown = materialize(self._with_filter(fresh, _changed(False), _FILTER), "line-grown")
-        holders = materialize(self.holders.unionByName(rows).distinct(), "line-holders")
         # Filters without room for the new keys are built anew from all keys of their shards.
         full = F.broadcast(grown.where("filter IS NULL").select("shard"))
-        rebuilt = holders.join(full, "shard", "left_semi").select("shard", "key").distinct().groupBy("shard").applyInPandas(_built, _FILTER)
-        filters = materialize(grown.where("filter IS NOT NULL").unionByName(rebuilt), "line-filters")
-        return LineIndex(holders, self._replaced(keys, counts), filters)
+        again = _in_shards(holders, self.shards).join(full, "shard", "left_semi")
+        rebuilt = _filled(again, self.shards).where("key IS NULL").select("shard", "filter")
+        return LineIndex(holders, shared, materialize(grown.where("filter IS NOT NULL").unionByName(rebuilt), "line-filters"), self.shards)
 
     def remove(self, doc_ids: DataFrame) -> LineIndex:
         """Index without the documents of column doc_id; ids that it doesn't hold change nothing."""
         ids = doc_ids.select(F.col("doc_id").cast("long")).distinct()
-        rows = materialize(self.holders.join(ids, "doc_id", "left_semi").select("shard", "key", "doc_id"), "line-gone")
-        holders = materialize(self.holders.join(ids, "doc_id", "left_anti").select("shard", "key", "doc_id"), "line-holders")
-        keys = rows.select("shard", "key").distinct()
-        counts = materialize(_counted(holders.join(keys, ["shard", "key"], "left_semi")), "line-counts")
-        dead = keys.join(counts, ["shard", "key"], "left_anti")
+        rows = materialize(self.holders.join(ids, "doc_id", "left_semi").select("key", "doc_id"), "line-gone")
+        holders = materialize(self.holders.join(ids, "doc_id", "left_anti").select("key", "doc_id"), "line-holders")
+        keys = rows.select("key").distinct()
+        counts = materialize(_counted(holders.join(keys, "key", "left_semi")), "line-counts")
+        dead = keys.join(counts, "key", "left_anti")
         filters = materialize(self._with_filter(dead, _changed(True), _FILTER), "line-filters")
-        return LineIndex(holders, self._replaced(keys, counts), filters)
+        return LineIndex(holders, self._replaced(keys, counts), filters, self.shards)
 
     def _with_filter(self, keys: DataFrame, function, schema: str) -> DataFrame:
-        return keys.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(function, schema)
+        return _in_shards(keys, self.shards).groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(function, schema)
 
     def _replaced(self, keys: DataFrame, counts: DataFrame) -> DataFrame:
-        kept = self.shared.join(keys, ["shard", "key"], "left_anti")
+        kept = self.shared.join(keys, "key", "left_anti")
         return materialize(kept.unionByName(_shared(counts)), "line-shared")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -146,7 +174,7 @@ class LineIndex:
         repeat a doc_id are one document in parts; rows without doc_id stay as they are.
         """
         repeated = (
-            self.holders.join(self.shared, ["shard", "key"])
+            self.holders.join(self.shared, "key")
             .where("doc_id <> first_doc")
             .groupBy("doc_id")
             .agg(F.collect_list("key").alias("__drop"))
@@ -158,8 +186,12 @@ class LineIndex:
         return rows.mapInArrow(_without_lines, T.StructType(fields + counts))
 
 
+def _shards_for(holders: DataFrame) -> int:
+    return holders.count() // SHARD_KEYS + 1
+
+
 def _counted(holders: DataFrame) -> DataFrame:
-    return holders.groupBy("shard", "key").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
+    return holders.groupBy("key").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
 
 
 def _shared(counts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from hourglass.llm import line_dedup
 from hourglass.llm.cuckoo import CuckooFilter
 from hourglass.llm.line_dedup import LineIndex
 
@@ -86,3 +87,28 @@ def test_known_lines_are_found_after_a_filter_grew_and_shrank(spark):
     again = make((3, first))
     index = index.remove(make((2, []))).add(again)
     assert index.deduplicate(again).first().n_dropped == 1_000
+
+
+def test_filter_of_a_stream_tells_repeated_keys_and_holds_each_once():
+    keys = np.random.default_rng(6).integers(0, 2**64, 30_000, dtype=np.uint64)
+    stream = np.concatenate([keys, keys[:2_000], keys[:1_000]])
+    filled, met = CuckooFilter.of_stream(stream, step=1_000)
+    assert met[30_000:].all() and met[:30_000].mean() < 0.002
+    assert filled.contains(keys).all()
+    assert np.count_nonzero(filled.table.cells) == len(keys)
+
+
+def test_number_of_shards_follows_from_the_keys(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 2)
+    rows = spark.createDataFrame(DOCS, SCHEMA)
+    index = LineIndex.of(rows.where("doc_id = 1"))
+    grown = index.add(rows.where("doc_id > 1 OR doc_id IS NULL"))
+    assert 1 < index.shards < grown.shards
+    assert found(grown, rows) == brute_force(DOCS)
+
+
+def test_only_lines_that_met_themselves_in_a_filter_are_counted(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(line_dedup, "_counted", lambda holders, count=line_dedup._counted: counted.append(holders) or count(holders))
+    LineIndex.of(spark.createDataFrame(DOCS, SCHEMA))
+    assert counted[0].select("key").distinct().count() == 3
