@@ -14,6 +14,10 @@ from hourglass.functions.months import month_of
 from hourglass.functions.validity import version_windows
 from hourglass.operators.checks import DAILY_HOURS_LIMIT
 
+# Nine weeks of days fit into the bits of a long. Day 0 of the calendar, 1970-01-01, was a Thursday.
+BLOCK_DAYS = 63
+WORKING_DAYS = sum(1 << day for day in range(BLOCK_DAYS) if (day + 3) % 7 < 5)
+
 POSTED = {"billable_hours": "decimal(20,2)", "total_hours": "decimal(20,2)", "revenue_usd": "decimal(33,4)"}
 
 
@@ -88,23 +92,51 @@ def check_history(entries: DataFrame, days: DataFrame) -> DataFrame:
     return changed.select("delivery_month", "test", "column_name", F.sum("new_failures").over(so_far("test", "column_name")).alias("failures"), "new_failures")
 
 
+def _day_bits(first: Column, last: Column) -> Column:
+    """Bits `first` to `last` of a block of days."""
+    return F.call_function("shiftleft", F.lit(-1).cast("long"), first).bitwiseAND(
+        F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), 63 - last)
+    )
+
+
 def days_without_entries(entries: DataFrame, versions: DataFrame) -> DataFrame:
     """Longest runs of working days on which an employed person recorded no time.
 
     Working days are Monday to Friday from the first to the last day of all entries, while a version
     of the employee is valid. Weekends and days without a version neither count nor end a run.
+
+    An employee's days are kept as bits, one row for each block of nine weeks, and only missing days
+    become rows. A run is known by the number of recorded working days before it.
     """
     first, last = (entries.agg(bound("entry_date")).scalar() for bound in (F.min, F.max))
     windows = version_windows(versions).where((F.col("from_date") <= last) & (F.col("to_date") > first))
-    windows = windows.withColumns({"start": F.greatest("from_date", first), "stop": F.least(F.date_sub("to_date", 1), last)})
-    days = windows.where("start <= stop").select("employee_id", F.explode(F.sequence("start", "stop", F.expr("interval 1 day"))).alias("day"))
-    expected = days.where(F.weekday("day") < 5).withColumn("recorded", F.lit(False))
-    recorded = entries.where("employee_id IS NOT NULL AND entry_date IS NOT NULL").select("employee_id", F.col("entry_date").alias("day"), F.lit(True).alias("recorded")).distinct()
-    # Shuffled by employee alone, so that counting days and finding runs needs no second shuffle.
-    rows = expected.unionByName(recorded).repartition("employee_id")
-    by_day = rows.groupBy("employee_id", "day").agg(F.bool_or("recorded").alias("recorded"), F.bool_or(~F.col("recorded")).alias("expected"))
-    before = Window.partitionBy("employee_id").orderBy("day")
-    runs = by_day.where("expected").withColumn("run", F.count_if("recorded").over(before)).where("NOT recorded")
-    return runs.groupBy("employee_id", "run").agg(
+    windows = windows.select(
+        "employee_id",
+        F.unix_date(F.greatest("from_date", first)).alias("start"),
+        F.unix_date(F.least(F.date_sub("to_date", 1), last)).alias("stop"),
+    ).where("start <= stop")
+    block_of = lambda day: day - F.pmod(day, F.lit(BLOCK_DAYS))
+    blocks = windows.withColumn("block", F.explode(F.sequence(block_of(F.col("start")), block_of(F.col("stop")), F.lit(BLOCK_DAYS))))
+    covered = _day_bits(F.greatest(F.col("start") - F.col("block"), F.lit(0)), F.least(F.col("stop") - F.col("block"), F.lit(BLOCK_DAYS - 1)))
+    none = F.lit(0).cast("long")
+    expected = blocks.select("employee_id", "block", covered.bitwiseAND(F.lit(WORKING_DAYS)).alias("expected"), none.alias("recorded"))
+    day = F.unix_date("entry_date")
+    place = F.pmod(day, F.lit(BLOCK_DAYS))
+    recorded = entries.where("employee_id IS NOT NULL AND entry_date IS NOT NULL").select(
+        "employee_id", block_of(day).alias("block"), none.alias("expected"), _day_bits(place, place).alias("recorded")
+    )
+    by_block = expected.unionByName(recorded).groupBy("employee_id", "block").agg(F.bit_or("expected").alias("expected"), F.bit_or("recorded").alias("recorded"))
+    # A fixed number of partitions: the few bytes of the blocks say little about the number of runs.
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    before = Window.partitionBy("employee_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    worked = F.col("expected").bitwiseAND(F.col("recorded"))
+    states = by_block.where("expected <> 0").repartition(partitions, "employee_id").select(
+        "employee_id", "block", worked.alias("worked"), F.col("expected").bitwiseXOR(worked).alias("missing"),
+        F.coalesce(F.sum(F.bit_count(worked)).over(before), F.lit(0)).alias("worked_before"),
+    )
+    missing = states.withColumn("place", F.explode(F.expr(f"filter(sequence(0, {BLOCK_DAYS - 1}), i -> getbit(missing, i) = 1)")))
+    run = F.col("worked_before") + F.bit_count(F.col("worked").bitwiseAND(_day_bits(F.lit(0), F.col("place"))))
+    days = missing.select("employee_id", run.alias("run"), F.date_from_unix_date(F.col("block") + F.col("place")).alias("day"))
+    return days.groupBy("employee_id", "run").agg(
         F.min("day").alias("first_missing_day"), F.max("day").alias("last_missing_day"), F.count(F.lit(1)).alias("missing_days")
     ).drop("run")

@@ -76,6 +76,15 @@ def test_missing_days_run_over_weekends_and_uncovered_days(spark):
     assert deliveries.days_without_entries(entries.limit(0), spark.createDataFrame(versions, SRC_EMPLOYEES)).count() == 0
 
 
+def test_runs_of_missing_days_span_blocks(spark):
+    # Made-up employee without entries from 2 January to 30 December 2024, whose days are shuffled as bits.
+    version = spark.createDataFrame([(1, D(2024, 1, 1), None)], "employee_id long, valid_from date, valid_to date").selectExpr("employee_id AS employee_version_id", "*")
+    entries = spark.createDataFrame([(1, D(2024, 1, 1)), (1, D(2024, 12, 31))], "employee_id long, entry_date date")
+    found = deliveries.days_without_entries(entries, version)
+    assert list(map(tuple, found.collect())) == [(1, D(2024, 1, 2), D(2024, 12, 30), 260)]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_legacy_time_is_carried_over_once(spark):
     line = lambda project, day, hours, flag=1: (project, 1, day, hours and Decimal(hours), None, flag, flag)
     lines = spark.createDataFrame([line(1, D(2024, 1, 10), "1"), *[line(7, D(2024, 1, 10), "2", 2)] * 3, line(7, D(2024, 1, 11), None, 0), line(None, D(2024, 1, 10), "1"), line(1, None, "1")], TIMESHEET_ENTRIES)
