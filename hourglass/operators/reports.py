@@ -187,7 +187,13 @@ def budget_burn_against_plan(fact: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def project_month_totals(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("project_key", "report_month").agg(
+    """Totals and number of employee versions per project and month.
+
+    Telling versions apart takes about as much memory as the fact itself. So the fact is dealt anew
+    before that, to a fixed number of partitions, rather than held twice more in the tasks that build it.
+    """
+    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fact.repartition(partitions, "project_key", "report_month").groupBy("project_key", "report_month").agg(
         F.countDistinct("employee_key").alias("employee_versions"),
         *_sums("billable_hours", "non_billable_hours", "total_hours", "revenue_usd"),
     )

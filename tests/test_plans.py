@@ -123,3 +123,8 @@ def test_lookback_from_the_first_months_of_year_one():
 def test_reconciliation_reads_its_month_only(spark, data_root):
     plan = _plan(snapshot_queries.snapshot_star_reconciliation(spark, os.path.join(data_root, "sf0.001")))
     assert "GreaterThanOrEqual(entry_date,2024-10-01), LessTh" in plan
+
+
+def test_versions_are_counted_in_a_fixed_number_of_partitions(spark, data_root):
+    plan = _plan(star_queries.project_month_totals(spark, os.path.join(data_root, "sf0.001")))
+    assert "REPARTITION_BY_NUM" in plan
