@@ -36,8 +36,9 @@ def with_filter_open(groups: DataFrame, column: str, merged: list[Column]) -> Da
     """Add to groups the ones that leave the filter on `column` open; `merged` combines their values."""
     flag = FILTERS[column]
     keys = [name for name in groups.columns if name in FILTERS or name in FILTERS.values() or name == "bucket"]
-    both = groups.withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(column, F.when(~F.col(flag), F.col(column)))
-    return both.groupBy(*keys, flag).agg(*merged)
+    opened = groups.withColumn(column, F.lit(None).cast(groups.schema[column].dataType)).groupBy(*keys).agg(*merged)
+    # Groups that set the filter are complete, so only the others are shuffled.
+    return groups.withColumn(flag, F.lit(False)).unionByName(opened.withColumn(flag, F.lit(True)))
 
 
 def staffed_projects(approved_entries: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
@@ -71,6 +72,9 @@ def dashboard_totals(staffed: DataFrame) -> DataFrame:
         staff = with_filter_open(staff, column, [people])
 
     keys = [*FILTERS, *FILTERS.values()]
-    employees = staff.groupBy(*keys).agg(F.sum(F.bit_count("people")).alias("employees"))
+    employees = staff.select(*keys, F.bit_count("people").alias("employees"))
     sides = totals.unionByName(employees, allowMissingColumns=True)
-    return sides.groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("projects", "employees", *SUMS)))
+    most = {name: F.max(name).alias(name) for name in ("projects", *SUMS)}
+    # Dealt to a fixed number of partitions, which bounds the groups that one task holds.
+    partitions = int(staffed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sides.repartition(partitions, *keys).groupBy(*keys).agg(most.pop("projects"), F.sum("employees").alias("employees"), *most.values())

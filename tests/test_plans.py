@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from hourglass.operators.dashboard import with_filter_open
 from hourglass.plans import check_queries, snapshot_queries, star_queries
 
 PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -128,3 +130,11 @@ def test_reconciliation_reads_its_month_only(spark, data_root):
 def test_versions_are_counted_in_a_fixed_number_of_partitions(spark, data_root):
     plan = _plan(star_queries.project_month_totals(spark, os.path.join(data_root, "sf0.001")))
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_groups_that_set_a_filter_are_not_shuffled_again(spark):
+    groups = spark.range(6).selectExpr("id AS client_id", "id % 2 AS office_id", "id AS projects")
+    found = with_filter_open(groups, "client_id", [F.sum("projects").alias("projects")])
+    assert sorted(map(tuple, found.where("all_clients").select("client_id", "office_id", "projects").collect())) == [(None, 0, 6), (None, 1, 9)]
+    plan = _plan(found.where("NOT all_clients"))
+    assert "Exchange" not in plan
