@@ -11,7 +11,7 @@ from hourglass.operators import checks, star
 from hourglass.operators.joins import point_in_time_join
 from hourglass.plans.inputs import approved_entries, employee_versions
 from hourglass.sources.schemas import SRC_TIMESHEET_ENTRIES
-from hourglass.sources.sinks import VersionedTable, fresh_dir
+from hourglass.sources.sinks import VersionedTable, fresh_dir, materialize
 
 EMPLOYEE_BUCKETS = 64
 
@@ -62,7 +62,8 @@ def apply_entry_changes(removed: DataFrame, added: DataFrame, versions: DataFram
     table = VersionedTable(f"{root}/fact_groups", "report_month")
     if batch < table.next_seq(spark):
         return
-    changes = fact_groups(removed, added, versions)
+    # Read twice: for the months it touches and for the groups themselves.
+    changes = materialize(fact_groups(removed, added, versions), "fact-changes")
     months = [str(row[0]) for row in changes.select("report_month").distinct().collect()]
     merged = _combined(table.read(spark, changes.schema, months).unionByName(changes)).where("n > 0")
     # A batch without changes still takes its number.

@@ -46,3 +46,16 @@ def test_tables_stored_by_employee_are_joined_without_a_shuffle(spark, data_root
     assert_same_bag(matches, tables, check_queries.ENTRY_VERSION_MATCHES_SQL)
     plan = matches._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_changes_are_computed_once(spark, scratch):
+    sources, read = star_sources(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    entries = sources.src_timesheet_entries
+    stored_star.apply_entry_changes(entries.limit(0), entries.mapInArrow(counted, entries.schema), sources.src_employees, scratch, 1)
+    assert read.value == len(ENTRIES)
