@@ -251,14 +251,29 @@ def _candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([*rest, pa.array([s.tobytes() for s in sets], pa.binary())], ["doc", "family", "blocks", "shingles"])
 
 
-def _likely(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The texts of all candidates and of few others, so that the join with the candidates doesn't
-    shuffle the whole corpus. The marks are one bit for each of MARKS hash values: 1 MB at most."""
-    marked = lambda df, doc: df.withColumn("__at", F.pmod(F.xxhash64(doc), F.lit(MARKS))).withColumns(
+def _marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """`texts` with `marked`: true for every doc_id in `ids` (one column) and for few others.
+
+    Only what is marked has to be joined with `ids`, so the join doesn't shuffle the whole corpus.
+    The marks are one bit for each of MARKS hash values: 1 MB at most.
+    """
+    placed = lambda df, doc: df.withColumn("__at", F.pmod(F.xxhash64(doc), F.lit(MARKS))).withColumns(
         {"__word": F.expr("__at div 64"), "__bit": F.expr("shiftleft(1L, cast(__at % 64 AS int))")}
     )
-    marks = marked(candidates, "doc").groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
-    return marked(texts, "doc_id").join(F.broadcast(marks), "__word").where("__bits & __bit <> 0").select(*texts.columns)
+    marks = placed(ids, ids.columns[0]).groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
+    found = placed(texts, "doc_id").join(F.broadcast(marks), "__word", "left")
+    return found.select(*texts.columns, F.expr("coalesce(__bits & __bit, 0L) <> 0").alias("marked"))
+
+
+def one_of_each_set(texts: DataFrame, rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The `texts` whose doc_id stands for a set in `distinct` (doc), of all the documents in `rows`.
+
+    Most documents do, so the few that don't are marked, and all others stay where they are read.
+    """
+    kept = distinct.select(F.col("doc").alias("doc_id"))
+    others = materialize(rows.select("doc_id").join(kept, "doc_id", "left_anti"), "other-documents")
+    texts = _marked(texts.where("doc_id IS NOT NULL"), others)
+    return texts.where("NOT marked").unionByName(texts.where("marked").join(kept, "doc_id", "left_semi")).drop("marked")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -274,7 +289,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     distinct = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc"), F.max("n_shingles").alias("n")), "distinct-sets")
 
     fragments = max(1, -(-(distinct.agg(F.sum("n")).first()[0] or 0) // FRAGMENT_SHINGLES))
-    single = texts.join(distinct.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
+    single = one_of_each_set(texts, rows, distinct)
     counted = single.mapInArrow(_cut(fragments), _PART).groupBy("fragment").applyInPandas(_with_classes, _COUNTED)
     shown = counted.groupBy("slice").applyInPandas(_prefixes, "shingle long, n long, doc long")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -290,7 +305,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS)).cast("int")
     families = materialize(members.groupBy("family").agg(blocks.alias("blocks"), F.count("*").alias("size")).where("size > 1").drop("size"), "family-sizes")
     candidates = materialize(members.join(families, "family").select("doc", "family", "blocks"), "candidates")
-    sets = _likely(texts, candidates).join(candidates, F.col("doc_id") == F.col("doc")).select("doc", "family", "blocks", "text")
+    sets = _marked(texts, candidates.select("doc")).where("marked").join(candidates, F.col("doc_id") == F.col("doc")).select("doc", "family", "blocks", "text")
     sets = sets.mapInArrow(_candidate_sets, "doc long, family long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     # Two blocks that are compared are compared within themselves as well.

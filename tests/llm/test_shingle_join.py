@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hourglass.llm import shingle_join
 from hourglass.llm.components import components
@@ -79,6 +80,20 @@ def test_many_documents_at_a_shingle_hang_together_over_batches(spark, rows):
     assert found == {d: tops[i >= 150] for i, d in enumerate(doc.tolist()) if d not in tops}
 
 
+def test_texts_that_stand_for_their_set_are_not_shuffled(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Every tenth document is a copy of the one before it, and some rows have no doc_id.
+        texts = spark.range(0, 2000, 1, 5).select(F.expr("if(id % 100 = 50, null, id)").alias("doc_id"), F.spark_partition_id().alias("read_in"))
+        distinct = spark.range(2000).where("id % 10 <> 9 AND id % 100 <> 50").select(F.col("id").alias("doc"))
+        found = shingle_join.one_of_each_set(texts, texts, distinct).withColumn("now_in", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert sorted(r.doc_id for r in found) == [i for i in range(2000) if i % 10 != 9 and i % 100 != 50]
+    assert sum(r.read_in != r.now_in for r in found) < 20
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
